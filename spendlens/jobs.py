@@ -10,11 +10,20 @@ and ``recommend_budget_moves`` use the fitted boosted-tree models.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+from spendlens.operators import (
+    curves,
+    decisions,
+    drift,
+    narrative,
+    suggest,
+    water_filling,
+)
 from spendlens.operators import (
     allocation as alloc,
     elasticity,
@@ -29,7 +38,11 @@ from spendlens.operators import (
     timelines,
 )
 from spendlens.session import storage_dir, store_path
-from spendlens.sources.tables import read_table
+from spendlens.plans import budget_job, increments, review_job
+from spendlens.sources import decision_log as dlog
+from spendlens.sources import fs
+from spendlens.sources.tables import read_table, table_path
+from spendlens.streaming import exports_stream
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -156,6 +169,23 @@ class Tables:
     def forecast_tl(self) -> DataFrame:
         return timelines.forecast_timeline(self.forecast)
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self.read("review_requests")
+
+    @cached_property
+    def decision_log(self) -> DataFrame:
+        return dlog.dedupe_log(self.read("decision_log"))
+
+    def input_key(self, *names: str) -> str:
+        """A short fingerprint of the input files, naming this input's stored state."""
+        parts = [self.base_dir]
+        for n in names:
+            fsys, p = fs._fs(self.spark, table_path(self.base_dir, n))
+            st = fsys.getFileStatus(p)
+            parts.append(f"{n}:{st.getLen()}:{st.getModificationTime()}")
+        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
 
 # -- ingest and canonical facts ---------------------------------------------
 
@@ -434,3 +464,121 @@ def portfolio_kpis(spark, base_dir):
     return alloc.portfolio_kpis(t.channels, t.recommendation)
 
 
+
+
+def response_curves(spark, base_dir):
+    return curves.response_curves(Tables(spark, base_dir).channels)
+
+
+def water_filling_allocation(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return water_filling.water_filling_allocation(t.channels, t.guardrails)
+
+
+# -- explanations -------------------------------------------------------------
+
+def recommendation_facts(spark, base_dir):
+    t = Tables(spark, base_dir)
+    a = t.allocation
+    return narrative.recommendation_facts(
+        t.recommendation, t.guardrails, a.constraint_report(), a.ranking(), a.allocation()
+    )
+
+
+def recommendation_narrative(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return narrative.recommendation_narrative(t.recommendation, t.guardrails)
+
+
+def recommendation_sections(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return narrative.recommendation_sections(t.recommendation, t.allocation.constraint_report(), t.guardrails)
+
+
+def ranking_report(spark, base_dir):
+    return narrative.ranking_report(Tables(spark, base_dir).allocation.ranking())
+
+
+# -- reviews and the audit log --------------------------------------------------
+
+def apply_reviews(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return decisions.apply_reviews(t.reviews, t.recommendation)
+
+
+def invalid_reviews(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return decisions.invalid_reviews(t.reviews, t.recommendation)
+
+
+def decision_records(spark, base_dir):
+    t = Tables(spark, base_dir)
+    applied = decisions.apply_reviews(t.reviews, t.recommendation)
+    return decisions.decision_records(applied, t.reviews, t.recommendation, t.guardrails)
+
+
+def read_decision_log(spark, base_dir):
+    return Tables(spark, base_dir).decision_log
+
+
+def decision_history(spark, base_dir):
+    return decisions.decision_history(Tables(spark, base_dir).decision_log)
+
+
+def decision_status(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return decisions.decision_status(t.recommendation, t.decision_log, t.guardrails)
+
+
+def record_review_decisions(spark, base_dir):
+    t = Tables(spark, base_dir)
+    key = t.input_key("decision_log", "review_requests", "meta_export", "google_export", "sku_catalog")
+    log, _ = review_job.record_review_decisions(
+        spark, t.reviews, t.recommendation, t.guardrails,
+        log_dir=store_path(spark, "decision_log", key),
+        existing_log=t.read("decision_log"),
+    )
+    return log
+
+
+# -- monitoring and identity suggestions ---------------------------------------
+
+def forecast_drift_monitor(spark, base_dir):
+    return drift.forecast_drift_monitor(Tables(spark, base_dir).features)
+
+
+def suggest_crosswalk_matches(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return suggest.suggest_crosswalk_matches(t.reconciled, t.catalog, t.crosswalk)
+
+
+# -- stored-table jobs ------------------------------------------------------------
+
+def merge_export_increments(spark, base_dir):
+    t = Tables(spark, base_dir)
+    key = t.input_key("meta_export", "google_export")
+    return increments.merge_export_increments(
+        spark, t.meta, t.google, store_path(spark, "fact_increments", key), days_per_step=7
+    )
+
+
+def stream_ad_exports(spark, base_dir):
+    t = Tables(spark, base_dir)
+    key = t.input_key("meta_export", "google_export")
+    # A glob naming the export file lets the file-stream source treat it as a
+    # landing location; new files matching it would be picked up incrementally.
+    return exports_stream.stream_ad_exports(
+        spark,
+        table_path(base_dir, "meta_export")[:-1] + "[t]",
+        table_path(base_dir, "google_export")[:-1] + "[t]",
+        store_dir=store_path(spark, "fact_stream", key),
+        checkpoint_dir=store_path(spark, "fact_stream_checkpoint", key),
+    )
+
+
+def recommend_budget_moves(spark, base_dir):
+    t = Tables(spark, base_dir)
+    key = t.input_key("meta_export", "google_export", "sku_catalog", "account_settings")
+    return budget_job.recommend_budget_moves(
+        spark, t.meta, t.google, t.catalog, t.settings, out_dir=store_path(spark, "budget_moves", key)
+    )

@@ -13,11 +13,13 @@ partitions and shuffles the groups, this module only fits and scores one.
   prediction, ``alpha - 1`` below) and sets each leaf to the weighted
   ``alpha``-quantile of its residuals.
 
-Splits are exact: every midpoint between consecutive distinct feature values
-is scored by the weighted reduction in squared error of the fitting target.
-Rows are presorted per feature once per fit, and ties between equally good
-splits go to the earlier feature and the lower threshold, so a fit is
-deterministic for a given row order; callers sort rows first.
+Split search is histogram based, as in common GBDT implementations: each
+feature is binned once per fit (one bin per distinct value for the calendar
+features, at most ``MAX_BINS`` row-quantile bins for spend) and every cut
+between bins is scored by the weighted reduction in squared error of the
+fitting target.  Ties between equally good splits go to the earlier feature
+and the lower threshold, so a fit is deterministic for a given row order;
+callers sort rows first.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ import numpy as np
 N_TREES = 150
 MAX_DEPTH = 2
 LEARNING_RATE = 0.05
+MAX_BINS = 255
 
 
 @dataclass
@@ -73,34 +76,82 @@ def weighted_quantile(values: np.ndarray, weights: np.ndarray, alpha: float) ->
     return float(v[min(idx, v.size - 1)])
 
 
-def _best_split(sorted_idx_per_feature, X, target, w, member):
-    """Best (feature, threshold, gain) for rows where ``member`` is true, or None."""
+class _Features:
+    """Per feature: each row's bin, and the lowest and highest value in every bin.
+
+    A feature with at most ``max_bins`` distinct values gets one bin per
+    value, so its splits are exact.  A feature with more (spend) is cut at
+    row quantiles into at most ``max_bins`` bins, and splits fall midway
+    between the highest value of one bin and the lowest of the next.
+    """
+
+    def __init__(self, X: np.ndarray, max_bins: int = MAX_BINS):
+        self.lo, self.hi, self.codes = [], [], []
+        for f in range(X.shape[1]):
+            x = X[:, f]
+            u, c = np.unique(x, return_inverse=True)
+            if u.size > max_bins:
+                edges = np.unique(np.quantile(x, np.linspace(0.0, 1.0, max_bins + 1)[1:-1]))
+                c = np.searchsorted(edges, x, side="right")
+                order = np.argsort(c, kind="mergesort")
+                cs, xs = c[order], x[order]
+                starts = np.r_[0, np.nonzero(cs[1:] != cs[:-1])[0] + 1]
+                k = int(cs[-1]) + 1
+                lo, hi = np.zeros(k), np.zeros(k)
+                lo[cs[starts]] = np.minimum.reduceat(xs, starts)
+                hi[cs[starts]] = np.maximum.reduceat(xs, starts)
+                self.lo.append(lo)
+                self.hi.append(hi)
+            else:
+                self.lo.append(u)
+                self.hi.append(u)
+            self.codes.append(np.asarray(c, dtype=np.int64))
+
+
+def _best_split(feats: _Features, idx: np.ndarray, wt: np.ndarray, w: np.ndarray, unit: bool):
+    """Best (feature, threshold, gain) over rows ``idx`` for target-times-weight ``wt``, or None.
+
+    Per feature, weights and weighted targets are summed per distinct value
+    with ``bincount``; every cut between consecutive values present in the
+    node is scored by the reduction in weighted squared error.
+    """
+    if idx.size < 2:
+        return None
     best = None
-    for f, order in enumerate(sorted_idx_per_feature):
-        idx = order[member[order]]
-        if idx.size < 2:
+    wi = None if unit else w[idx]
+    gi = wt[idx]
+    for f, codes in enumerate(feats.codes):
+        k = feats.lo[f].size
+        if k < 2:
             continue
-        xs = X[idx, f]
-        ws = w[idx]
-        gs = target[idx] * ws
-        cw = np.cumsum(ws)
-        cg = np.cumsum(gs)
-        tw, tg = cw[-1], cg[-1]
-        # candidate cut after position i when xs[i] < xs[i+1]
-        cut = np.nonzero(xs[1:] > xs[:-1])[0]
-        if cut.size == 0:
+        c = codes[idx]
+        hw = np.bincount(c, minlength=k).astype(np.float64) if unit else np.bincount(c, weights=wi, minlength=k)
+        present = np.nonzero(hw)[0]
+        if present.size < 2:
             continue
-        wl, gl = cw[cut], cg[cut]
+        hw = hw[present]
+        hg = np.bincount(c, weights=gi, minlength=k)[present]
+        cw = np.cumsum(hw)
+        cg = np.cumsum(hg)
+        tw, tg = cw[-1], cg[-1]
+        wl, gl = cw[:-1], cg[:-1]
         wr, gr = tw - wl, tg - gl
         gain = gl * gl / wl + gr * gr / wr - tg * tg / tw
-        k = int(np.argmax(gain))
-        g = float(gain[k])
+        j = int(np.argmax(gain))
+        g = float(gain[j])
         if g > 1e-12 * max(1.0, abs(tg * tg / tw)) and (best is None or g > best[2]):
-            i = cut[k]
-            best = (f, 0.5 * (xs[i] + xs[i + 1]), g)
+            best = (f, 0.5 * (feats.hi[f][present[j]] + feats.lo[f][present[j + 1]]), g)
     return best
 
 
+def _leaf_quantile(values: np.ndarray, weights: np.ndarray | None, alpha: float) -> float:
+    if weights is None:
+        n = values.size
+        i = min(max(int(np.ceil(alpha * n)) - 1, 0), n - 1)
+        return float(np.partition(values, i)[i])
+    return weighted_quantile(values, weights, alpha)
+
+
 def fit(
     X: np.ndarray,
     y: np.ndarray,
@@ -115,6 +166,7 @@ def fit(
     y = np.asarray(y, dtype=np.float64)
     n = y.size
     w = np.ones(n) if w is None else np.asarray(w, dtype=np.float64)
+    unit = bool(np.all(w == 1.0))
     n_nodes = 2 ** (MAX_DEPTH + 1) - 1
     feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
     threshold = np.zeros((n_trees, n_nodes))
@@ -126,37 +178,37 @@ def fit(
     quantile = loss == "quantile"
     init = weighted_quantile(y, w, alpha) if quantile else float(np.average(y, weights=w))
     pred = np.full(n, init)
-    presorted = [np.argsort(X[:, f], kind="mergesort") for f in range(X.shape[1])]
-    everyone = np.ones(n, dtype=bool)
+    feats = _Features(X)
+    all_rows = np.arange(n)
 
     for t in range(n_trees):
         resid = y - pred
         target = np.where(resid > 0, alpha, alpha - 1.0) if quantile else resid
-        # grow level by level; membership masks per node
-        masks = {0: everyone}
-        leaf_of = np.zeros(n, dtype=np.int64)
-        for node in range(n_nodes):
-            m = masks.get(node)
-            if m is None:
-                continue
-            depth = int(np.floor(np.log2(node + 1)))
-            split = _best_split(presorted, X, target, w, m) if depth < MAX_DEPTH else None
+        wt = target if unit else target * w
+        leaves = []
+        stack = [(0, all_rows, 0)]
+        while stack:
+            node, idx, depth = stack.pop()
+            split = _best_split(feats, idx, wt, w, unit) if depth < MAX_DEPTH else None
             if split is None:
-                leaf_of[m] = node
+                leaves.append((node, idx))
                 continue
             f, thr, _ = split
             feature[t, node] = f
             threshold[t, node] = thr
-            left = m & (X[:, f] <= thr)
-            masks[2 * node + 1] = left
-            masks[2 * node + 2] = m & ~left
-        for node in np.unique(leaf_of):
-            m = leaf_of == node
+            go_left = X[idx, f] <= thr
+            stack.append((2 * node + 2, idx[~go_left], depth + 1))
+            stack.append((2 * node + 1, idx[go_left], depth + 1))
+        step = np.empty(n)
+        for node, idx in leaves:
+            r = resid[idx]
             if quantile:
-                value[t, node] = weighted_quantile(resid[m], w[m], alpha)
+                v = _leaf_quantile(r, None if unit else w[idx], alpha)
             else:
-                value[t, node] = float(np.average(resid[m], weights=w[m]))
-        pred = pred + learning_rate * value[t, leaf_of]
+                v = float(r.mean()) if unit else float(np.average(r, weights=w[idx]))
+            value[t, node] = v
+            step[idx] = v
+        pred = pred + learning_rate * step
         r = y - pred
         if quantile:
             losses[t] = float(np.average(np.where(r > 0, alpha * r, (alpha - 1.0) * r), weights=w))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import parse_iso_day, utc_date
-from spendlens.operators.normalize import GOOGLE, META, PlatformMapping, _canonical_columns
+from spendlens.operators.normalize import GOOGLE, META, PlatformMapping, canonical_columns
 from spendlens.sources.schemas import CANONICAL_COLUMNS, MEASURES
 
 ROW_KEY = ("account_id", "platform", "date", "campaign", "adset", "platform_product_id")
@@ -22,7 +22,8 @@ ROW_KEY = ("account_id", "platform", "date", "campaign", "adset", "platform_prod
 FACT_COLUMNS = CANONICAL_COLUMNS + ("export_ts",)
 
 
-def _reason(m: PlatformMapping):
+def validation_reason(m: PlatformMapping):
+    """The first validation failure of an export row, or NULL for a good row."""
     return (
         F.when(F.col("account_id").isNull(), F.lit("null_account"))
         .when(F.col(m.date).isNull(), F.lit("null_date"))
@@ -36,7 +37,7 @@ def quarantine_export(raw: DataFrame, m: PlatformMapping) -> DataFrame:
         raw.select(
             F.col("account_id").cast("bigint").alias("account_id"),
             F.lit(m.platform).alias("platform"),
-            _reason(m).alias("reason"),
+            validation_reason(m).alias("reason"),
             F.col(m.date).alias("raw_date"),
             F.col(m.product_id).alias("product_id"),
             F.col(m.spend).cast("double").alias("spend"),
@@ -56,7 +57,7 @@ def keyed_facts(raw: DataFrame, m: PlatformMapping) -> DataFrame:
     return (
         raw.where(F.col("account_id").isNotNull() & day.isNotNull())
         .select(
-            *_canonical_columns(m, day),
+            *canonical_columns(m, day),
             F.col(m.adset).cast("string").alias("adset"),
             F.col("export_ts"),
         )

@@ -72,7 +72,7 @@ IMPUTE_RULE = "missing numeric values filled with 0"
 _TYPES = {f.name: f.dataType for f in CANONICAL.fields}
 
 
-def _canonical_columns(m: PlatformMapping, day) -> list:
+def canonical_columns(m: PlatformMapping, day) -> list:
     measure_src = {
         "spend": m.spend,
         "impressions": m.impressions,
@@ -94,7 +94,7 @@ def _canonical_columns(m: PlatformMapping, day) -> list:
 def normalize_export(raw: DataFrame, m: PlatformMapping) -> DataFrame:
     """One canonical row per export row with a valid date; measures keep their NULLs."""
     day = parse_iso_day(m.date)
-    return raw.where(day.isNotNull()).select(*_canonical_columns(m, day))
+    return raw.where(day.isNotNull()).select(*canonical_columns(m, day))
 
 
 def normalize_meta(raw: DataFrame) -> DataFrame:

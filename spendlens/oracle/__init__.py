@@ -1,0 +1,8 @@
+"""Independent SQL statements of the jobs whose results are fully determined by the data.
+
+Each statement runs in DuckDB over the input tables registered as views under
+their names.  Tests compare every such job with its statement, so the Spark
+plan and the SQL check each other.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -1,0 +1,123 @@
+"""A stored canonical fact table updated by upserts, one date partition at a time.
+
+Without a transactional table format, an upsert is done copy-on-write at the
+granularity of a date partition: a change set touches a few report dates, so
+only those partitions are rewritten -- merged with their stored rows, latest
+pull per row key -- into a fresh folder.  A small ledger entry, written after
+the data, commits the change: it names the change set, the folder and the
+dates it now serves.  Readers use, for each date, the folder of the latest
+committed entry that touched it, so a writer that dies mid-way leaves the
+table exactly as it was and a retry of the same change set is a no-op.
+
+Ledger entries are ordered by a caller-supplied sequence label (an export
+day, a stream batch id), which is also what makes reruns idempotent.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from spendlens.operators.ingest import FACT_COLUMNS, ROW_KEY
+from spendlens.sources import fs
+
+STORED_COLUMNS = (*FACT_COLUMNS[:4], "adset", *FACT_COLUMNS[4:])
+
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("label", T.StringType()),
+        T.StructField("members", T.ArrayType(T.StringType())),
+        T.StructField("folder", T.StringType()),
+        T.StructField("dates", T.ArrayType(T.DateType())),
+        T.StructField("side_folder", T.StringType()),
+    ]
+)
+
+
+class FactStore:
+    """Canonical facts plus ad set, stored under ``root`` with a commit ledger."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ledger_dir = f"{self.root}/_ledger"
+        self.data_dir = f"{self.root}/data"
+
+    def ledger(self) -> list:
+        """Committed entries, oldest first."""
+        entries = [p for p in fs.list_dirs(self.spark, self.ledger_dir) if fs.committed(self.spark, p)]
+        if not entries:
+            return []
+        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*entries).collect()
+        return sorted(rows, key=lambda r: r["label"])
+
+    def applied(self) -> set[str]:
+        return {m for r in self.ledger() for m in r["members"]}
+
+    def _current_folders(self) -> dict:
+        current = {}
+        for r in self.ledger():
+            for d in r["dates"]:
+                current[d] = r["folder"]
+        return current
+
+    def read(self) -> DataFrame:
+        """The current table: for each date, rows from its latest committed folder."""
+        current = self._current_folders()
+        schema = T.StructType(
+            [T.StructField("account_id", T.LongType()), T.StructField("date", T.DateType()),
+             T.StructField("platform", T.StringType()), T.StructField("campaign", T.StringType()),
+             T.StructField("adset", T.StringType()), T.StructField("funnel_stage", T.StringType()),
+             T.StructField("platform_product_id", T.StringType()), T.StructField("spend", T.DoubleType()),
+             T.StructField("impressions", T.LongType()), T.StructField("clicks", T.LongType()),
+             T.StructField("conversions", T.DoubleType()), T.StructField("revenue", T.DoubleType()),
+             T.StructField("new_customers", T.LongType()), T.StructField("export_ts", T.TimestampType())]
+        )
+        if not current:
+            return self.spark.createDataFrame([], schema).select(*STORED_COLUMNS)
+        paths = [f"{folder}/part_date={d.isoformat()}" for d, folder in sorted(current.items())]
+        return self.spark.read.schema(schema).parquet(*paths).select(*STORED_COLUMNS)
+
+    def read_side(self) -> DataFrame | None:
+        """Rows written beside committed change sets (quarantined input), or None."""
+        folders = [r["side_folder"] for r in self.ledger() if r["side_folder"]]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def upsert(
+        self, changes: DataFrame, label: str, members: list[str] | None = None, side: DataFrame | None = None
+    ) -> bool:
+        """Merge ``changes`` (keyed rows with ad set) and commit them as ``label``.
+
+        ``side`` rows (such as quarantined input of the same change set) are
+        written next to the data and become visible with the same commit.
+        Returns False without writing if ``label`` is already committed.
+        """
+        members = members or [label]
+        if set(members) <= self.applied():
+            return False
+        changes = changes.select(*STORED_COLUMNS)
+        dates = [r["date"] for r in changes.select("date").distinct().collect()]
+        if dates:
+            stored = self.read().where(F.col("date").isin(dates))
+            merged = merged_with_adset(stored.unionByName(changes))
+            folder = f"{self.data_dir}/{label}-{uuid.uuid4().hex[:12]}"
+            merged.withColumn("part_date", F.col("date")).write.partitionBy("part_date").parquet(folder)
+        else:
+            folder = ""
+        side_folder = ""
+        if side is not None:
+            side_folder = f"{self.root}/side/{label}-{uuid.uuid4().hex[:12]}"
+            side.write.parquet(side_folder)
+        entry = self.spark.createDataFrame([(label, members, folder, dates, side_folder)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.parquet(f"{self.ledger_dir}/{label}-{uuid.uuid4().hex[:12]}")
+        return True
+
+
+def merged_with_adset(keyed: DataFrame) -> DataFrame:
+    """Latest pull per row key, keeping the ad set column of the key."""
+    payload = ["export_ts", "funnel_stage", "spend", "impressions", "clicks", "conversions", "revenue", "new_customers"]
+    latest = keyed.groupBy(*ROW_KEY).agg(F.max(F.struct(*payload)).alias("p"))
+    return latest.select(*[F.col(c) if c in ROW_KEY else F.col(f"p.{c}").alias(c) for c in STORED_COLUMNS])
