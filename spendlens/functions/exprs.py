@@ -20,12 +20,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_KEYWORD_PATTERN = "(?iu)" + "|".join(RETARGETING_KEYWORDS)
+
+
 def funnel_stage(campaign: Column | str) -> Column:
-    """'retargeting' if the lower-cased campaign names a retargeting keyword, else 'prospecting'."""
-    low = F.lower(_col(campaign))
-    hit = F.lit(False)
-    for kw in RETARGETING_KEYWORDS:
-        hit = hit | F.coalesce(low.contains(kw), F.lit(False))
+    """'retargeting' if the campaign contains a retargeting keyword in any case, else 'prospecting'.
+
+    A case-insensitive (Unicode-aware) regex search gives the same answer as
+    lower-casing and searching, without materializing a lower-cased copy of
+    every campaign name; names are long and often accented, where
+    lower-casing takes a slow path.
+    """
+    hit = F.coalesce(_col(campaign).rlike(_KEYWORD_PATTERN), F.lit(False))
     return F.when(hit, F.lit("retargeting")).otherwise(F.lit("prospecting"))
 
 

@@ -97,42 +97,50 @@ class Tables:
     def features(self) -> DataFrame:
         return feat.prepare_features(self.reconciled)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        # The forecast family reads the feature table in five or more
+        # branches (spans, grid, split, backtest, elasticity, segment ROAS).
+        # Materializing it once costs one write; re-deriving it would
+        # re-parse and re-join the raw exports in every branch.
+        return materialize(self.features)
+
     @cached_property
     def history(self) -> DataFrame:
         return feat.history_timeline(self.features)
 
     @cached_property
     def split(self) -> DataFrame:
-        return feat.holdout_split(self.features)
+        return feat.holdout_split(self.stored_features)
 
     @cached_property
     def spend(self) -> DataFrame:
-        return feat.assumed_spend(self.features)
+        return feat.assumed_spend(self.stored_features)
 
     @cached_property
     def grid(self) -> DataFrame:
-        return feat.future_grid(self.features, self.spend)
+        return feat.future_grid(self.stored_features, self.spend)
 
     @cached_property
     def elasticity(self) -> DataFrame:
-        return elasticity.spend_elasticity(self.features)
+        return elasticity.spend_elasticity(self.stored_features)
 
     # The fitted models.
     @cached_property
     def model_forecast(self) -> DataFrame:
         # Training runs once; every report of the job reads the checkpoint.
         models.ship_package(self.spark, store_path(self.spark, "pyfiles"))
-        return materialize(fc.order_forecast_band(models.raw_forecast(self.features, self.grid)))
+        return materialize(fc.order_forecast_band(models.raw_forecast(self.stored_features, self.grid)))
 
     @cached_property
     def model_quality(self) -> DataFrame:
         models.ship_package(self.spark, store_path(self.spark, "pyfiles"))
-        return materialize(models.backtest_mape(self.features, self.split))
+        return materialize(models.backtest_mape(self.stored_features, self.split))
 
     # The stand-in forecast family.
     @cached_property
     def raw_standin(self) -> DataFrame:
-        return fc.standin_forecast(self.features, self.grid)
+        return fc.standin_forecast(self.stored_features, self.grid)
 
     @cached_property
     def forecast(self) -> DataFrame:
@@ -140,7 +148,7 @@ class Tables:
 
     @cached_property
     def quality(self) -> DataFrame:
-        return fc.standin_model_quality(self.features, self.split)
+        return fc.standin_model_quality(self.stored_features, self.split)
 
     @cached_property
     def confidence(self) -> DataFrame:

@@ -40,9 +40,23 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A small input (one file with one row group) scans in a single task, and
+    the per-row parsing after it would then use one core.  Large inputs
+    already have more splits than cores and are returned unchanged, so this
+    adds a shuffle only where it is cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` under its declared schema."""
-    return conform(spark.read.parquet(table_path(base_dir, name)), TABLE_SCHEMAS[name])
+    return conform(spread(spark.read.parquet(table_path(base_dir, name))), TABLE_SCHEMAS[name])
 
 
 def read_csv_table(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
