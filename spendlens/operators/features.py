@@ -48,9 +48,22 @@ def prepare_features(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def history_timeline(features: DataFrame) -> DataFrame:
-    """Daily spend and revenue of kept rows per account."""
-    return features.groupBy("account_id", "date").agg(
+def filter_scope(df: DataFrame, platform: str | None = None, sku: str | None = None) -> DataFrame:
+    """Optional equality filters on platform and SKU; None (or 'All') keeps everything.
+
+    Applied to forecast output and history only: filtering the model's input
+    would change the fitted models and their date anchors.
+    """
+    if platform is not None and platform != "All":
+        df = df.where(F.col("platform") == platform)
+    if sku is not None and sku != "All":
+        df = df.where(F.col("sku") == sku)
+    return df
+
+
+def history_timeline(features: DataFrame, platform: str | None = None, sku: str | None = None) -> DataFrame:
+    """Daily spend and revenue of kept rows per account, optionally for one platform or SKU."""
+    return filter_scope(features, platform, sku).groupBy("account_id", "date").agg(
         exact_sum("spend").alias("spend"),
         exact_sum("revenue").alias("revenue"),
         F.lit("History").alias("type"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import accuracy_label, confidence_label, exact_sum, r2
 from spendlens.operators.elasticity import DEFAULT_ELASTICITY
-from spendlens.operators.features import HORIZON
+from spendlens.operators.features import HORIZON, filter_scope
 
 SPEND_PROBE = 0.10
 
@@ -28,9 +28,11 @@ def _attach_confidence(df: DataFrame, confidence: DataFrame) -> DataFrame:
     )
 
 
-def platform_summary(forecast: DataFrame, confidence: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Daily spend, revenue, ROAS and +10% probe marginal ROAS per platform."""
-    agg = forecast.groupBy("account_id", "platform").agg(
+def platform_summary(
+    forecast: DataFrame, confidence: DataFrame, horizon: int = HORIZON, sku: str | None = None
+) -> DataFrame:
+    """Daily spend, revenue, ROAS and +10% probe marginal ROAS per platform (optionally for one SKU)."""
+    agg = filter_scope(forecast, None, sku).groupBy("account_id", "platform").agg(
         exact_sum("assumed_spend").alias("S"),
         exact_sum("pred_revenue").alias("R"),
         exact_sum("pred_revenue_bump").alias("B"),
@@ -57,10 +59,10 @@ def channel_name(platform, funnel_stage) -> F.Column:
 
 
 def channel_summary(
-    forecast: DataFrame, elasticity: DataFrame, confidence: DataFrame, horizon: int = HORIZON
+    forecast: DataFrame, elasticity: DataFrame, confidence: DataFrame, horizon: int = HORIZON, sku: str | None = None
 ) -> DataFrame:
     """Per channel: daily spend and revenue, ROAS, elasticity x ROAS marginal, confidence."""
-    agg = forecast.groupBy("account_id", "platform", "funnel_stage").agg(
+    agg = filter_scope(forecast, None, sku).groupBy("account_id", "platform", "funnel_stage").agg(
         exact_sum("assumed_spend").alias("S"), exact_sum("pred_revenue").alias("R")
     )
     joined = agg.join(

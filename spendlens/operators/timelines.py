@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import exact_sum, round_half_even, safe_div
+from spendlens.operators.features import filter_scope
 
 
-def forecast_timeline(forecast: DataFrame) -> DataFrame:
-    """Per account and future date: summed spend, revenue and segment bounds."""
-    return forecast.groupBy("account_id", "date").agg(
+def forecast_timeline(forecast: DataFrame, platform: str | None = None, sku: str | None = None) -> DataFrame:
+    """Per account and future date: summed spend, revenue and segment bounds (optionally scoped)."""
+    return filter_scope(forecast, platform, sku).groupBy("account_id", "date").agg(
         exact_sum("assumed_spend").alias("spend"),
         exact_sum("pred_revenue").alias("revenue"),
         exact_sum("pred_low").alias("revenue_low"),

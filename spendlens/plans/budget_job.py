@@ -20,11 +20,18 @@ from spendlens.operators.allocation import RECOMMENDATION_COLUMNS
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    w = df.write.mode("errorifexists")
+    """Write ``df`` as Parquet and return a scan of what was written.
+
+    Partitioned tables are rebalanced on the partition column first: adaptive
+    execution groups each date's rows into few tasks (splitting a date that
+    is too large, merging small ones), so each date folder gets a few
+    reasonably sized files instead of one file per task.
+    """
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def recommend_budget_moves(

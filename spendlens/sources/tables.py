@@ -97,8 +97,9 @@ def read_catalog_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .csv(paths)
     )
-    return conform(raw, TABLE_SCHEMAS["sku_catalog"])
+    # Spark reads an empty unquoted field as NULL; the catalog keeps it as text.
+    return conform(raw, TABLE_SCHEMAS["sku_catalog"]).fillna(
+        "", subset=["sku", "product_name", "meta_product_id", "google_item_id"]
+    )
