@@ -43,7 +43,7 @@ class Ensemble:
     feature: np.ndarray  # (n_trees, n_nodes) int, -1 marks a leaf
     threshold: np.ndarray  # (n_trees, n_nodes) float
     value: np.ndarray  # (n_trees, n_nodes) float, leaf values
-    train_loss: np.ndarray  # loss after each tree
+    train_loss: np.ndarray  # training loss after the first and after the last tree
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, dtype=np.float64)
@@ -108,31 +108,32 @@ class _Features:
             self.codes.append(np.asarray(c, dtype=np.int64))
 
 
-def _best_split(feats: _Features, idx: np.ndarray, wt: np.ndarray, w: np.ndarray, unit: bool):
-    """Best (feature, threshold, gain) over rows ``idx`` for target-times-weight ``wt``, or None.
-
-    Per feature, weights and weighted targets are summed per distinct value
-    with ``bincount``; every cut between consecutive values present in the
-    node is scored by the reduction in weighted squared error.
-    """
-    if idx.size < 2:
-        return None
-    best = None
-    wi = None if unit else w[idx]
-    gi = wt[idx]
+def _histograms(feats: _Features, idx, wt: np.ndarray, w: np.ndarray, unit: bool):
+    """Per feature: summed weight and summed weighted target per bin, over rows ``idx`` (None = all)."""
+    out = []
+    gi = wt if idx is None else wt[idx]
+    wi = None if unit else (w if idx is None else w[idx])
     for f, codes in enumerate(feats.codes):
         k = feats.lo[f].size
-        if k < 2:
-            continue
-        c = codes[idx]
+        c = codes if idx is None else codes[idx]
         hw = np.bincount(c, minlength=k).astype(np.float64) if unit else np.bincount(c, weights=wi, minlength=k)
-        present = np.nonzero(hw)[0]
+        out.append((hw, np.bincount(c, weights=gi, minlength=k)))
+    return out
+
+
+def _best_split(feats: _Features, hists):
+    """Best (feature, threshold, gain) from per-feature histograms, or None.
+
+    Every cut between consecutive bins present in the node is scored by the
+    reduction in weighted squared error of the fitting target.
+    """
+    best = None
+    for f, (hw_all, hg_all) in enumerate(hists):
+        present = np.nonzero(hw_all > 0.5 * 1e-12)[0]
         if present.size < 2:
             continue
-        hw = hw[present]
-        hg = np.bincount(c, weights=gi, minlength=k)[present]
-        cw = np.cumsum(hw)
-        cg = np.cumsum(hg)
+        cw = np.cumsum(hw_all[present])
+        cg = np.cumsum(hg_all[present])
         tw, tg = cw[-1], cg[-1]
         wl, gl = cw[:-1], cg[:-1]
         wr, gr = tw - wl, tg - gl
@@ -171,7 +172,7 @@ def fit(
     feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
     threshold = np.zeros((n_trees, n_nodes))
     value = np.zeros((n_trees, n_nodes))
-    losses = np.zeros(n_trees)
+    losses = np.zeros(2)
     if n == 0:
         return Ensemble(0.0, learning_rate, feature, threshold, value, losses)
 
@@ -186,19 +187,30 @@ def fit(
         target = np.where(resid > 0, alpha, alpha - 1.0) if quantile else resid
         wt = target if unit else target * w
         leaves = []
-        stack = [(0, all_rows, 0)]
+        # (node, rows, depth, histograms); rows None means every row
+        stack = [(0, None, 0, _histograms(feats, None, wt, w, unit))]
         while stack:
-            node, idx, depth = stack.pop()
-            split = _best_split(feats, idx, wt, w, unit) if depth < MAX_DEPTH else None
+            node, idx, depth, hists = stack.pop()
+            split = _best_split(feats, hists) if depth < MAX_DEPTH else None
             if split is None:
-                leaves.append((node, idx))
+                leaves.append((node, all_rows if idx is None else idx))
                 continue
             f, thr, _ = split
             feature[t, node] = f
             threshold[t, node] = thr
-            go_left = X[idx, f] <= thr
-            stack.append((2 * node + 2, idx[~go_left], depth + 1))
-            stack.append((2 * node + 1, idx[go_left], depth + 1))
+            rows = all_rows if idx is None else idx
+            go_left = X[rows, f] <= thr
+            left, right = rows[go_left], rows[~go_left]
+            if depth + 1 < MAX_DEPTH:
+                # Histogram of the smaller child; the sibling's is the parent's minus it.
+                small, large = (left, right) if left.size <= right.size else (right, left)
+                hs = _histograms(feats, small, wt, w, unit)
+                hl = [(pw - sw, pg - sg) for (pw, pg), (sw, sg) in zip(hists, hs)]
+                h_left, h_right = (hs, hl) if small is left else (hl, hs)
+            else:
+                h_left = h_right = None
+            stack.append((2 * node + 2, right, depth + 1, h_right))
+            stack.append((2 * node + 1, left, depth + 1, h_left))
         step = np.empty(n)
         for node, idx in leaves:
             r = resid[idx]
@@ -209,9 +221,13 @@ def fit(
             value[t, node] = v
             step[idx] = v
         pred = pred + learning_rate * step
-        r = y - pred
-        if quantile:
-            losses[t] = float(np.average(np.where(r > 0, alpha * r, (alpha - 1.0) * r), weights=w))
-        else:
-            losses[t] = float(np.average(r * r, weights=w))
+        if t == 0 or t == n_trees - 1:
+            r = y - pred
+            if quantile:
+                loss_t = float(np.average(np.where(r > 0, alpha * r, (alpha - 1.0) * r), weights=w))
+            else:
+                loss_t = float(np.average(r * r, weights=w))
+            losses[0 if t == 0 else 1] = loss_t
+    if n_trees == 1:
+        losses[1] = losses[0]
     return Ensemble(init, learning_rate, feature, threshold, value, losses)

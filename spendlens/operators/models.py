@@ -15,6 +15,7 @@ day and funnel -- so no task ever receives an unbounded group.  Small groups
 
 from __future__ import annotations
 
+import io
 import os
 import uuid
 import zipfile
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 from spendlens.operators import boosting
 from spendlens.operators.features import SEGMENT
+from spendlens.sources import fs
 
 PAIR = ("account_id", "platform")
 FEATURES = ("spend", "dow", "t_index", "funnel")
@@ -40,19 +42,29 @@ _shipped: set[int] = set()
 
 
 def ship_package(spark: SparkSession, folder: str) -> None:
-    """Make the package importable on every executor's Python workers (once per context)."""
+    """Make the package importable on every executor's Python workers (once per context).
+
+    The package is zipped in memory and written through Hadoop's FileSystem
+    into ``folder`` (shared storage on a cluster), then added with
+    ``addPyFile``.  A cluster that already has the package installed gains
+    nothing but loses nothing either.
+    """
     sc = spark.sparkContext
     if id(sc) in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, f"spendlens-{os.getpid()}-{uuid.uuid4().hex[:12]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{folder.rstrip('/')}/spendlens-{uuid.uuid4().hex[:12]}.zip"
+    fsys, path = fs._fs(spark, target)
+    out = fsys.create(path)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
     sc.addPyFile(target)
     _shipped.add(id(sc))
 

@@ -1,6 +1,8 @@
 """Apply export pulls day by day as upserts into the stored fact table.
 
-Each export pull day (the UTC day of ``export_ts``) is one increment.
+Each export pull day (the UTC day of ``export_ts``) is one increment.  A run
+first stages its not-yet-applied input once, partitioned by pull day, so
+every merge step reads only its own days.
 Increments are validated and normalized like a full ingest, then merged in
 day order into a :class:`~spendlens.sources.fact_store.FactStore`; the
 store's ledger records which days are applied, so a run that stops part-way
@@ -11,6 +13,9 @@ consecutive days may be merged in one step; the ledger still lists each day.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,22 +40,36 @@ def merge_export_increments(
     with it (``FactStore.read_side``).
     """
     store = FactStore(spark, store_dir)
+    done = store.applied()
+    # Stage this run's input once, partitioned by pull day, so each merge step
+    # reads only its own days instead of rescanning the exports.
+    run = uuid.uuid4().hex[:12]
+    staged_good = f"{store.root}/staging/{run}/good"
+    staged_bad = f"{store.root}/staging/{run}/bad"
     keyed = keyed_exports(meta_raw, google_raw).withColumn("pull_day", utc_date("export_ts"))
     bad = quarantine_bad_rows(meta_raw, google_raw).withColumn("pull_day", utc_date("export_ts"))
+    keyed.where(~F.date_format("pull_day", "yyyy-MM-dd").isin(*sorted(done)) if done else F.lit(True)).write.partitionBy(
+        "pull_day"
+    ).parquet(staged_good)
+    bad.where(~F.date_format("pull_day", "yyyy-MM-dd").isin(*sorted(done)) if done else F.lit(True)).write.partitionBy(
+        "pull_day"
+    ).parquet(staged_bad)
+    keyed = spark.read.schema(keyed.schema).parquet(staged_good)
+    bad = spark.read.schema(bad.schema).parquet(staged_bad)
     # The list of pull days is calendar-sized metadata, not data.
     days = sorted(
         r["pull_day"].isoformat()
         for r in keyed.select("pull_day").union(bad.select("pull_day")).distinct().collect()
         if r["pull_day"] is not None
     )
-    done = store.applied()
     todo = [d for d in days if d not in done]
     steps = [todo[i : i + days_per_step] for i in range(0, len(todo), days_per_step)]
     if max_steps is not None:
         steps = steps[:max_steps]
     for step in steps:
-        changes = keyed.where(F.col("pull_day").isin(step)).drop("pull_day")
+        step_days = [datetime.date.fromisoformat(d) for d in step]
+        changes = keyed.where(F.col("pull_day").isin(step_days)).drop("pull_day")
         label = step[-1]
-        quarantined = bad.where(F.col("pull_day").isin(step)).drop("pull_day")
+        quarantined = bad.where(F.col("pull_day").isin(step_days)).drop("pull_day")
         store.upsert(changes, label=label, members=step, side=quarantined)
     return store.read().select(*FACT_COLUMNS)

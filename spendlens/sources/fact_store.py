@@ -45,14 +45,15 @@ class FactStore:
         self.root = root.rstrip("/")
         self.ledger_dir = f"{self.root}/_ledger"
         self.data_dir = f"{self.root}/data"
+        self._entries = None
 
     def ledger(self) -> list:
-        """Committed entries, oldest first."""
-        entries = [p for p in fs.list_dirs(self.spark, self.ledger_dir) if fs.committed(self.spark, p)]
-        if not entries:
-            return []
-        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*entries).collect()
-        return sorted(rows, key=lambda r: r["label"])
+        """Committed entries, oldest first (read once, then kept up to date by ``upsert``)."""
+        if self._entries is None:
+            entries = [p for p in fs.list_dirs(self.spark, self.ledger_dir) if fs.committed(self.spark, p)]
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*entries).collect() if entries else []
+            self._entries = [r.asDict() for r in rows]
+        return sorted(self._entries, key=lambda r: r["label"])
 
     def applied(self) -> set[str]:
         return {m for r in self.ledger() for m in r["members"]}
@@ -113,6 +114,10 @@ class FactStore:
             side.write.parquet(side_folder)
         entry = self.spark.createDataFrame([(label, members, folder, dates, side_folder)], LEDGER_SCHEMA)
         entry.coalesce(1).write.parquet(f"{self.ledger_dir}/{label}-{uuid.uuid4().hex[:12]}")
+        self.ledger()
+        self._entries.append(
+            {"label": label, "members": members, "folder": folder, "dates": dates, "side_folder": side_folder}
+        )
         return True
 
 
