@@ -576,3 +576,72 @@ ORACLE_SQL["constraint_scenarios"] = (
 SELECT account_id, scenario_id, status, reason_code, donor, recipient, budget_shift, expected_revenue_gain,
        blended_roas_before, blended_roas_after, binding_constraint FROM rec"""
 )
+
+
+def _audit_rows(table: str, platform: str, day: str, campaign: str, adset: str, pid: str) -> str:
+    return f"""
+SELECT account_id, '{platform}' AS platform, {_day(day)} AS date, {campaign} AS campaign, {adset} AS adset,
+       {pid} AS pid, export_ts, {table} AS whole_row
+FROM {table} WHERE account_id IS NOT NULL AND {_day(day)} IS NOT NULL"""
+
+
+ORACLE_SQL["export_duplicate_audit"] = f"""
+WITH v AS ({_audit_rows('meta_export', 'Meta', 'date', 'campaign_name', 'adset_name', 'product_id')}
+  UNION ALL {_audit_rows('google_export', 'Google', 'day', 'campaign', 'ad_group', 'item_id')}),
+k AS (SELECT account_id, platform, date, campaign, adset, pid, count(DISTINCT export_ts) AS pulls
+      FROM v GROUP BY ALL)
+SELECT a.account_id, a.platform, a.rows, a.repeated_rows, k2.keys, k2.restated_keys, a.late_rows, a.max_lag_days
+FROM (SELECT account_id, platform, count(*) AS rows,
+             (count(*) - count(DISTINCT whole_row))::BIGINT AS repeated_rows,
+             count(*) FILTER (WHERE epoch(export_ts) - epoch(date) > 172800)::BIGINT AS late_rows,
+             max(datediff('day', date, CAST(timezone('UTC', export_ts) AS DATE)))::INTEGER AS max_lag_days
+      FROM v GROUP BY account_id, platform) a
+JOIN (SELECT account_id, platform, count(*) AS keys, count(*) FILTER (WHERE pulls >= 2) AS restated_keys
+      FROM k GROUP BY account_id, platform) k2 USING (account_id, platform)"""
+
+
+def _json_num(key: str) -> str:
+    return f"CASE WHEN json_valid(l.constraints) THEN TRY_CAST(json_extract(l.constraints, '$.{key}') AS DOUBLE) END"
+
+
+ORACLE_SQL["decision_status"] = _with("rec", "log") + f"""
+SELECT r.account_id,
+       CASE WHEN r.status = 'no_change' THEN 'nothing_to_review'
+            WHEN l.log_seq IS NOT NULL AND coalesce(
+                 l.donor = r.donor AND l.recipient = r.recipient AND l.optimizer_shift = r.budget_shift
+                 AND {_json_num('roas_floor')} = g.roas_floor AND {_json_num('max_change_pct')} = g.max_change_pct
+                 AND {_json_num('confidence_threshold')} = g.confidence_threshold, false)
+            THEN 'frozen' ELSE 'open' END AS status,
+       l.log_seq AS latest_log_seq
+FROM rec r
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY log_seq DESC) AS rn FROM log)
+           WHERE rn = 1) l USING (account_id)
+LEFT JOIN guard g USING (account_id)"""
+
+_CURVE_BASE = """
+SELECT account_id, channel, current_spend AS c, forecast_revenue AS R, marginal_roas AS m,
+       CASE WHEN forecast_roas > 0 THEN least(greatest(marginal_roas / forecast_roas, 0.35), 0.98) ELSE 0.85 END AS b
+FROM channels
+WHERE current_spend > 0 AND forecast_revenue IS NOT NULL AND marginal_roas IS NOT NULL"""
+
+ORACLE_SQL["response_curves"] = (
+    "WITH RECURSIVE "
+    + _with("channels")[len("WITH "):].rstrip()
+    + f""",
+base AS ({_CURVE_BASE}
+),
+bis AS (
+  SELECT account_id, channel, b, 0 AS i, 0.0001::DOUBLE AS lo, 60.0::DOUBLE AS hi FROM base WHERE b < 0.97
+  UNION ALL
+  SELECT account_id, channel, b, i + 1,
+         CASE WHEN exp((lo + hi) / 2.0) - 1.0 - ((lo + hi) / 2.0) / b > 0 THEN lo ELSE (lo + hi) / 2.0 END,
+         CASE WHEN exp((lo + hi) / 2.0) - 1.0 - ((lo + hi) / 2.0) / b > 0 THEN (lo + hi) / 2.0 ELSE hi END
+  FROM bis WHERE i < 80
+),
+roots AS (SELECT account_id, channel, (lo + hi) / 2.0 AS x FROM bis WHERE i = 80)
+SELECT p.account_id, p.channel, k::INTEGER AS point_index,
+       0.2 * p.c + k * (1.6 * p.c) / 99.0 AS spend,
+       CASE WHEN p.b >= 0.97 THEN greatest(0.0, p.R + p.m * ((0.2 * p.c + k * (1.6 * p.c) / 99.0) - p.c))
+            ELSE p.R * (1.0 - exp(-r.x * (0.2 * p.c + k * (1.6 * p.c) / 99.0) / p.c)) / (1.0 - exp(-r.x)) END AS revenue
+FROM base p LEFT JOIN roots r USING (account_id, channel), range(0, 100) t(k)"""
+)
