@@ -1,10 +1,10 @@
 """Revenue models per (account, platform): fitting, scoring and backtest.
 
 Spark groups the training rows by (account, platform) and hands each group to
-one Python task (``applyInPandas`` / ``cogroup``), where
-:mod:`spendlens.operators.boosting` fits the point model and the 10% and 90%
-quantile models.  Scoring happens in the same task against the group's
-future-grid rows, so models never leave the executor.
+one Python task (``applyInPandas``), where :mod:`spendlens.operators.boosting`
+fits the point model and the 10% and 90% quantile models.  The fitted trees
+come back as a small model table; the future grid is then scored in chunks of
+bounded size, each chunk cogrouped with a copy of its group's model rows.
 
 A group's size is checked before it is shipped: a group with more than
 ``max_group_rows`` rows is first compressed in Spark to weighted cells of
@@ -35,6 +35,8 @@ FEATURES = ("spend", "dow", "t_index", "funnel")
 QUANTILES = (0.1, 0.9)
 SPEND_PROBE = 1.10
 MAX_GROUP_ROWS = 2_000_000
+# Grid rows scored per task, at most (about).
+MAX_SCORE_ROWS = 500_000
 # Relative width of a spend bucket when an oversized group is compressed.
 SPEND_BUCKET_WIDTH = 0.01
 
@@ -106,14 +108,6 @@ def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values([*FEATURES, "revenue", "w"], kind="mergesort").reset_index(drop=True)
 
 
-def _fit_three(train: pd.DataFrame):
-    X, y, w = train[list(FEATURES)].to_numpy(float), train["revenue"].to_numpy(float), train["w"].to_numpy(float)
-    point = boosting.fit(X, y, w, loss="squared_error")
-    low = boosting.fit(X, y, w, loss="quantile", alpha=QUANTILES[0])
-    high = boosting.fit(X, y, w, loss="quantile", alpha=QUANTILES[1])
-    return point, low, high
-
-
 RAW_FORECAST_SCHEMA = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
@@ -132,37 +126,71 @@ RAW_FORECAST_SCHEMA = T.StructType(
 )
 
 
-def _score_group(train: pd.DataFrame, grid: pd.DataFrame) -> pd.DataFrame:
+def _ensemble(row) -> boosting.Ensemble:
+    trees = list(row["trees"])
+    return boosting.Ensemble(
+        init=float(row["init"]),
+        learning_rate=float(row["learning_rate"]),
+        feature=np.array([list(t["feature"]) for t in trees], dtype=np.int64),
+        threshold=np.array([list(t["threshold"]) for t in trees], dtype=np.float64),
+        value=np.array([list(t["value"]) for t in trees], dtype=np.float64),
+        train_loss=np.array([row["first_loss"], row["final_loss"]]),
+    )
+
+
+def _score_chunk(grid: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
     cols = [f.name for f in RAW_FORECAST_SCHEMA.fields]
-    if grid.empty or train.empty:
+    if grid.empty or fitted.empty:
         return pd.DataFrame({c: pd.Series(dtype="object") for c in cols})
-    point, low, high = _fit_three(_sorted(train))
+    by_name = {r["model"]: _ensemble(r) for _, r in fitted.iterrows()}
     Xg = grid[list(FEATURES)].to_numpy(float)
     Xb = Xg.copy()
     Xb[:, 0] = Xb[:, 0] * SPEND_PROBE
     out = grid[[*SEGMENT, "date"]].copy()
     out["assumed_spend"] = grid["spend"].astype(float)
-    out["raw_point"] = point.predict(Xg)
-    out["raw_low"] = low.predict(Xg)
-    out["raw_high"] = high.predict(Xg)
-    out["raw_bump"] = point.predict(Xb)
+    out["raw_point"] = by_name["point"].predict(Xg)
+    out["raw_low"] = by_name["p10"].predict(Xg)
+    out["raw_high"] = by_name["p90"].predict(Xg)
+    out["raw_bump"] = by_name["point"].predict(Xb)
     return out[cols]
 
 
-def raw_forecast(features: DataFrame, grid: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Raw point, P10, P90 and +10% spend predictions for every future-grid row."""
-    # Both sides descend from the same feature table; re-aliasing every
-    # column gives each side its own attributes so the groupings stay distinct.
-    train = _fresh(training_rows(features, max_group_rows))
-    g = _fresh(grid.select(*SEGMENT, "date", *FEATURES))
+def score_grid(grid: DataFrame, fitted: DataFrame, max_chunk_rows: int = MAX_SCORE_ROWS) -> DataFrame:
+    """Raw point, P10, P90 and +10% spend predictions for every future-grid row.
+
+    Grid rows of one (account, platform) are cut into chunks of at most
+    about ``max_chunk_rows`` by a hash of the segment, and the group's three
+    fitted models (a few kilobytes) are copied to each chunk, so scoring
+    never puts an unbounded group into one task.
+    """
+    sizes = grid.groupBy(*PAIR).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_chunk_rows))).cast("int").alias("chunks")
+    )
+    g = _fresh(
+        grid.select(*SEGMENT, "date", *FEATURES)
+        .join(sizes, list(PAIR))
+        .withColumn("chunk", F.pmod(F.xxhash64(*SEGMENT), F.col("chunks")).cast("int"))
+        .drop("chunks")
+    )
+    m = _fresh(
+        fitted.join(sizes, list(PAIR)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop(
+            "chunks"
+        )
+    )
     return (
-        train.groupBy(*PAIR)
-        .cogroup(g.groupBy(*PAIR))
-        .applyInPandas(_score_group, schema=RAW_FORECAST_SCHEMA)
+        g.groupBy(*PAIR, "chunk")
+        .cogroup(m.groupBy(*PAIR, "chunk"))
+        .applyInPandas(_score_chunk, schema=RAW_FORECAST_SCHEMA)
     )
 
 
+def raw_forecast(features: DataFrame, grid: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Fit the three models per (account, platform) once, then score the future grid."""
+    return score_grid(grid, fit_models(features, max_group_rows))
+
+
 def _fresh(df: DataFrame) -> DataFrame:
+    """Re-alias every column so two sides from one lineage keep distinct attributes."""
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 

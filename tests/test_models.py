@@ -76,3 +76,15 @@ def test_forecast_ignores_partitioning(spark):
     ra = [tuple(r) for r in a.orderBy(*key).collect()]
     rb = [tuple(r) for r in b.orderBy(*key).collect()]
     assert ra == rb
+
+
+def test_scoring_in_small_chunks_changes_nothing(spark):
+    from spendlens.operators import models
+
+    t = jobs.Tables(spark, data_dir("sf0.001"))
+    fitted = models.fit_models(t.stored_features)
+    fitted = fitted.checkpoint()
+    key = ["account_id", "platform", "sku", "funnel_stage", "campaign", "platform_product_id", "date"]
+    whole = [tuple(r) for r in models.score_grid(t.grid, fitted).orderBy(*key).collect()]
+    chunked = [tuple(r) for r in models.score_grid(t.grid, fitted, max_chunk_rows=50).orderBy(*key).collect()]
+    assert whole == chunked and len(whole) == t.grid.count()
