@@ -130,7 +130,8 @@ class Tables:
     def model_forecast(self) -> DataFrame:
         # Training runs once; every report of the job reads the checkpoint.
         models.ship_package(self.spark, store_path(self.spark, "pyfiles"))
-        return materialize(fc.order_forecast_band(models.raw_forecast(self.stored_features, self.grid)))
+        fitted = materialize(models.fit_models(self.stored_features))
+        return materialize(fc.order_forecast_band(models.score_grid(self.grid, fitted)))
 
     @cached_property
     def model_quality(self) -> DataFrame:

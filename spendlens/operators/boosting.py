@@ -44,6 +44,7 @@ class Ensemble:
     threshold: np.ndarray  # (n_trees, n_nodes) float
     value: np.ndarray  # (n_trees, n_nodes) float, leaf values
     train_loss: np.ndarray  # training loss after the first and after the last tree
+    train_pred: np.ndarray | None = None  # predictions on the training rows
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, dtype=np.float64)
@@ -230,4 +231,4 @@ def fit(
             losses[0 if t == 0 else 1] = loss_t
     if n_trees == 1:
         losses[1] = losses[0]
-    return Ensemble(init, learning_rate, feature, threshold, value, losses)
+    return Ensemble(init, learning_rate, feature, threshold, value, losses, pred)

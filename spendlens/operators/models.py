@@ -177,9 +177,10 @@ def score_grid(grid: DataFrame, fitted: DataFrame, max_chunk_rows: int = MAX_SCO
             "chunks"
         )
     )
+    keys = (*PAIR, "chunk")
     return (
-        g.groupBy(*PAIR, "chunk")
-        .cogroup(m.groupBy(*PAIR, "chunk"))
+        _spread_groups(g, *keys).groupBy(*keys)
+        .cogroup(_spread_groups(m, *keys).groupBy(*keys))
         .applyInPandas(_score_chunk, schema=RAW_FORECAST_SCHEMA)
     )
 
@@ -189,6 +190,20 @@ def raw_forecast(features: DataFrame, grid: DataFrame, max_group_rows: int = MAX
     return score_grid(grid, fit_models(features, max_group_rows))
 
 
+def _spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition on the group keys into as many partitions as shuffles use.
+
+    Training and scoring rows are few bytes but much CPU per group; left to
+    itself, adaptive execution would coalesce them into one or two
+    partitions and run every group's fit serially in one Python worker.  An
+    explicit repartition keeps the groups spread over all cores, and the
+    grouping that follows reuses this partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(n, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def _fresh(df: DataFrame) -> DataFrame:
     """Re-alias every column so two sides from one lineage keep distinct attributes."""
     return df.select(*[F.col(c).alias(c) for c in df.columns])
@@ -226,7 +241,7 @@ def backtest_mape(features: DataFrame, split: DataFrame, max_group_rows: int = M
         split.where(F.col("cutoff_date").isNotNull()).select(*PAIR, "cutoff_date"), list(PAIR)
     )
     rows = training_rows(with_cut, max_group_rows, test_flag=F.col("date") >= F.col("cutoff_date"))
-    mape = rows.groupBy(*PAIR).applyInPandas(_backtest_group, schema=BACKTEST_SCHEMA)
+    mape = _spread_groups(rows, *PAIR).groupBy(*PAIR).applyInPandas(_backtest_group, schema=BACKTEST_SCHEMA)
     return split.select(*PAIR, "n_train").join(mape, list(PAIR), "left").select(*PAIR, "mape", "n_train")
 
 
@@ -265,7 +280,7 @@ def _model_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for name, loss, alpha in (("point", "squared_error", None), ("p10", "quantile", 0.1), ("p90", "quantile", 0.9)):
         m = boosting.fit(X, y, w, loss=loss, alpha=alpha if alpha is not None else 0.5)
-        pred = m.predict(X)
+        pred = m.train_pred
         if loss == "quantile":
             base_pred = np.full_like(y, boosting.weighted_quantile(y, w, alpha))
             r = y - base_pred
@@ -302,4 +317,5 @@ def _model_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_models(features: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per (account, platform, model): point, p10 and p90 ensembles with fit statistics."""
-    return training_rows(features, max_group_rows).groupBy(*PAIR).applyInPandas(_model_rows, schema=MODEL_SCHEMA)
+    rows = _spread_groups(training_rows(features, max_group_rows), *PAIR)
+    return rows.groupBy(*PAIR).applyInPandas(_model_rows, schema=MODEL_SCHEMA)

@@ -62,7 +62,8 @@ def recommend_budget_moves(
     split = features.holdout_split(feats)
     grid = features.future_grid(feats, features.assumed_spend(feats))
     quality_tbl = _write(models.backtest_mape(feats, split), f"{run}/model_quality")
-    fcst = _write(forecast.order_forecast_band(models.raw_forecast(feats, grid)), f"{run}/segment_forecast")
+    fitted = _write(models.fit_models(feats), f"{run}/revenue_models")
+    fcst = _write(forecast.order_forecast_band(models.score_grid(grid, fitted)), f"{run}/segment_forecast")
 
     channels = _write(
         summaries.channel_summary(fcst, elasticity.spend_elasticity(feats), summaries.forecast_confidence(quality_tbl)),
