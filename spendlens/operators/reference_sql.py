@@ -337,7 +337,7 @@ def _with(*needed: str) -> str:
 
 SEG_COLS = SEG
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "normalize_meta_export": _with("meta_n") + "SELECT * FROM meta_n",
     "normalize_google_export": _with("google_n") + "SELECT * FROM google_n",
     "classify_funnel_stage": f"""
@@ -571,7 +571,7 @@ CROSS JOIN scenario_grid g"""
 _scn_steps = _alloc_ctes("sguard", "account_id, scenario_id")
 _scn_order = _ORDER[: _ORDER.index("channels") + 1] + ["sguard", "ranked", "pair", "pair_flat", "caps", "bound", "impact", "rec"]
 _scn_defs = {**_SCN, **_scn_steps}
-ORACLE_SQL["constraint_scenarios"] = (
+REFERENCE_SQL["constraint_scenarios"] = (
     "WITH " + ",\n".join(f"{n} AS ({_scn_defs[n]}\n)" for n in _scn_order) + """
 SELECT account_id, scenario_id, status, reason_code, donor, recipient, budget_shift, expected_revenue_gain,
        blended_roas_before, blended_roas_after, binding_constraint FROM rec"""
@@ -585,7 +585,7 @@ SELECT account_id, '{platform}' AS platform, {_day(day)} AS date, {campaign} AS
 FROM {table} WHERE account_id IS NOT NULL AND {_day(day)} IS NOT NULL"""
 
 
-ORACLE_SQL["export_duplicate_audit"] = f"""
+REFERENCE_SQL["export_duplicate_audit"] = f"""
 WITH v AS ({_audit_rows('meta_export', 'Meta', 'date', 'campaign_name', 'adset_name', 'product_id')}
   UNION ALL {_audit_rows('google_export', 'Google', 'day', 'campaign', 'ad_group', 'item_id')}),
 k AS (SELECT account_id, platform, date, campaign, adset, pid, count(DISTINCT export_ts) AS pulls
@@ -604,7 +604,7 @@ def _json_num(key: str) -> str:
     return f"CASE WHEN json_valid(l.constraints) THEN TRY_CAST(json_extract(l.constraints, '$.{key}') AS DOUBLE) END"
 
 
-ORACLE_SQL["decision_status"] = _with("rec", "log") + f"""
+REFERENCE_SQL["decision_status"] = _with("rec", "log") + f"""
 SELECT r.account_id,
        CASE WHEN r.status = 'no_change' THEN 'nothing_to_review'
             WHEN l.log_seq IS NOT NULL AND coalesce(
@@ -624,7 +624,7 @@ SELECT account_id, channel, current_spend AS c, forecast_revenue AS R, marginal_
 FROM channels
 WHERE current_spend > 0 AND forecast_revenue IS NOT NULL AND marginal_roas IS NOT NULL"""
 
-ORACLE_SQL["response_curves"] = (
+REFERENCE_SQL["response_curves"] = (
     "WITH RECURSIVE "
     + _with("channels")[len("WITH "):].rstrip()
     + f""",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spendlens import jobs
-from spendlens.operators.reference_sql import ORACLE_SQL
+from spendlens.operators.reference_sql import REFERENCE_SQL
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
@@ -18,8 +18,8 @@ def connections():
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, connections, name, scale):
     df = getattr(jobs, name)(spark, data_dir(scale))
-    problems = diff(df, connections[scale], ORACLE_SQL[name])
+    problems = diff(df, connections[scale], REFERENCE_SQL[name])
     assert not problems, "\n".join(problems)

@@ -59,6 +59,7 @@ def test_stream_restart_from_checkpoint(spark, tmp_path):
 
 
 def _log_row(seq, account, **kw):
+    """An audit-log row made up for the test."""
     base = {f.name: None for f in DECISION_LOG.fields}
     base.update(log_seq=seq, account_id=account, timestamp="2025-09-01T10:00:00", action="approved",
                 constraints='{"roas_floor": 4.0}')
