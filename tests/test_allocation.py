@@ -157,3 +157,16 @@ def test_allocation_properties(spark, chans):
     alloc_rows = a.allocation().collect()
     assert sum(r["delta"] for r in alloc_rows) == pytest.approx(0.0, abs=1e-6)
     assert all(r["recommended_spend"] >= 0 for r in alloc_rows)
+
+
+def test_other_accounts_do_not_change_a_recommendation(spark):
+    alone, _ = _run(spark, GOLDEN)
+    others = [
+        (2, "Meta Prospecting", "Meta", "prospecting", 50.0, 400.0, 8.0, 7.5, 0.85, 0.95, "High"),
+        (2, "Google Prospecting", "Google", "prospecting", 500.0, 600.0, 1.2, 1.0, 0.85, 0.95, "High"),
+    ]
+    together, _ = _run(spark, GOLDEN + others)
+    a = alone.recommendation().where("account_id = 1").first().asDict()
+    b = together.recommendation().where("account_id = 1").first().asDict()
+    assert a == b
+    assert together.recommendation().where("account_id = 2").first()["status"] == "reallocate"
