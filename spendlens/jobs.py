@@ -199,37 +199,45 @@ class Tables:
 # -- ingest and canonical facts ---------------------------------------------
 
 def normalize_meta_export(spark, base_dir):
+    """Meta export rows with a real report day, in the canonical fact schema (measures keep NULLs)."""
     return normalize.normalize_meta(Tables(spark, base_dir).meta)
 
 
 def normalize_google_export(spark, base_dir):
+    """Google export rows with a real report day, in the canonical fact schema (measures keep NULLs)."""
     return normalize.normalize_google(Tables(spark, base_dir).google)
 
 
 def classify_funnel_stage(spark, base_dir):
+    """Every distinct campaign name per platform with its funnel stage and row count."""
     t = Tables(spark, base_dir)
     return normalize.classify_funnel_stage(t.meta, t.google)
 
 
 def unify_ad_exports(spark, base_dir):
+    """Both normalized exports in one fact table, missing measures filled with 0."""
     return Tables(spark, base_dir).facts
 
 
 def missing_value_report(spark, base_dir):
+    """Per account and measure, the NULL cells zero-filling replaced, with the account total."""
     return normalize.missing_value_report(Tables(spark, base_dir).unfilled)
 
 
 def ingest_ad_exports(spark, base_dir):
+    """Validated canonical facts keeping only the latest pull of each row key."""
     t = Tables(spark, base_dir)
     return ingest.ingest_exports(t.meta, t.google)
 
 
 def quarantine_bad_export_rows(spark, base_dir):
+    """Export rows that fail validation, with the reason, to fix at the source."""
     t = Tables(spark, base_dir)
     return ingest.quarantine_bad_rows(t.meta, t.google)
 
 
 def export_duplicate_audit(spark, base_dir):
+    """Per account and platform: repeated deliveries, restated keys and late pulls."""
     t = Tables(spark, base_dir)
     return ingest.export_duplicate_audit(t.meta, t.google)
 
@@ -237,35 +245,43 @@ def export_duplicate_audit(spark, base_dir):
 # -- product identity and data quality --------------------------------------
 
 def build_crosswalk(spark, base_dir):
+    """The wide SKU catalog as a long map from platform product ID to SKU."""
     return Tables(spark, base_dir).crosswalk
 
 
 def reconcile_skus(spark, base_dir):
+    """Every fact row with its catalog SKU and a matched / unmatched tag."""
     return Tables(spark, base_dir).reconciled
 
 
 def unmatched_product_ids(spark, base_dir):
+    """Product IDs each account spends on that the catalog cannot identify, with rows, spend and revenue."""
     return identity.unmatched_product_ids(Tables(spark, base_dir).reconciled)
 
 
 def reconciliation_report(spark, base_dir):
+    """Per account: matched and unmatched rows, matched SKUs, unmatched keys and spend, match rate."""
     return identity.reconciliation_report(Tables(spark, base_dir).reconciled)
 
 
 def crosswalk_conflicts(spark, base_dir):
+    """Product IDs the catalog lists under several SKUs, and the spend that double counts."""
     t = Tables(spark, base_dir)
     return identity.crosswalk_conflicts(t.crosswalk, t.facts)
 
 
 def matched_skus(spark, base_dir):
+    """Distinct SKUs with matched spend, per account."""
     return identity.matched_skus(Tables(spark, base_dir).reconciled)
 
 
 def source_coverage(spark, base_dir):
+    """Per account, rows, distinct days and date range per platform and in total."""
     return quality.source_coverage(Tables(spark, base_dir).facts)
 
 
 def data_quality_issues(spark, base_dir):
+    """Per account: unknown product IDs, imputed cells and unequal platform day counts."""
     t = Tables(spark, base_dir)
     return quality.data_quality_issues(
         t.facts,
@@ -278,121 +294,148 @@ def data_quality_issues(spark, base_dir):
 # -- features and history ----------------------------------------------------
 
 def prepare_features(spark, base_dir):
+    """Matched fact rows the models train on, with day of week, time index and funnel flag."""
     return Tables(spark, base_dir).features
 
 
 def history_timeline(spark, base_dir):
+    """Daily spend and revenue of the modelled history per account."""
     return Tables(spark, base_dir).history
 
 
 def trailing_revenue(spark, base_dir):
+    """Revenue of each account's latest seven observed days, the baseline for the forecast."""
     return feat.trailing_revenue(Tables(spark, base_dir).history)
 
 
 def holdout_split(spark, base_dir):
+    """Per account and platform, the cutoff that holds out the last three days for backtesting."""
     return Tables(spark, base_dir).split
 
 
 def assumed_spend(spark, base_dir):
+    """The daily spend assumed for each segment over the horizon: its recent mean spend."""
     return Tables(spark, base_dir).spend
 
 
 def future_grid(spark, base_dir):
+    """Feature rows to score: every segment on each of the seven days after the account's last day."""
     return Tables(spark, base_dir).grid
 
 
 def spend_elasticity(spark, base_dir):
+    """Each channel's diminishing-returns exponent from a log-log fit, clipped, with a default."""
     return Tables(spark, base_dir).elasticity
 
 
 def channel_efficiency_kpis(spark, base_dir):
+    """Whole-history ROAS and new-customer cost per acquisition per channel."""
     return feat.channel_efficiency_kpis(Tables(spark, base_dir).facts)
 
 
 def rolling_channel_roas(spark, base_dir):
+    """Seven-calendar-day rolling spend, revenue and ROAS per channel and date."""
     return feat.rolling_channel_roas(Tables(spark, base_dir).features)
 
 
 def history_rollup(spark, base_dir):
+    """Spend and revenue per account at platform x SKU, platform and account level."""
     return feat.history_rollup(Tables(spark, base_dir).features)
 
 
 def daily_revenue_quantiles(spark, base_dir):
+    """Approximate P10, P50 and P90 of daily channel revenue, for band sanity checks."""
     return feat.daily_revenue_quantiles(Tables(spark, base_dir).features)
 
 
 # -- fitted models ------------------------------------------------------------
 
 def fit_revenue_model(spark, base_dir):
+    """The point boosted-tree revenue model per account and platform, with its trees and fit statistics."""
     t = Tables(spark, base_dir)
     models.ship_package(spark, store_path(spark, "pyfiles"))
     return models.fit_models(t.features).where("model = 'point'")
 
 
 def fit_quantile_band(spark, base_dir):
+    """The P10 and P90 boosted-tree models per account and platform, with fit statistics."""
     t = Tables(spark, base_dir)
     models.ship_package(spark, store_path(spark, "pyfiles"))
     return models.fit_models(t.features).where("model <> 'point'")
 
 
 def backtest_mape(spark, base_dir):
+    """Each account-platform model's error on its held-out last three days (MAPE)."""
     return Tables(spark, base_dir).model_quality
 
 
 def forecast_segments(spark, base_dir):
+    """Seven-day revenue forecast with a P10-P90 band and a +10% spend probe for every segment."""
     return Tables(spark, base_dir).model_forecast
 
 
 # -- stand-in forecast family -------------------------------------------------
 
 def standin_forecast(spark, base_dir):
+    """Closed-form stand-in predictions per grid row, so downstream reports are exactly checkable."""
     return Tables(spark, base_dir).raw_standin
 
 
 def order_forecast_band(spark, base_dir):
+    """Stand-in predictions turned into a non-negative, ordered forecast band."""
     return Tables(spark, base_dir).forecast
 
 
 def standin_model_quality(spark, base_dir):
+    """Closed-form backtest error per account and platform using the train-period ROAS."""
     return Tables(spark, base_dir).quality
 
 
 def forecast_confidence(spark, base_dir):
+    """Backtest error turned into a 0-1 confidence score and a label."""
     return Tables(spark, base_dir).confidence
 
 
 def platform_summary(spark, base_dir):
+    """Per platform: daily forecast spend, revenue, ROAS, probe marginal ROAS and confidence."""
     t = Tables(spark, base_dir)
     return summaries.platform_summary(t.forecast, t.confidence)
 
 
 def channel_summary(spark, base_dir):
+    """Per channel: daily spend, forecast revenue, ROAS, elasticity-based marginal ROAS and confidence."""
     return Tables(spark, base_dir).channels
 
 
 def forecast_accuracy(spark, base_dir):
+    """Per account, forecast error and accuracy label per platform and over all platforms."""
     return summaries.forecast_accuracy(Tables(spark, base_dir).quality)
 
 
 def forecast_timeline(spark, base_dir):
+    """Daily forecast spend, revenue and band per account, for the forecast chart."""
     return Tables(spark, base_dir).forecast_tl
 
 
 def combined_timeline(spark, base_dir):
+    """History and forecast revenue in one daily series with the last history date."""
     t = Tables(spark, base_dir)
     return timelines.combined_timeline(t.history, t.forecast_tl)
 
 
 def forecast_kpis(spark, base_dir):
+    """Horizon revenue, spend, ROAS and change against the trailing seven days."""
     t = Tables(spark, base_dir)
     return timelines.forecast_kpis(t.forecast_tl, feat.trailing_revenue(t.history))
 
 
 def forecast_detail(spark, base_dir):
+    """The user-facing daily forecast table: whole-unit amounts and ROAS to two places."""
     return timelines.forecast_detail(Tables(spark, base_dir).forecast_tl)
 
 
 def sku_forecast_timeline(spark, base_dir):
+    """Daily history and forecast per account and SKU, filtered after forecasting."""
     t = Tables(spark, base_dir)
     return timelines.sku_forecast_timeline(t.features, t.forecast)
 
@@ -400,34 +443,42 @@ def sku_forecast_timeline(spark, base_dir):
 # -- allocation ---------------------------------------------------------------
 
 def rank_channels(spark, base_dir):
+    """Channels ranked by marginal ROAS with donor / recipient eligibility and the selected pair."""
     return Tables(spark, base_dir).allocation.ranking()
 
 
 def select_transfer_pair(spark, base_dir):
+    """Each account's donor and recipient channel under its guardrails."""
     return Tables(spark, base_dir).allocation.pair.drop("recipient_confidence_label")
 
 
 def bound_transfer(spark, base_dir):
+    """The size of each move: the tightest of three caps, and which one binds."""
     return Tables(spark, base_dir).allocation.bound
 
 
 def transfer_impact(spark, base_dir):
+    """Expected daily revenue gain and blended ROAS before and after each move."""
     return Tables(spark, base_dir).allocation.impact
 
 
 def recommend_reallocation(spark, base_dir):
+    """One budget-neutral recommendation per account, or no change with the reason."""
     return Tables(spark, base_dir).recommendation
 
 
 def recommended_allocation(spark, base_dir):
+    """Current and recommended daily spend per channel; totals unchanged."""
     return Tables(spark, base_dir).allocation.allocation()
 
 
 def constraint_report(spark, base_dir):
+    """Each guardrail per account and whether the recommendation satisfied, triggered or hit it."""
     return Tables(spark, base_dir).allocation.constraint_report()
 
 
 def constraint_scenarios(spark, base_dir):
+    """Every account's recommendation under each what-if guardrail setting, without refitting."""
     t = Tables(spark, base_dir)
     grid = t.read("scenario_grid")
     accounts = t.channels.select("account_id").distinct()
@@ -448,27 +499,33 @@ def alloc_checked_grid(grid: DataFrame, max_rows: int = 10_000) -> DataFrame:
 
 
 def marginal_extremes(spark, base_dir):
+    """Per account, the channels with the highest and lowest marginal ROAS."""
     return alloc.marginal_extremes(Tables(spark, base_dir).channels)
 
 
 def flag_diminishing_returns(spark, base_dir):
+    """Channels whose next dollar returns less than the account's ROAS floor."""
     t = Tables(spark, base_dir)
     return alloc.flag_diminishing_returns(t.channels, t.guardrails)
 
 
 def budget_movers(spark, base_dir):
+    """Channels whose budget the recommendation changes, with direction and size."""
     return alloc.budget_movers(Tables(spark, base_dir).allocation.allocation())
 
 
 def roas_comparison(spark, base_dir):
+    """Average and marginal ROAS per channel in long form, for charting."""
     return alloc.roas_comparison(Tables(spark, base_dir).channels)
 
 
 def allocation_comparison(spark, base_dir):
+    """Current and recommended daily spend per channel in long form, for charting."""
     return alloc.allocation_comparison(Tables(spark, base_dir).allocation.allocation())
 
 
 def portfolio_kpis(spark, base_dir):
+    """Headline figures per account: daily spend, horizon revenue, blended ROAS, expected gain."""
     t = Tables(spark, base_dir)
     return alloc.portfolio_kpis(t.channels, t.recommendation)
 
@@ -476,10 +533,12 @@ def portfolio_kpis(spark, base_dir):
 
 
 def response_curves(spark, base_dir):
+    """100 points of each channel's saturating spend-to-revenue curve around current spend."""
     return curves.response_curves(Tables(spark, base_dir).channels)
 
 
 def water_filling_allocation(spark, base_dir):
+    """Budget moved across all channels until marginal ROAS equalizes or a guardrail binds."""
     t = Tables(spark, base_dir)
     return water_filling.water_filling_allocation(t.channels, t.guardrails)
 
@@ -487,6 +546,7 @@ def water_filling_allocation(spark, base_dir):
 # -- explanations -------------------------------------------------------------
 
 def recommendation_facts(spark, base_dir):
+    """A nested JSON fact sheet per recommendation, the input to any explainer."""
     t = Tables(spark, base_dir)
     a = t.allocation
     return narrative.recommendation_facts(
@@ -495,51 +555,61 @@ def recommendation_facts(spark, base_dir):
 
 
 def recommendation_narrative(spark, base_dir):
+    """A plain-language paragraph per account explaining the recommendation."""
     t = Tables(spark, base_dir)
     return narrative.recommendation_narrative(t.recommendation, t.guardrails)
 
 
 def recommendation_sections(spark, base_dir):
+    """Four titled Markdown sections per recommendation: recommendation, why, impact, constraints."""
     t = Tables(spark, base_dir)
     return narrative.recommendation_sections(t.recommendation, t.allocation.constraint_report(), t.guardrails)
 
 
 def ranking_report(spark, base_dir):
+    """The channel ranking formatted for the people who review moves."""
     return narrative.ranking_report(Tables(spark, base_dir).allocation.ranking())
 
 
 # -- reviews and the audit log --------------------------------------------------
 
 def apply_reviews(spark, base_dir):
+    """Valid review responses priced as decisions: approved, modified then approved, or rejected."""
     t = Tables(spark, base_dir)
     return decisions.apply_reviews(t.reviews, t.recommendation)
 
 
 def invalid_reviews(spark, base_dir):
+    """Reviews that cannot be applied, with the first reason found."""
     t = Tables(spark, base_dir)
     return decisions.invalid_reviews(t.reviews, t.recommendation)
 
 
 def decision_records(spark, base_dir):
+    """Applied reviews conformed to the audit log's row schema."""
     t = Tables(spark, base_dir)
     applied = decisions.apply_reviews(t.reviews, t.recommendation)
     return decisions.decision_records(applied, t.reviews, t.recommendation, t.guardrails)
 
 
 def read_decision_log(spark, base_dir):
+    """The audit log with one row per (account, log position), tolerant of older schemas."""
     return Tables(spark, base_dir).decision_log
 
 
 def decision_history(spark, base_dir):
+    """Decision history per account with readable labels and the amount actually moved."""
     return decisions.decision_history(Tables(spark, base_dir).decision_log)
 
 
 def decision_status(spark, base_dir):
+    """Whether each account's current recommendation awaits review or is frozen by a decision."""
     t = Tables(spark, base_dir)
     return decisions.decision_status(t.recommendation, t.decision_log, t.guardrails)
 
 
 def record_review_decisions(spark, base_dir):
+    """Validate reviews and append their decisions to the stored audit log exactly once."""
     t = Tables(spark, base_dir)
     key = t.input_key("decision_log", "review_requests", "meta_export", "google_export", "sku_catalog")
     log, _ = review_job.record_review_decisions(
@@ -553,10 +623,12 @@ def record_review_decisions(spark, base_dir):
 # -- monitoring and identity suggestions ---------------------------------------
 
 def forecast_drift_monitor(spark, base_dir):
+    """How far realized channel revenue strays from a one-day-ahead forecast, with a drift flag."""
     return drift.forecast_drift_monitor(Tables(spark, base_dir).features)
 
 
 def suggest_crosswalk_matches(spark, base_dir):
+    """Candidate catalog SKUs for unmatched product IDs, by normalized ID and shared numbers."""
     t = Tables(spark, base_dir)
     return suggest.suggest_crosswalk_matches(t.reconciled, t.catalog, t.crosswalk)
 
@@ -564,6 +636,7 @@ def suggest_crosswalk_matches(spark, base_dir):
 # -- stored-table jobs ------------------------------------------------------------
 
 def merge_export_increments(spark, base_dir):
+    """Apply export pull days as resumable upserts into the stored fact table."""
     t = Tables(spark, base_dir)
     key = t.input_key("meta_export", "google_export")
     return increments.merge_export_increments(
@@ -572,6 +645,7 @@ def merge_export_increments(spark, base_dir):
 
 
 def stream_ad_exports(spark, base_dir):
+    """Stream both exports into the stored fact table with exactly-once upserts."""
     t = Tables(spark, base_dir)
     key = t.input_key("meta_export", "google_export")
     # A glob naming the export file lets the file-stream source treat it as a
@@ -586,6 +660,7 @@ def stream_ad_exports(spark, base_dir):
 
 
 def recommend_budget_moves(spark, base_dir):
+    """The whole job: raw exports to one recommendation per account, writing every table."""
     t = Tables(spark, base_dir)
     key = t.input_key("meta_export", "google_export", "sku_catalog", "account_settings")
     return budget_job.recommend_budget_moves(
