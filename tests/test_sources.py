@@ -43,3 +43,29 @@ def test_filter_scope(spark):
     assert features.filter_scope(df, "All", "All").count() == 3
     assert features.filter_scope(df, "Meta").count() == 2
     assert features.filter_scope(df, "Meta", "b").count() == 1
+
+
+def test_reconcile_duplicates_and_strict_mode(spark):
+    import pytest
+
+    # Made-up catalog: one Meta ID under two SKUs, one tab-padded ID, one blank ID.
+    catalog = spark.createDataFrame(
+        [(1, "A", "a", "FB-1", None), (1, "B", "b", "FB-1", "  "), (1, "C", "c", "\tFB-3 ", "G-3")],
+        "account_id bigint, sku string, product_name string, meta_product_id string, google_item_id string",
+    )
+    facts = spark.createDataFrame(
+        [(1, "Meta", "FB-1", 10.0), (1, "Meta", "FB-3", 5.0), (1, "Meta", "FB-3 ", 2.0), (1, "Google", None, 1.0)],
+        "account_id bigint, platform string, platform_product_id string, spend double",
+    )
+    xwalk = identity.build_crosswalk(catalog)
+    assert xwalk.count() == 4
+    rec = identity.reconcile_skus(facts, xwalk).collect()
+    by_id = {}
+    for r in rec:
+        by_id.setdefault(r["platform_product_id"], []).append(r)
+    assert sorted(r["sku"] for r in by_id["FB-1"]) == ["A", "B"]
+    assert by_id["FB-3"][0]["sku"] == "C"
+    assert by_id["FB-3 "][0]["match_status"] == "unmatched_no_crosswalk"
+    assert by_id[None][0]["match_status"] == "unmatched_no_crosswalk"
+    with pytest.raises(ValueError):
+        identity.reconcile_skus(facts, xwalk, strict=True)
