@@ -482,7 +482,7 @@ def constraint_scenarios(spark, base_dir):
     t = Tables(spark, base_dir)
     grid = t.read("scenario_grid")
     accounts = t.channels.select("account_id").distinct()
-    guard = alloc.resolve_guardrails(accounts, t.settings, alloc_checked_grid(grid))
+    guard = alloc.resolve_guardrails(accounts, t.settings, grid)
     a = alloc.Allocation(t.channels, guard, keys=("account_id", "scenario_id"))
     return a.recommendation().select(
         "account_id", "scenario_id", "status", "reason_code", "donor", "recipient", "budget_shift",
@@ -490,14 +490,6 @@ def constraint_scenarios(spark, base_dir):
     )
 
 
-def alloc_checked_grid(grid: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """The scenario grid, refused if it is too large to broadcast to every task."""
-    n = grid.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"scenario grid has more than {max_rows} rows")
-    return grid
-
-
 def marginal_extremes(spark, base_dir):
     """Per account, the channels with the highest and lowest marginal ROAS."""
     return alloc.marginal_extremes(Tables(spark, base_dir).channels)

@@ -31,6 +31,9 @@ DEFAULT_GUARDRAILS = {
     "max_spend_mult": 3.0,
 }
 
+# Largest scenario grid that is broadcast to every task.
+MAX_BROADCAST_SCENARIOS = 10_000
+
 # Binding-constraint codes, in tie-break order.
 CAP_ORDER = ("max_change", "donor_min_spend", "recipient_max_spend")
 
@@ -39,8 +42,8 @@ def resolve_guardrails(accounts: DataFrame, settings: DataFrame | None, scenario
     """Per portfolio: scenario value, else the account's setting, else the default.
 
     ``accounts`` has one row per account.  With ``scenarios`` the result has
-    one row per (account, scenario); the scenario table is a small fixed grid
-    and is broadcast once its size has been checked by the caller.
+    one row per (account, scenario); the scenario table is normally a small
+    fixed grid and is broadcast after its size has been checked.
     """
     base = accounts.select("account_id").distinct()
     if settings is not None:
@@ -57,7 +60,10 @@ def resolve_guardrails(accounts: DataFrame, settings: DataFrame | None, scenario
             *[F.coalesce(F.col(f"acct_{c}"), F.lit(DEFAULT_GUARDRAILS[c])).alias(c) for c in GUARDRAIL_COLUMNS],
         )
     grid = scenarios.select("scenario_id", *[F.col(c).alias(f"scn_{c}") for c in GUARDRAIL_COLUMNS])
-    return base.crossJoin(F.broadcast(grid)).select(
+    # Broadcast the grid only once its size is known to be small; a larger
+    # grid is joined the ordinary way.
+    small = grid.limit(MAX_BROADCAST_SCENARIOS + 1).count() <= MAX_BROADCAST_SCENARIOS
+    return base.crossJoin(F.broadcast(grid) if small else grid).select(
         "account_id",
         "scenario_id",
         *[
