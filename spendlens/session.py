@@ -38,21 +38,18 @@ def storage_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh folder of its own, recorded back into the
-    session so later calls reuse it; on a cluster the setting is required,
-    because a machine-local folder is not visible to every executor.
+    that setting gets a fresh folder of its own, kept in the Spark context so
+    later calls reuse it; on a cluster the setting is required, because a
+    machine-local folder is not visible to every executor.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         conf = tempfile.mkdtemp(prefix="spendlens-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
