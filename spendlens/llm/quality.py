@@ -161,3 +161,13 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(run, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: AttentionModel, least: float) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores at least ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch["text"].to_pylist()) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,6 +7,8 @@ checks need.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from spendlens.llm.ngram_join import jaccard_groups
 from spendlens.llm.pii import BASE_KINDS, find_personal_data
 from spendlens.llm.quality import score_quality, train
 from spendlens.llm.substring_dedup import remove_repeats
+from spendlens.llm.token_files import read_token_files, write_token_files
 from spendlens.llm.warc import read_records, write_archives
 
 #: Documents with a lower quality score are rejected.
@@ -90,3 +93,14 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.98 or more."""
     return near_vectors(table(spark, base_dir, "embeddings"), cosine=0.98)
+
+
+def tokenizer_file() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document tokenized, written to compressed files and read back."""
+    folder, index = write_token_files(table(spark, base_dir, "documents"), tokenizer_file(), end_id=0)
+    return read_token_files(folder, index)
