@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from spendlens.llm.store import checkpoint
-from spendlens.llm.text import room, window_hashes
+from spendlens.llm.text import portions, room, window_hashes
 
 WIDTH = 5
 #: A document is contaminated if it holds this share of an item's windows, or so many of its words in a row.
@@ -78,7 +78,7 @@ def template_windows(wanted: np.ndarray | None = None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forms = Template()
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             texts = [(t or "").split() for t in batch["text"].to_pylist()]
             first = np.append(0, np.cumsum([len(w) for w in texts]))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.store import checkpoint
+from spendlens.llm.text import portions
 
 #: Bounds of the training sample: passages for each language, and characters of each.
 PASSAGES, PASSAGE_CHARS = 128, 800
@@ -93,7 +94,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = classifier(dictionaries)
-        for batch in batches:
+        for batch in portions(batches):
             found = [classify(t) for t in batch["text"].to_pylist()]
             lang, score, sure = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(

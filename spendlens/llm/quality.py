@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.text import mix, plain, word_hashes
+from spendlens.llm.text import mix, plain, portions, word_hashes
 
 PASSAGE_WORDS = 64
 #: Bounds of the training sample: labelled documents, and characters of each (longer ones aren't drawn).
@@ -24,8 +24,6 @@ SAMPLE_DOCS, SAMPLE_CHARS = 4000, 40_000
 STEPS, BATCH_DOCS, STEP = 800, 64, 0.004
 HIDDEN = 24
 FEATURES = 256 + 4
-#: Texts are encoded in groups of about so many bytes.
-GROUP_BYTES = 2_000_000
 
 
 def passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,14 +122,7 @@ class AttentionModel:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of label 1 for each whole text, null and empty ones included."""
-        out, held, size = [], [], 0
-        for text in [*texts, None]:
-            held.append(text)
-            size += len(text or "")
-            if size > GROUP_BYTES or len(out) + len(held) > len(texts):
-                out += self.forward(*passages(held))["score"].tolist()
-                held, size = [], 0
-        return np.array(out[: len(texts)], np.float64)
+        return self.forward(*passages(texts))["score"].astype(np.float64)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
@@ -155,7 +146,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of each row of ``docs``, from its whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             scores = pa.array(model.score(batch["text"].to_pylist()), pa.float64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], ["doc_id", "score"])
 
@@ -167,7 +158,7 @@ def keep_good(docs: DataFrame, model: AttentionModel, least: float) -> DataFrame
     """The rows of ``docs``, unchanged, whose text scores at least ``least``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield batch.filter(pa.array(model.score(batch["text"].to_pylist()) >= least))
 
     return docs.mapInArrow(run, docs.schema)

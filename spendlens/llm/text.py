@@ -8,13 +8,29 @@ the same hash in any task, whatever stands around it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Odd multipliers of the two polynomial hashes (of bytes in a word, of words in a window).
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _powers: dict[int, np.ndarray] = {}
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = 1_500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their ``text`` reaches ``size`` bytes, so that memory doesn't grow with a batch.
+
+    Arrow batches are limited in rows, not bytes.  A longer text stays whole, on its own.
+    """
+    for batch in batches:
+        length = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(length, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a)
+
+
 def plain(text: str | None) -> bytes:
     """The words of a text, unchanged, joined by one space; a null text has none."""
     return b" ".join(text.encode("utf-8", "surrogatepass").split()) if text else b""

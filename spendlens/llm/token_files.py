@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from spendlens.llm import range_coder
 from spendlens.llm.store import checkpoint, file_system, new_file, new_folder
+from spendlens.llm.text import portions
 
 MAGIC = b"TOKENS01"
 #: A file is closed once it has so many ids.
@@ -125,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> tuple
             return pa.RecordBatch.from_pydict({"file": [name], "first_id": [names[0]], "last_id": [names[-1]], "tokens": [total]})
 
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in portions(batches):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist()), strict=True):
                 names.append(doc_id)
                 counts.append(len(ids) // 4 + 1)
