@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,19 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
 from spendlens.llm.store import checkpoint
-from spendlens.llm.text import mix, plain, window_hashes, word_hashes
+from spendlens.llm.text import mix, plain, portions, window_hashes, word_hashes
 
 #: Documents in a block at first; parts with over ``MAX_BLOCKS`` such blocks get larger ones, up to ``FULL_BLOCK``.
-BLOCK, MAX_BLOCKS, FULL_BLOCK = 128, 16, 1024
+BLOCK, MAX_BLOCKS, FULL_BLOCK = 512, 8, 1024
 #: Columns of the incidence matrix that are multiplied at a time.
 COLUMNS = 4096
 #: Spare ranges, as a share of the most n-grams in which linked sets can differ.
 SPARE = 0.1
 CHARS_PER_BUCKET = 4_000_000
+#: Shingles in this share of all documents are common.  They are counted in ``SLOTS`` counters, sent in parts.
+COMMON, SLOTS, COUNT_PARTS = 0.002, 1 << 15, 16
+#: Keys that a task gathers before it sends them.
+HELD_KEYS = 2_000_000
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -79,20 +84,63 @@ def ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets that link, but differ, have at least one in common."""
+def range_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Keys of which two sets that link, but differ, have at least one in common.
+
+    Leaving the same shingles out of both sets can't make them differ more, so keys are
+    built without those in a ``common`` slot: a passage that many documents
+    share doesn't bring them together.  Only sets so full of common shingles
+    that linked ones might agree on empty ranges alone send keys of their whole content too.
+    """
     out = []
+    rare = shingles[~common[slots(shingles)]]
     for band, count, agree in ranges(len(shingles), percent):
-        part = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-        starts = np.append(0, np.flatnonzero(np.diff(part)) + 1)
-        salt = mix(part[starts] + (np.uint64(band + 1) << np.uint64(40)))
-        out.append(mix(np.add.reduceat(mix(shingles), starts) ^ salt))
-        if count - len(starts) >= agree:
-            # Linked sets might agree on empty ranges only: all such sets of the band meet under one key.
-            out.append(mix(np.array([band], np.uint64)))
+        for turn, content in enumerate((rare, shingles)):
+            part = (content >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
+            if len(starts):
+                salt = mix(part[starts] + (np.uint64(2 * band + turn + 1) << np.uint64(40)))
+                out.append(mix(np.add.reduceat(mix(content), starts) ^ salt))
+            if count - len(starts) < agree:
+                break
+        else:
+            out.append(mix(np.array([band], np.uint64)))  # the few sets left meet under one key
     return np.concatenate(out)
 
 
+def slots(shingles: np.ndarray) -> np.ndarray:
+    """The counter that each shingle shares with others."""
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def common_slots(counts: DataFrame, documents: int) -> np.ndarray:
+    """Counters that exceed the mean by so much that they hold a common shingle."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(b, np.int64) for b in rows["digest"].to_pylist()], axis=0)
+        return pa.table({"doc_id": rows["doc_id"][:1], "digest": [total.tobytes()]})
+
+    sums = counts.select("doc_id", "digest").groupBy("doc_id").applyInArrow(add, "doc_id long, digest binary")
+    total = np.zeros((COUNT_PARTS, SLOTS // COUNT_PARTS), np.int64)
+    for row in sums.collect():
+        total[row.doc_id] = np.frombuffer(row.digest, np.int64)
+    return total.reshape(-1) > total.mean() + max(20, documents * COMMON)
+
+
+def joined(links: np.ndarray) -> np.ndarray:
+    """One link for each id that the links join to a smaller one: (id, smallest of its part)."""
+    ids, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(links.shape).T
+    label, before = np.arange(len(ids)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        np.minimum.at(label, a, before[b])
+        np.minimum.at(label, b, before[a])
+        label = label[label]
+    own = label != np.arange(len(ids))
+    return np.stack([ids[own], ids[label[own]]], axis=1)
+
+
 def chained(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, the smallest id of each, and (id, smallest id) links of the others."""
     order = np.lexsort((ids, keys))
@@ -100,21 +148,29 @@ def chained(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     new = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
     head = ids[new]
     links = np.stack([ids, head[np.cumsum(new) - 1]], axis=1)[~new]
-    return keys[new], head, np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+    return keys[new], head, joined(links[links[:, 0] != links[:, 1]])
 
 
 LINKS = "bucket long, keys binary, ids binary, a long, b long"
 
 
-def send_keys(width: int, percent: int, buckets: int):
+def send_keys(width: int, percent: int, buckets: int, common: np.ndarray):
     """Map documents to range keys, one row for each bucket of keys, and links found on the way."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
-            sets = shingle_sets(batch["text"].to_pylist(), width)
-            own = [range_keys(s, percent) if len(s) else s for s in sets]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in own])
-            keys, head, links = chained(np.concatenate(own), ids)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in chain(portions(batches), [None]):
+            if batch is not None:
+                sets = shingle_sets(batch["text"].to_pylist(), width)
+                own = [range_keys(s, percent, common) if len(s) else s for s in sets]
+                held.append((np.concatenate(own), np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in own])))
+                if sum(len(k) for k, _ in held) < HELD_KEYS:
+                    continue
+            if not held:
+                break
+            # However many documents share a key here, it is sent once.
+            keys, head, links = chained(*map(np.concatenate, zip(*held, strict=True)))
+            held = []
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(bucket)) + 1
             if len(keys):
@@ -138,41 +194,34 @@ def link_rows(links: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"bucket": links[:, 0], "keys": none, "ids": none, "a": links[:, 0], "b": links[:, 1]})
 
 
-def gathered(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.Table]:
-    """Join batches until they hold ``size`` bytes, so that each hashing pass is worth its start."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= size:
-            yield pa.Table.from_batches(held)
-            held = []
-    if sum(b.num_rows for b in held):
-        yield pa.Table.from_batches(held)
-
-
 def meet(rows: pa.Table) -> pa.Table:
     """Link the documents of one bucket that share a key; pass on the links found before."""
     sent = rows.filter(rows["keys"].is_valid())
     keys = np.frombuffer(b"".join(sent["keys"].to_pylist()), np.uint64)
     ids = np.frombuffer(b"".join(sent["ids"].to_pylist()), np.int64)
     links = chained(keys, ids)[2]
-    known = rows.filter(rows["a"].is_valid()).select(["a", "b"])
-    return pa.concat_tables([known, pa.table({"a": links[:, 0], "b": links[:, 1]})])
+    known = rows.filter(rows["a"].is_valid())
+    links = joined(np.concatenate([links, np.stack([known["a"].to_numpy(), known["b"].to_numpy()], axis=1)]))
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def describe(width: int):
-    """Size and 128-bit digest of each document's shingle set."""
+    """Size and 128-bit digest of each document's shingle set; last, without a size, the task's counters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in portions(batches):
             sets = shingle_sets(batch["text"].to_pylist(), width)
+            counts += np.bincount(slots(np.concatenate(sets)), minlength=SLOTS)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": batch["doc_id"].combine_chunks(),
+                    "doc_id": batch["doc_id"],
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                 }
             )
+        parts = [p.tobytes() for p in np.split(counts, COUNT_PARTS)]
+        yield pa.RecordBatch.from_pydict({"doc_id": range(COUNT_PARTS), "n_shingles": pa.nulls(COUNT_PARTS, pa.int64()), "digest": parts})
 
     return run
 
@@ -181,9 +230,9 @@ def incidence(width: int):
     """Replace each text by its shingle hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
+        for batch in portions(batches):
             sets = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), width)]
-            yield from batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary())).to_batches()
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
     return run
 
@@ -247,12 +296,14 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     stay alone; a text shorter than a shingle counts as one shingle.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sizes = checkpoint(texts.mapInArrow(describe(width), "doc_id long, n_shingles long, digest binary"))
+    described = checkpoint(texts.mapInArrow(describe(width), "doc_id long, n_shingles long, digest binary"))
+    sizes = described.where("n_shingles is not null")
+    common = common_slots(described.where("n_shingles is null"), sizes.count())
     firsts = (
         sizes.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"))
     )
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    sent = texts.mapInArrow(send_keys(width, percent, 1 + chars // CHARS_PER_BUCKET), LINKS)
+    sent = texts.mapInArrow(send_keys(width, percent, 1 + chars // CHARS_PER_BUCKET, common), LINKS)
     alike = connected_components(
         sent.groupBy("bucket").applyInArrow(meet, "a long, b long")
     ).withColumnsRenamed({"vertex": "doc_id", "component": "part"})
