@@ -42,7 +42,8 @@ BLOCK, MAX_BLOCKS, FULL_BLOCK = 512, 8, 1024
 COLUMNS = 4096
 #: Spare ranges, as a share of the most n-grams in which linked sets can differ.
 SPARE = 0.1
-CHARS_PER_BUCKET = 4_000_000
+#: Two documents can share keys in several buckets; larger ones find such a link fewer times.
+CHARS_PER_BUCKET = 24_000_000
 #: Shingles in this share of all documents are common.  They are counted in ``SLOTS`` counters, sent in parts.
 COMMON, SLOTS, COUNT_PARTS = 0.002, 1 << 15, 16
 #: Keys that a task gathers before it sends them.
