@@ -137,8 +137,11 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     rows = sorted(texts.join(F.broadcast(drawn), "doc_id").collect(), key=lambda r: r.doc_id)
     model = AttentionModel()
     if rows:
-        x, start = passages([r.text for r in rows])
-        model.fit(x, start, np.array([r.quality for r in rows], np.float32))
+        # A hundred texts at a time: their bytes take far more memory than their features.
+        parts = [passages([r.text for r in rows[i : i + 100]]) for i in range(0, len(rows), 100)]
+        before = np.cumsum([0, *(len(x) for x, _ in parts)])
+        start = np.concatenate([s + n for (_, s), n in zip(parts, before[:-1], strict=True)])
+        model.fit(np.concatenate([x for x, _ in parts]), start, np.array([r.quality for r in rows], np.float32))
     return model
 
 
