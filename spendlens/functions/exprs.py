@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 RETARGETING_KEYWORDS = ("retarget", "remarket")
 
 # ISO day, optionally followed by 'T' and a time of day.
-ISO_DAY_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?$"
+ISO_DAY_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
 
 # Characters stripped from catalog IDs and review comments: what Python's
 # str.strip() removes for ASCII text (blank, tab, newline, CR, VT, FF).

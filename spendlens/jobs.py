@@ -191,6 +191,9 @@ class Tables:
         parts = [self.base_dir]
         for n in names:
             fsys, p = fs._fs(self.spark, table_path(self.base_dir, n))
+            if not fsys.exists(p):
+                parts.append(f"{n}:absent")
+                continue
             st = fsys.getFileStatus(p)
             parts.append(f"{n}:{st.getLen()}:{st.getModificationTime()}")
         return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

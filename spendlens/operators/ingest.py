@@ -94,12 +94,12 @@ def _duplicate_keys(raw: DataFrame, m: PlatformMapping) -> DataFrame:
         F.col("export_ts"),
     )
     key = ["account_id", "date", "campaign", "adset", "platform_product_id"]
-    lag_secs = F.unix_seconds("export_ts") - F.unix_date("date").cast("bigint") * F.lit(86400)
+    lag_micros = F.unix_micros("export_ts") - F.unix_date("date").cast("bigint") * F.lit(86_400_000_000)
     # Identical whole rows collapse first; their multiplicity feeds repeated_rows.
     per_row = valid.groupBy(*key, "whole_row", "export_ts").agg(F.count(F.lit(1)).alias("n"))
     per_row = per_row.select(
         *key, "export_ts", "n",
-        F.when(lag_secs > 172800, F.col("n")).otherwise(F.lit(0)).alias("late_n"),
+        F.when(lag_micros > 172_800_000_000, F.col("n")).otherwise(F.lit(0)).alias("late_n"),
         F.datediff(utc_date("export_ts"), F.col("date")).alias("lag_days"),
     )
     return per_row.groupBy(*key).agg(

@@ -6,11 +6,10 @@ fits the point model and the 10% and 90% quantile models.  The fitted trees
 come back as a small model table; the future grid is then scored in chunks of
 bounded size, each chunk cogrouped with a copy of its group's model rows.
 
-A group's size is checked before it is shipped: a group with more than
-``max_group_rows`` rows is first compressed in Spark to weighted cells of
-(spend bucket, t_index, funnel) -- at most a few thousand spend buckets per
-day and funnel -- so no task ever receives an unbounded group.  Small groups
-(the usual case) train on their exact rows with weight 1.
+Rows are first merged in Spark into weighted cells of nearly equal spend and
+revenue on the same day and funnel, whatever the group's size.  A cell keeps
+its revenue to about one percent, so the spread that the quantile models learn
+survives, and the number of cells is bounded by the buckets, not by the rows.
 """
 
 from __future__ import annotations
@@ -34,11 +33,10 @@ PAIR = ("account_id", "platform")
 FEATURES = ("spend", "dow", "t_index", "funnel")
 QUANTILES = (0.1, 0.9)
 SPEND_PROBE = 1.10
-MAX_GROUP_ROWS = 2_000_000
 # Grid rows scored per task, at most (about).
 MAX_SCORE_ROWS = 500_000
-# Relative width of a spend bucket when an oversized group is compressed.
-SPEND_BUCKET_WIDTH = 0.01
+# Relative width of the spend and revenue buckets of a training cell.
+BUCKET_WIDTH = 0.01
 
 _shipped: set[int] = set()
 
@@ -71,37 +69,26 @@ def ship_package(spark: SparkSession, folder: str) -> None:
     _shipped.add(id(sc))
 
 
-def training_rows(features: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, test_flag=None) -> DataFrame:
-    """Rows to train on, weight 1 each; oversized groups compressed to weighted cells."""
+def _bucket(amount: str):
+    """Amounts of one sign within ``BUCKET_WIDTH`` of each other share a bucket; zero has its own."""
+    size = F.floor(F.ln(F.abs(F.nullif(F.col(amount), F.lit(0.0)))) / F.lit(np.log1p(BUCKET_WIDTH)))
+    return F.struct(F.signum(amount), size)
+
+
+def _mean(amount: str):
+    """Mean to a millionth, the same in whatever order the rows come."""
+    return F.avg(F.col(amount).cast("decimal(28,6)")).cast("double").alias(amount)
+
+
+def training_rows(features: DataFrame, test_flag=None) -> DataFrame:
+    """Weighted cells to train on: rows that differ by about a percent in spend and revenue are one."""
     test = test_flag if test_flag is not None else F.lit(False)
-    base = features.select(
-        *PAIR,
-        F.col("spend").cast("double").alias("spend"),
-        F.col("dow").cast("double").alias("dow"),
-        F.col("t_index").cast("double").alias("t_index"),
-        F.col("funnel").cast("double").alias("funnel"),
-        F.col("revenue").cast("double").alias("revenue"),
-        test.alias("test"),
-    )
-    sizes = base.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("group_rows"))
-    sized = base.join(sizes, list(PAIR))
-    small = sized.where(F.col("group_rows") <= max_group_rows).select(
-        *PAIR, *FEATURES, "revenue", "test", F.lit(1.0).alias("w")
-    )
-    bucket = F.when(
-        F.col("spend") > 0, F.floor(F.ln("spend") / F.lit(np.log1p(SPEND_BUCKET_WIDTH)))
-    ).otherwise(F.lit(None).cast("bigint"))
-    big = (
-        sized.where(F.col("group_rows") > max_group_rows)
-        .groupBy(*PAIR, bucket.alias("b"), "dow", "t_index", "funnel", "test")
-        .agg(
-            F.avg("spend").alias("spend"),
-            F.avg("revenue").alias("revenue"),
-            F.count(F.lit(1)).cast("double").alias("w"),
-        )
-        .select(*PAIR, *FEATURES, "revenue", "test", "w")
+    base = features.select(*PAIR, *[F.col(c).cast("double").alias(c) for c in (*FEATURES, "revenue")], test.alias("test"))
+    exact = ("dow", "t_index", "funnel", "test")
+    cells = base.groupBy(*PAIR, *exact, _bucket("spend").alias("b"), _bucket("revenue").alias("r")).agg(
+        _mean("spend"), _mean("revenue"), F.count(F.lit(1)).cast("double").alias("w")
     )
-    return small.unionByName(big)
+    return cells.select(*PAIR, *FEATURES, "revenue", "test", "w")
 
 
 def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -185,9 +172,9 @@ def score_grid(grid: DataFrame, fitted: DataFrame, max_chunk_rows: int = MAX_SCO
     )
 
 
-def raw_forecast(features: DataFrame, grid: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def raw_forecast(features: DataFrame, grid: DataFrame) -> DataFrame:
     """Fit the three models per (account, platform) once, then score the future grid."""
-    return score_grid(grid, fit_models(features, max_group_rows))
+    return score_grid(grid, fit_models(features))
 
 
 def _spread_groups(df: DataFrame, *keys: str) -> DataFrame:
@@ -235,12 +222,12 @@ def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return key.astype({"mape": "float64"})
 
 
-def backtest_mape(features: DataFrame, split: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def backtest_mape(features: DataFrame, split: DataFrame) -> DataFrame:
     """Refit the point model on train days and score the held-out days (MAPE)."""
     with_cut = features.join(
         split.where(F.col("cutoff_date").isNotNull()).select(*PAIR, "cutoff_date"), list(PAIR)
     )
-    rows = training_rows(with_cut, max_group_rows, test_flag=F.col("date") >= F.col("cutoff_date"))
+    rows = training_rows(with_cut, test_flag=F.col("date") >= F.col("cutoff_date"))
     mape = _spread_groups(rows, *PAIR).groupBy(*PAIR).applyInPandas(_backtest_group, schema=BACKTEST_SCHEMA)
     return split.select(*PAIR, "n_train").join(mape, list(PAIR), "left").select(*PAIR, "mape", "n_train")
 
@@ -294,7 +281,7 @@ def _model_rows(pdf: pd.DataFrame) -> pd.DataFrame:
                 "model": name,
                 "loss": loss,
                 "alpha": alpha,
-                "train_rows": int(len(pdf)),
+                "train_rows": int(w.sum()),
                 "n_trees": int(m.feature.shape[0]),
                 "learning_rate": float(m.learning_rate),
                 "init": float(m.init),
@@ -315,7 +302,7 @@ def _model_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows)
 
 
-def fit_models(features: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def fit_models(features: DataFrame) -> DataFrame:
     """One row per (account, platform, model): point, p10 and p90 ensembles with fit statistics."""
-    rows = _spread_groups(training_rows(features, max_group_rows), *PAIR)
+    rows = _spread_groups(training_rows(features), *PAIR)
     return rows.groupBy(*PAIR).applyInPandas(_model_rows, schema=MODEL_SCHEMA)

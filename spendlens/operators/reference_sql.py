@@ -168,7 +168,7 @@ FROM split s LEFT JOIN (
 ) m ON s.account_id = m.account_id AND s.platform = m.platform"""
 CTE["confidence"] = f"""
 SELECT account_id, platform,
-       {R2('least(greatest(1.0 - mape, 0.0), 1.0)')} AS confidence,
+       CASE WHEN mape IS NOT NULL THEN {R2('least(greatest(1.0 - mape, 0.0), 1.0)')} END AS confidence,
        CASE WHEN mape IS NULL THEN 'Unknown'
             WHEN least(greatest(1.0 - mape, 0.0), 1.0) >= 0.85 THEN 'High'
             WHEN least(greatest(1.0 - mape, 0.0), 1.0) >= 0.70 THEN 'Medium' ELSE 'Low' END AS confidence_label

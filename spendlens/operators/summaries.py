@@ -13,8 +13,12 @@ SPEND_PROBE = 0.10
 
 
 def forecast_confidence(quality: DataFrame) -> DataFrame:
-    """Confidence score = clip(1 - MAPE, 0, 1), rounded, with a label from the unrounded score."""
-    score = F.least(F.greatest(F.lit(1.0) - F.col("mape"), F.lit(0.0)), F.lit(1.0))
+    """Confidence score = clip(1 - MAPE, 0, 1), rounded, with a label from the unrounded score.
+
+    Without a MAPE the confidence is unknown: null, not 0.
+    """
+    clipped = F.least(F.greatest(F.lit(1.0) - F.col("mape"), F.lit(0.0)), F.lit(1.0))
+    score = F.when(F.col("mape").isNotNull(), clipped)
     return quality.select(
         "account_id", "platform",
         r2(score).alias("confidence"),

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from spendlens.functions import r2
 
 BISECTIONS = 100
+# A channel whose next dollar earns nothing still takes part, so that the total stays whole.
+LEAST_MARGINAL = 1e-9
 
 
 def _spend_at(ch, lam):
@@ -51,7 +53,7 @@ def water_filling_allocation(channels: DataFrame, guardrails: DataFrame) -> Data
             F.col("channel").alias("channel"),
             c.alias("c"),
             F.col("forecast_revenue").alias("R"),
-            F.col("marginal_roas").alias("m"),
+            F.greatest("marginal_roas", F.lit(LEAST_MARGINAL)).alias("m"),
             F.least(F.col("elasticity"), F.lit(0.999)).alias("e"),
             F.least(lo, c).alias("lo"),
             F.greatest(hi, c).alias("hi"),

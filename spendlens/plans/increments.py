@@ -7,13 +7,12 @@ Increments are validated and normalized like a full ingest, then merged in
 day order into a :class:`~spendlens.sources.fact_store.FactStore`; the
 store's ledger records which days are applied, so a run that stops part-way
 resumes at the first unapplied day and a rerun over the same input changes
-nothing.  Upserts are associative (latest pull per key wins), so several
+nothing.  A day that has gained rows since is merged again.  Upserts are associative (latest pull per key wins), so several
 consecutive days may be merged in one step; the ledger still lists each day.
 """
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,35 +40,28 @@ def merge_export_increments(
     """
     store = FactStore(spark, store_dir)
     done = store.applied()
-    # Stage this run's input once, partitioned by pull day, so each merge step
-    # reads only its own days instead of rescanning the exports.
-    run = uuid.uuid4().hex[:12]
-    staged_good = f"{store.root}/staging/{run}/good"
-    staged_bad = f"{store.root}/staging/{run}/bad"
     keyed = keyed_exports(meta_raw, google_raw).withColumn("pull_day", utc_date("export_ts"))
     bad = quarantine_bad_rows(meta_raw, google_raw).withColumn("pull_day", utc_date("export_ts"))
-    keyed.where(~F.date_format("pull_day", "yyyy-MM-dd").isin(*sorted(done)) if done else F.lit(True)).write.partitionBy(
-        "pull_day"
-    ).parquet(staged_good)
-    bad.where(~F.date_format("pull_day", "yyyy-MM-dd").isin(*sorted(done)) if done else F.lit(True)).write.partitionBy(
-        "pull_day"
-    ).parquet(staged_bad)
-    keyed = spark.read.schema(keyed.schema).parquet(staged_good)
-    bad = spark.read.schema(bad.schema).parquet(staged_bad)
-    # The list of pull days is calendar-sized metadata, not data.
-    days = sorted(
-        r["pull_day"].isoformat()
-        for r in keyed.select("pull_day").union(bad.select("pull_day")).distinct().collect()
-        if r["pull_day"] is not None
-    )
-    todo = [d for d in days if d not in done]
+    # Exports only grow, so a day's number of rows tells whether it has rows that
+    # weren't merged yet.  The list of pull days is calendar-sized metadata, not data.
+    pulls = keyed.select("pull_day").union(bad.select("pull_day")).where("pull_day is not null")
+    versions = {r["pull_day"]: f"{r['pull_day'].isoformat()}:{r['count']}" for r in pulls.groupBy("pull_day").count().collect()}
+    todo = sorted(d for d, version in versions.items() if version not in done)
     steps = [todo[i : i + days_per_step] for i in range(0, len(todo), days_per_step)]
     if max_steps is not None:
         steps = steps[:max_steps]
+    if not steps:
+        return store.read().select(*FACT_COLUMNS)
+    # Stage this run's input once, partitioned by pull day, so each merge step
+    # reads only its own days instead of rescanning the exports.
+    staging = f"{store.root}/staging/{uuid.uuid4().hex[:12]}"
+    days = [d for step in steps for d in step]
+    for name, rows in (("good", keyed), ("bad", bad)):
+        rows.where(F.col("pull_day").isin(days)).repartition("pull_day").write.partitionBy("pull_day").parquet(f"{staging}/{name}")
+    keyed = spark.read.schema(keyed.schema).parquet(f"{staging}/good")
+    bad = spark.read.schema(bad.schema).parquet(f"{staging}/bad")
     for step in steps:
-        step_days = [datetime.date.fromisoformat(d) for d in step]
-        changes = keyed.where(F.col("pull_day").isin(step_days)).drop("pull_day")
-        label = step[-1]
-        quarantined = bad.where(F.col("pull_day").isin(step_days)).drop("pull_day")
-        store.upsert(changes, label=label, members=step, side=quarantined)
+        changes = keyed.where(F.col("pull_day").isin(step)).drop("pull_day")
+        quarantined = bad.where(F.col("pull_day").isin(step)).drop("pull_day")
+        store.upsert(changes, label=step[-1].isoformat(), members=[versions[d] for d in step], side=quarantined)
     return store.read().select(*FACT_COLUMNS)

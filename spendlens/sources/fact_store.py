@@ -33,6 +33,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("dates", T.ArrayType(T.DateType())),
         T.StructField("side_folder", T.StringType()),
+        T.StructField("number", T.LongType()),
     ]
 )
 
@@ -53,7 +54,7 @@ class FactStore:
             entries = [p for p in fs.list_dirs(self.spark, self.ledger_dir) if fs.committed(self.spark, p)]
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*entries).collect() if entries else []
             self._entries = [r.asDict() for r in rows]
-        return sorted(self._entries, key=lambda r: r["label"])
+        return sorted(self._entries, key=lambda r: (r["number"] or 0, r["label"]))
 
     def applied(self) -> set[str]:
         return {m for r in self.ledger() for m in r["members"]}
@@ -84,8 +85,9 @@ class FactStore:
 
     def read_side(self) -> DataFrame | None:
         """Rows written beside committed change sets (quarantined input), or None."""
-        folders = [r["side_folder"] for r in self.ledger() if r["side_folder"]]
-        return self.spark.read.parquet(*folders) if folders else None
+        # A change set that is applied again replaces what its first commit left aside.
+        latest = {r["label"]: r["side_folder"] for r in self.ledger() if r["side_folder"]}
+        return self.spark.read.parquet(*latest.values()) if latest else None
 
     def upsert(
         self, changes: DataFrame, label: str, members: list[str] | None = None, side: DataFrame | None = None
@@ -112,11 +114,11 @@ class FactStore:
         if side is not None:
             side_folder = f"{self.root}/side/{label}-{uuid.uuid4().hex[:12]}"
             side.write.parquet(side_folder)
-        entry = self.spark.createDataFrame([(label, members, folder, dates, side_folder)], LEDGER_SCHEMA)
+        number = 1 + max((r["number"] or 0 for r in self.ledger()), default=0)
+        entry = self.spark.createDataFrame([(label, members, folder, dates, side_folder, number)], LEDGER_SCHEMA)
         entry.coalesce(1).write.parquet(f"{self.ledger_dir}/{label}-{uuid.uuid4().hex[:12]}")
-        self.ledger()
         self._entries.append(
-            {"label": label, "members": members, "folder": folder, "dates": dates, "side_folder": side_folder}
+            {"label": label, "members": members, "folder": folder, "dates": dates, "side_folder": side_folder, "number": number}
         )
         return True
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.sources import fs
 from spendlens.sources.schemas import TABLE_SCHEMAS
 
 # Tokens an export writes for a missing cell; they read as NULL in numeric columns.
@@ -40,23 +41,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet`` under its declared schema.
 
-    A small input (one file with one row group) scans in a single task, and
-    the per-row parsing after it would then use one core.  Large inputs
-    already have more splits than cores and are returned unchanged, so this
-    adds a shuffle only where it is cheap.
+    The audit log may not exist yet, which means that it is empty, and may hold
+    files from before a column was added, which is null there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` under its declared schema."""
-    return conform(spread(spark.read.parquet(table_path(base_dir, name))), TABLE_SCHEMAS[name])
+    path, schema = table_path(base_dir, name), TABLE_SCHEMAS[name]
+    if name == "decision_log":
+        if not fs.exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return conform(spark.read.option("mergeSchema", True).parquet(path), schema)
+    return conform(spark.read.parquet(path), schema)
 
 
 def read_csv_table(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
