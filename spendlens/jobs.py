@@ -38,7 +38,7 @@ from spendlens.operators import (
     timelines,
 )
 from spendlens.session import storage_dir, store_path
-from spendlens.plans import budget_job, increments, review_job
+from spendlens.plans import budget_job, increments, ingest_job, review_job
 from spendlens.sources import decision_log as dlog
 from spendlens.sources import fs
 from spendlens.sources.tables import read_table, table_path
@@ -228,9 +228,10 @@ def missing_value_report(spark, base_dir):
 
 
 def ingest_ad_exports(spark, base_dir):
-    """Validated canonical facts keeping only the latest pull of each row key."""
+    """Write the canonical facts, latest pull of each row key, and the rejected rows; return the facts."""
     t = Tables(spark, base_dir)
-    return ingest.ingest_exports(t.meta, t.google)
+    store = store_path(spark, "loads", t.input_key("meta_export", "google_export"))
+    return ingest_job.load_exports(spark, t.meta, t.google, store)[0]
 
 
 def quarantine_bad_export_rows(spark, base_dir):

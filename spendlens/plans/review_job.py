@@ -22,7 +22,10 @@ def record_review_decisions(
     log_dir: str,
     existing_log: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Append new decisions; return (the log as read back, the invalid reviews)."""
+    """Append new decisions; return (the log as read back, the invalid reviews).
+
+    Invalid reviews are stored beside the log with their reason, each once.
+    """
     current = dlog.read_log_dir(spark, log_dir)
     if existing_log is not None and current.limit(1).count() == 0:
         dlog.append_to_log(existing_log, log_dir)
@@ -32,4 +35,6 @@ def record_review_decisions(
     new = records.join(current.select(*dlog.LOG_KEY), list(dlog.LOG_KEY), "left_anti")
     if new.limit(1).count() > 0:
         dlog.append_to_log(new, log_dir)
-    return dlog.read_log_dir(spark, log_dir), decisions.invalid_reviews(reviews, recommendations)
+    invalid = decisions.invalid_reviews(reviews, recommendations)
+    rejected = dlog.append_rejected(spark, invalid, log_dir)
+    return dlog.read_log_dir(spark, log_dir), rejected

@@ -53,5 +53,16 @@ def append_to_log(rows: DataFrame, log_dir: str) -> str:
     return path
 
 
+def append_rejected(spark: SparkSession, invalid: DataFrame, log_dir: str) -> DataFrame:
+    """Store reviews that can't be applied beside the log, unless they are there; return all stored ones."""
+    folder = f"{log_dir.rstrip('/')}/rejected"
+    stored = _committed_batches(spark, folder)
+    new = invalid
+    if stored:
+        new = invalid.join(spark.read.schema(invalid.schema).parquet(*stored).select(*LOG_KEY), list(LOG_KEY), "left_anti")
+    new.select(*invalid.columns).write.parquet(f"{folder}/batch={uuid.uuid4().hex}")
+    return spark.read.schema(invalid.schema).parquet(*_committed_batches(spark, folder)).select(*invalid.columns)
+
+
 def newest_first(log: DataFrame) -> DataFrame:
     return log.orderBy(F.col("account_id"), F.col("log_seq").desc())

@@ -10,6 +10,8 @@ Catalyst prunes unused columns and pushes filters into the Parquet reader.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +64,32 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], name: str) -> Da
     missing-value tokens to NULL before a tolerant cast.  Quoted fields may
     hold newlines and doubled quotes.
     """
-    schema = TABLE_SCHEMAS[name]
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(paths)
+    frames = [_bind_csv(raw, TABLE_SCHEMAS[name]) for raw in _csv_frames(spark, paths)]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _csv_frames(spark: SparkSession, paths: str | list[str]) -> list[DataFrame]:
+    """One all-text frame for each header among the files.
+
+    Read together, all files would get the first one's header, and columns
+    in another order would change places.
+    """
+    first_lines = (
+        spark.read.text(paths)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+        .groupBy("file")
+        .agg(F.min_by("value", "at").alias("header"))
     )
+    files: dict[str, list[str]] = {}
+    for row in first_lines.orderBy("file").collect():
+        files.setdefault(row.header, []).append(unquote(row.file))
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("inferSchema", False)
+    return [reader.csv(group) for group in files.values()] or [reader.csv(paths)]
+
+
+def _bind_csv(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns of an all-text frame, by header name."""
     present = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:
@@ -88,14 +108,9 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], name: str) -> Da
 
 def read_catalog_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Catalog CSV read all-text; blanks stay empty strings and 'NA' stays literal."""
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(paths)
-    )
+    schema = TABLE_SCHEMAS["sku_catalog"]
+    raw = reduce(DataFrame.unionByName, [conform(frame, schema) for frame in _csv_frames(spark, paths)])
     # Spark reads an empty unquoted field as NULL; the catalog keeps it as text.
-    return conform(raw, TABLE_SCHEMAS["sku_catalog"]).fillna(
+    return raw.fillna(
         "", subset=["sku", "product_name", "meta_product_id", "google_item_id"]
     )

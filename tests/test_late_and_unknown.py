@@ -10,7 +10,7 @@ from spendlens.functions import parse_iso_day, utc_date
 from spendlens.operators import boosting, ingest, models, summaries
 from spendlens.plans import increments
 from spendlens.sources.schemas import DECISION_LOG
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import read_csv_table, read_table
 from tests.conftest import data_dir
 
 KEY = ["account_id", "platform", "date", "campaign", "platform_product_id", "export_ts", "spend", "revenue"]
@@ -67,3 +67,21 @@ def test_cells_keep_the_spread_of_revenue(spark):
         fit = [boosting.fit(cells[list(models.FEATURES)].to_numpy(float), cells["revenue"].to_numpy(float), cells["w"].to_numpy(float), loss="quantile", alpha=a) for a in (0.1, 0.9)]
         low, high = (m.predict(x) for m in fit)
         assert 0.7 <= np.mean((low <= y) & (y <= high)) <= 0.9
+
+
+def test_csv_files_with_other_column_orders(spark, tmp_path):
+    columns = {"account_id": "7", "date": "2025-06-01", "spend": "3.5", "purchase_value": "12"}
+    for name, order in (("a", list(columns)), ("b c", list(columns)[::-1])):
+        (tmp_path / f"{name}.csv").write_text(",".join(order) + "\n" + ",".join(columns[c] for c in order) + "\n")
+    got = read_csv_table(spark, str(tmp_path), "meta_export").select("account_id", "date", "spend", "purchase_value").collect()
+    assert [tuple(r) for r in got] == [(7, "2025-06-01", 3.5, 12.0)] * 2
+
+
+def test_load_writes_facts_and_rejected_rows(spark, tmp_path):
+    from spendlens.plans.ingest_job import load_exports
+
+    t = jobs.Tables(spark, data_dir("odd"))
+    facts, bad = load_exports(spark, t.meta, t.google, str(tmp_path))
+    assert _rows(facts) == _rows(ingest.ingest_exports(t.meta, t.google))
+    assert bad.count() == ingest.quarantine_bad_rows(t.meta, t.google).count() > 0
+    assert list(tmp_path.glob("load-*/facts/date=*")) and facts.inputFiles()
