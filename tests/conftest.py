@@ -27,7 +27,6 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None):
         # Tests run in local mode; give the session a scratch folder of its own.
         folder = tempfile.mkdtemp(prefix="spendlens-test-")
-        s.conf.set("spark.checkpoint.dir", folder)
         s.sparkContext.setCheckpointDir(folder)
     yield s
     s.stop()
