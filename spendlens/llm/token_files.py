@@ -13,13 +13,13 @@ document its id and number of ids.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,45 +31,75 @@ from spendlens.llm.text import portions
 MAGIC = b"TOKENS01"
 #: A file is closed once it has so many ids.
 FILE_IDS = 8_000_000
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 500_000
-#: A space before more white space or the end isn't always the start of a piece.
-JOINED_SPACE = re.compile(r" (?:\s|\Z)")
+#: Words whose ids a task remembers.
+REMEMBERED = 1_000_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
-class PieceEncoder(dict):
+class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    A byte-level tokenizer never merges across a space that a visible character
-    follows, so a text can be cut there.  Most pieces occur again and again; each is given to the
+    A byte-level tokenizer never merges across a space that a visible character follows, so a
+    text can be cut there.  Most words occur again and again; each is given to the
     tokenizer once and remembered.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = []
-        for text in texts:
-            first, *others = (text or "").split(" ") if not JOINED_SPACE.search(text or "") else [text]
-            pieces.append([first, *[" " + p for p in others]])
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({p for own in pieces for p in own}.difference(self))
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[piece] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, own)) for own in pieces]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that begin with a space
+        self.opens[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.known: dict[str, bytes] = {}
+
+    def plain(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words that each follow a space; many are tokenized as one text."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        for i in range(0, len(new), 1000):
+            part = new[i : i + 1000]
+            (data,) = self.plain([" " + " ".join(part)])
+            cuts = [*(np.flatnonzero(self.opens[np.frombuffer(data, "<u4")]) * 4).tolist(), len(data)]
+            self.known |= {w: data[a:b] for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True)}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        pieces = pc.split_pattern(pc.fill_null(texts, "").cast(pa.large_string()), " ")
+        coded = pieces.flatten().dictionary_encode()
+        words, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        first = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False)))
+        # A space that white space or the end follows may be part of a longer token: such texts stay whole.
+        loose = np.array([not w or w[0].isspace() for w in words], bool)[at]
+        loose[first[:-1]] = False
+        whole = np.add.reduceat(loose, first[:-1]) > 0
+        inner = np.repeat(~whole, np.diff(first))
+        inner[first[:-1]] = False
+        used = np.zeros(len(words), bool)
+        used[at[inner]] = True
+        self.learn([words[k] for k in np.flatnonzero(used)])
+        own = [self.known[w] if u else b"" for w, u in zip(words, used.tolist(), strict=True)]
+        size = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        start, ids = np.cumsum(size) - size, np.frombuffer(b"".join(own), "<u4")
+        heads = self.plain([texts[i].as_py() if w else words[at[k]] for i, (k, w) in enumerate(zip(first, whole))])
+        out = []
+        for head, a, b in zip(heads, first[:-1] + 1, first[1:], strict=True):
+            n = size[at[a:b]] * inner[a:b]
+            steps = np.arange(n.sum()) + np.repeat(start[at[a:b]] - np.cumsum(n) + n, n)
+            out.append(head + ids[steps].tobytes())
+        return out
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str) -> WordEncoder:
     """The tokenizer of a task's process, loaded once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    return PieceEncoder(path)
+    return WordEncoder(path)
 
 
 def pack(doc_ids: list[int], counts: list[int], ids: np.ndarray) -> Iterator[bytes]:
@@ -111,6 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> tuple
 
     ``docs`` needs ``doc_id`` (not null) and ``text``; other columns are ignored.
     ``tokenizer`` is the path of a byte-level tokenizer file that every executor has.
+    The name of a special token in a text becomes that token, as the tokenizer does by default.
     A null or empty text is an end id alone; rows that repeat an id follow one another.  The index has a row for
     each file: ``file``, ``first_id``, ``last_id`` and ``tokens``.
     """
@@ -126,8 +157,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> tuple
             return pa.RecordBatch.from_pydict({"file": [name], "first_id": [names[0]], "last_id": [names[-1]], "tokens": [total]})
 
         end = np.array([end_id], "<u4").tobytes()
-        for batch in portions(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist()), strict=True):
+        for batch in portions(batches, 4_000_000):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"]), strict=True):
                 names.append(doc_id)
                 counts.append(len(ids) // 4 + 1)
                 parts += (ids, end)

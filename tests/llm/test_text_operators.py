@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from spendlens.llm.ngram_join import jaccard_groups
 from spendlens.llm.pii import find_personal_data, find_spans
 from spendlens.llm.quality import score_quality, train
 from spendlens.llm.substring_dedup import COVERS, remove_repeats
-from spendlens.llm.token_files import PieceEncoder, read_token_files, write_token_files
+from spendlens.llm.token_files import WordEncoder, read_token_files, write_token_files
 
 SPEC = "doc_id long, text string, lang string, source string, size long, place string, bucket int"
 
@@ -100,10 +102,18 @@ def test_mix_reaches_its_targets(docs):
     assert all(again[i] * s == t for i, s, t in zip(mixed.doc_id, mixed["size"], mixed.taken, strict=True))
 
 
+def test_words_are_tokenized_as_in_their_text(tokenizer):
+    texts = ["", " ", "a", " a", "a ", "a  b c", "a\n b c", "a b\n\n", "x <|endoftext|> y z", "a \x1c b", "don't we'll é", "a\tc \u2003d", None]
+    encoder = WordEncoder(tokenizer)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
 def test_token_files_round_trip(docs, tokenizer):
     folder, index = write_token_files(docs, tokenizer)
     got = sorted(read_token_files(folder, index).collect())
-    plain = PieceEncoder(tokenizer).tokenizer
+    plain = WordEncoder(tokenizer).tokenizer
     at = 0
     for row, (doc_id, text, *_) in zip(got, rows(), strict=True):
         count = len(plain.encode(text or "", add_special_tokens=False).ids) + 1
