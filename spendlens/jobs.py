@@ -11,6 +11,7 @@ and ``recommend_budget_moves`` use the fitted boosted-tree models.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from spendlens.operators import (
     decisions,
     drift,
     narrative,
+    outcomes,
     suggest,
     water_filling,
 )
@@ -433,6 +435,12 @@ def forecast_kpis(spark, base_dir):
     return timelines.forecast_kpis(t.forecast_tl, feat.trailing_revenue(t.history))
 
 
+def forecast_filter_kpis(spark, base_dir):
+    """The headline forecast figures for every setting of the platform and SKU filters."""
+    t = Tables(spark, base_dir)
+    return timelines.forecast_filter_kpis(t.forecast, t.stored_features, summaries.forecast_accuracy(t.quality))
+
+
 def forecast_detail(spark, base_dir):
     """The user-facing daily forecast table: whole-unit amounts and ROAS to two places."""
     return timelines.forecast_detail(Tables(spark, base_dir).forecast_tl)
@@ -616,6 +624,22 @@ def record_review_decisions(spark, base_dir):
     return log
 
 
+def measure_decision_outcomes(spark, base_dir):
+    """What each approved move was expected to earn, next to spend and revenue before and after it."""
+    t = Tables(spark, base_dir)
+    return outcomes.decision_outcomes(t.decision_log, ingest.ingest_exports(t.meta, t.google))
+
+
+def plan_campaign_budgets(spark, base_dir):
+    """Write the campaign budgets that carry out each account's approved decision, with the old ones for rollback."""
+    t = Tables(spark, base_dir)
+    guardrails = alloc.resolve_guardrails(t.decision_log.select("account_id"), t.settings)
+    plan = outcomes.campaign_budgets(t.decision_log, ingest.ingest_exports(t.meta, t.google), guardrails)
+    path = f"{store_path(spark, 'campaign_budgets')}/plan-{uuid.uuid4().hex[:12]}"
+    plan.write.parquet(path)
+    return spark.read.schema(plan.schema).parquet(path)
+
+
 # -- monitoring and identity suggestions ---------------------------------------
 
 def forecast_drift_monitor(spark, base_dir):

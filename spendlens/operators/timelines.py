@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import exact_sum, round_half_even, safe_div
@@ -43,6 +43,49 @@ def forecast_kpis(forecast_tl: DataFrame, trailing: DataFrame) -> DataFrame:
     )
 
 
+def _by_setting(df: DataFrame, *also: str):
+    """Group by every setting of the platform and SKU filters; null stands for all."""
+    keys = ("account_id", "platform", "sku", *also)
+    settings = [[k for k in keys if k not in left_out] for left_out in ((), ("sku",), ("platform",), ("platform", "sku"))]
+    # A missing platform or SKU is no setting of its own; it counts in the wider ones.
+    return df.groupingSets(settings, *keys), (
+        (F.col("platform").isNotNull() | (F.col("all_platforms") == 1)) & (F.col("sku").isNotNull() | (F.col("all_skus") == 1))
+    )
+
+
+def forecast_filter_kpis(forecast: DataFrame, features: DataFrame, accuracy: DataFrame, days: int = 7) -> DataFrame:
+    """Headline forecast figures for every platform and SKU a reader may choose, and for all.
+
+    The change compares with the revenue of the setting's own latest ``days`` observed dates.
+    Filters act on the finished forecast, so nothing is fitted again.
+    """
+    level = (F.grouping("platform").alias("all_platforms"), F.grouping("sku").alias("all_skus"))
+    grouped, real = _by_setting(forecast)
+    ahead = grouped.agg(
+        exact_sum("pred_revenue").alias("horizon_revenue"), exact_sum("assumed_spend").alias("horizon_spend"), *level
+    ).where(real)
+    grouped, real = _by_setting(features, "date")
+    daily = grouped.agg(exact_sum("revenue").alias("revenue"), *level).where(real)
+    latest = Window.partitionBy("account_id", "platform", "sku").orderBy(F.col("date").desc())
+    past = (
+        daily.withColumn("nth", F.row_number().over(latest))
+        .where(F.col("nth") <= days)
+        .groupBy("account_id", "platform", "sku")
+        .agg(exact_sum("revenue").alias("trailing_revenue"))
+    )
+    a, b = ahead.alias("a"), past.alias("b")
+    same = F.col("a.account_id") == F.col("b.account_id")
+    for key in ("platform", "sku"):
+        same &= F.col(f"a.{key}").eqNullSafe(F.col(f"b.{key}"))
+    out = a.join(b, same, "left").select("a.*", "trailing_revenue", F.coalesce("a.platform", F.lit("All")).alias("scope"))
+    return out.join(accuracy.select("account_id", "scope", "mape"), ["account_id", "scope"], "left").select(
+        "account_id", "platform", "sku", "horizon_revenue", "horizon_spend",
+        safe_div(F.col("horizon_revenue"), F.col("horizon_spend")).alias("horizon_roas"),
+        (F.col("horizon_revenue") - F.coalesce(F.col("trailing_revenue"), F.lit(0.0))).alias("revenue_change"),
+        "mape",
+    )
+
+
 def forecast_detail(forecast_tl: DataFrame) -> DataFrame:
     """The user-facing forecast table: whole units, ROAS to two places."""
     return forecast_tl.select(
@@ -77,6 +120,7 @@ def sku_forecast_timeline(features: DataFrame, forecast: DataFrame) -> DataFrame
 __all__ = [
     "combined_timeline",
     "forecast_detail",
+    "forecast_filter_kpis",
     "forecast_kpis",
     "forecast_timeline",
     "sku_forecast_timeline",
