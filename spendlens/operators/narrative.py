@@ -127,13 +127,13 @@ def recommendation_facts(
         F.array_sort(
             F.collect_list(
                 F.struct("rank", "channel", "current_spend", "marginal_roas", "average_roas", "confidence",
-                         "eligible_donor", "eligible_recipient")
+                         "eligible_donor", "eligible_recipient", "selected")
             )
         ).alias("ranking")
     )
     allo = allocation.groupBy("account_id").agg(
         F.array_sort(
-            F.collect_list(F.struct("channel", "current_spend", "recommended_spend", "delta"))
+            F.collect_list(F.struct("channel", "current_spend", "recommended_spend", "delta", "marginal_roas"))
         ).alias("allocation")
     )
     j = (

@@ -9,10 +9,13 @@ tokens rather than comparing every pair in an account:
   digits removed, against each catalog ID and the SKU itself;
 * ``shared_number`` -- a run of at least four digits that occurs in exactly
   one catalog entry of the account (a run shared by several entries, such as
-  a feed prefix, identifies nothing and is not used).
+  a feed prefix, identifies nothing and is not used);
+* ``product_name`` -- a word, or two words in a row, of the ID that occurs in the
+  product name of exactly one catalog entry of the account.
 
 Each candidate is scored by the Jaccard similarity of the character
-trigrams of the two normalized strings (1.0 for a normalized match).
+trigrams of the two normalized strings (1.0 for a normalized match).  Candidates that
+score below ``least`` are not suggested.
 """
 
 from __future__ import annotations
@@ -23,9 +26,6 @@ from pyspark.sql import functions as F
 from spendlens.functions import strip_ws
 from spendlens.operators.identity import UNMATCHED
 
-MIN_SCORE = 0.3
-
-
 def _norm(c):
     return F.lower(F.regexp_replace(c, r"[^0-9A-Za-z]", ""))
 
@@ -40,7 +40,24 @@ def _tokens(c):
     return F.array_distinct(F.regexp_extract_all(c, F.lit(r"(\d{4,})"), 1))
 
 
-def suggest_crosswalk_matches(reconciled: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def _words(c):
+    """Lower-case words of at least two characters, and each two that follow one another."""
+    words = F.filter(F.split(F.lower(c), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    pairs = F.zip_with(words, F.slice(words, 2, 1 << 20), lambda a, b: F.concat_ws(" ", a, b))
+    # The last word has no successor and comes out alone, as it is among the words already.
+    return F.array_distinct(F.concat(words, pairs))
+
+
+def _named_once(entries: DataFrame) -> DataFrame:
+    """Entries by ``tok``, where only one SKU of the account has it."""
+    once = entries.groupBy("account_id", "tok").agg(F.countDistinct("sku").alias("n")).where("n = 1")
+    return entries.join(once.select("account_id", "tok"), ["account_id", "tok"])
+
+
+def suggest_crosswalk_matches(
+    reconciled: DataFrame, catalog: DataFrame, crosswalk: DataFrame, least: float = 0.3
+) -> DataFrame:
+    """Ranked candidate SKUs for each product ID that has no exact match in the catalog."""
     unmatched = (
         reconciled.where((F.col("match_status") == UNMATCHED) & F.col("platform_product_id").isNotNull())
         .groupBy("account_id", "platform", "platform_product_id")
@@ -60,17 +77,20 @@ def suggest_crosswalk_matches(reconciled: DataFrame, catalog: DataFrame, crosswa
         F.col("nalias"), F.lit("normalized_id").alias("match_basis"),
     )
 
-    tok = aliases.select("account_id", "sku", "product_name", "nalias", F.explode(_tokens(F.col("alias"))).alias("tok"))
-    entries = F.countDistinct("sku")
-    distinctive = tok.groupBy("account_id", "tok").agg(entries.alias("n")).where(F.col("n") == 1)
-    tok = tok.join(distinctive.select("account_id", "tok"), ["account_id", "tok"])
-    utok = unmatched.select("*", F.explode(_tokens(F.col("platform_product_id"))).alias("tok"))
-    shared = utok.join(tok, ["account_id", "tok"]).select(
-        "account_id", "platform", "platform_product_id", "rows", "spend", "nid", "sku", "product_name", "nalias",
-        F.lit("shared_number").alias("match_basis"),
+    numbers = aliases.select("account_id", "sku", "product_name", "nalias", F.explode(_tokens(F.col("alias"))).alias("tok"))
+    names = catalog.where("sku is not null and product_name is not null").select(
+        "account_id", "sku", "product_name", _norm(F.col("product_name")).alias("nalias"),
+        F.explode(_words(F.col("product_name"))).alias("tok"),
     )
 
-    cands = exact.unionByName(shared)
+    def sharing(entries: DataFrame, tokens, basis: str) -> DataFrame:
+        wanted = unmatched.select("*", F.explode(tokens(F.col("platform_product_id"))).alias("tok"))
+        return wanted.join(_named_once(entries), ["account_id", "tok"]).select(
+            "account_id", "platform", "platform_product_id", "rows", "spend", "nid", "sku", "product_name", "nalias",
+            F.lit(basis).alias("match_basis"),
+        )
+
+    cands = exact.unionByName(sharing(numbers, _tokens, "shared_number")).unionByName(sharing(names, _words, "product_name"))
     a, b = _trigrams(F.col("nid")), _trigrams(F.col("nalias"))
     jac = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
     scored = cands.select(
@@ -82,7 +102,7 @@ def suggest_crosswalk_matches(reconciled: DataFrame, catalog: DataFrame, crosswa
     w = Window.partitionBy("account_id", "platform", "platform_product_id").orderBy(
         F.col("b.score").desc(), F.col("sku")
     )
-    return best.where(F.col("b.score") >= MIN_SCORE).select(
+    return best.where(F.col("b.score") >= least).select(
         "account_id", "platform", "platform_product_id",
         F.col("sku").alias("suggested_sku"),
         F.col("b.product_name").alias("product_name"),

@@ -64,6 +64,8 @@ def test_suggestions_find_planted_matches(spark):
         [
             (1, "TEE-BLK-M", "Tee", "FB-1001", "tee-blk-m"),
             (1, "SOCK-WHT-L", "Sock", "FB-1002", "feed_US_70001_40000037740"),
+            (1, "K-1", "Wool Scarf Blue", "FB-1004", None),
+            (1, "K-2", "Wool Scarf Grey", "FB-1005", None),
             (1, "CAP-RED", "Cap", "FB-1003", "feed_US_70001_40000037999"),
         ],
         "account_id bigint, sku string, product_name string, meta_product_id string, google_item_id string",
@@ -74,6 +76,7 @@ def test_suggestions_find_planted_matches(spark):
             (1, "Google", "FEED-US-70001-40000037740", 7.0),
             (1, "Meta", "FB-1001 ", 3.0),
             (1, "Meta", "zzz-unknown", 1.0),
+            (1, "Meta", "scarf_grey_wool", 1.0),
         ],
         "account_id bigint, platform string, platform_product_id string, spend double",
     )
@@ -81,6 +84,9 @@ def test_suggestions_find_planted_matches(spark):
     rec = identity.reconcile_skus(facts, xwalk)
     got = {(r["platform_product_id"], r["rank"]): r for r in suggest.suggest_crosswalk_matches(rec, catalog, xwalk).collect()}
     assert got[("TEE-BLK-M", 1)]["suggested_sku"] == "TEE-BLK-M"
+    named = got[("scarf_grey_wool", 1)]
+    assert (named["suggested_sku"], named["match_basis"]) == ("K-2", "product_name")
+    assert ("scarf_grey_wool", 2) not in got
     assert got[("FEED-US-70001-40000037740", 1)]["suggested_sku"] == "SOCK-WHT-L"
     assert got[("FB-1001 ", 1)]["suggested_sku"] == "TEE-BLK-M"
     assert not any(k[0] == "zzz-unknown" for k in got)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -81,3 +82,14 @@ def test_stored_plan_keeps_totals(spark):
         changes[r.account_id] += r.change
         assert r.new_budget == pytest.approx(r.old_budget + r.change)
     assert all(abs(c) < 1e-6 for c in changes.values())
+
+
+def test_fact_sheet_names_the_selected_pair(spark):
+    for row in jobs.recommendation_facts(spark, data_dir("sf0.001")).collect():
+        sheet = json.loads(row.facts_json)
+        chosen = {c["selected"]: c["channel"] for c in sheet["ranking"] if c["selected"]}
+        moved = row.status == "reallocate"
+        assert chosen == ({k: sheet["headline"][k] for k in ("donor", "recipient")} if moved else {})
+        assert {c["channel"]: c["marginal_roas"] for c in sheet["allocation"]} == {
+            c["channel"]: c["marginal_roas"] for c in sheet["ranking"]
+        }
