@@ -105,6 +105,7 @@ class Tables:
         # branches (spans, grid, split, backtest, elasticity, segment ROAS).
         # Materializing it once costs one write; re-deriving it would
         # re-parse and re-join the raw exports in every branch.
+        # Jobs that need a single branch use ``features`` and scan only its columns.
         return materialize(self.features)
 
     @cached_property
@@ -316,22 +317,23 @@ def trailing_revenue(spark, base_dir):
 
 def holdout_split(spark, base_dir):
     """Per account and platform, the cutoff that holds out the last three days for backtesting."""
-    return Tables(spark, base_dir).split
+    return feat.holdout_split(Tables(spark, base_dir).features)
 
 
 def assumed_spend(spark, base_dir):
     """The daily spend assumed for each segment over the horizon: its recent mean spend."""
-    return Tables(spark, base_dir).spend
+    return feat.assumed_spend(Tables(spark, base_dir).features)
 
 
 def future_grid(spark, base_dir):
     """Feature rows to score: every segment on each of the seven days after the account's last day."""
-    return Tables(spark, base_dir).grid
+    features = Tables(spark, base_dir).features
+    return feat.future_grid(features, feat.assumed_spend(features))
 
 
 def spend_elasticity(spark, base_dir):
     """Each channel's diminishing-returns exponent from a log-log fit, clipped, with a default."""
-    return Tables(spark, base_dir).elasticity
+    return elasticity.spend_elasticity(Tables(spark, base_dir).features)
 
 
 def channel_efficiency_kpis(spark, base_dir):

@@ -38,3 +38,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_model_jobs_use_grouped_pandas(spark):
     plan = _plan(jobs.fit_revenue_model(spark, data_dir("sf0.001")))
     assert "FlatMapGroupsInPandas" in plan
+
+
+@pytest.mark.parametrize("name", ("holdout_split", "assumed_spend", "future_grid", "spend_elasticity"))
+def test_single_reports_scan_the_exports_without_storing_features(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "Scan ExistingRDD" not in plan
+    assert "impressions" not in plan and "product_name" not in plan
