@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.operators.identity import build_crosswalk, reconcile_skus
 from spendlens.operators.ingest import FACT_COLUMNS, ingest_exports, quarantine_bad_rows
+from spendlens.sources.tables import read_catalog_csv, read_csv_table
 
 
 def load_exports(spark: SparkSession, meta_raw: DataFrame, google_raw: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -22,3 +24,20 @@ def load_exports(spark: SparkSession, meta_raw: DataFrame, google_raw: DataFrame
     bad.write.parquet(f"{run}/quarantine")
     stored = spark.read.schema(facts.schema).parquet(f"{run}/facts").select(*FACT_COLUMNS)
     return stored, spark.read.schema(bad.schema).parquet(f"{run}/quarantine")
+
+
+def load_csv_exports(
+    spark: SparkSession, meta_paths: list[str], google_paths: list[str], catalog_paths: list[str], store_dir: str
+) -> DataFrame:
+    """Load headed CSV exports and the catalog into one stored, reconciled fact table; return a scan of it.
+
+    Each file's columns are bound by its own header.  Facts, quarantined rows and the
+    reconciled table, partitioned by date, are written below ``store_dir``.  A CSV file is
+    read by one task, because quoted fields may hold line breaks: deliver large exports as several files.
+    """
+    meta, google = read_csv_table(spark, meta_paths, "meta_export"), read_csv_table(spark, google_paths, "google_export")
+    facts, _ = load_exports(spark, meta, google, store_dir)
+    reconciled = reconcile_skus(facts, build_crosswalk(read_catalog_csv(spark, catalog_paths)))
+    path = f"{store_dir.rstrip('/')}/reconciled-{uuid.uuid4().hex[:12]}"
+    reconciled.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return spark.read.schema(reconciled.schema).parquet(path).select(*reconciled.columns)

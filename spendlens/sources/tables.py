@@ -61,8 +61,8 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], name: str) -> Da
     """Read headed CSV exports, binding columns by header name, not position.
 
     Every column is read as text first; numeric columns then map the usual
-    missing-value tokens to NULL before a tolerant cast.  Quoted fields may
-    hold newlines and doubled quotes.
+    missing-value tokens to NULL before a tolerant cast.  An empty field is
+    NULL, quoted or not.  Quoted fields may hold newlines and doubled quotes.
     """
     frames = [_bind_csv(raw, TABLE_SCHEMAS[name]) for raw in _csv_frames(spark, paths)]
     return reduce(DataFrame.unionByName, frames)
@@ -99,7 +99,7 @@ def _bind_csv(raw: DataFrame, schema: T.StructType) -> DataFrame:
             continue
         c = F.col(f"`{src}`")
         if isinstance(field.dataType, T.StringType):
-            cols.append(c.alias(field.name))
+            cols.append(F.when(c != "", c).alias(field.name))
         else:
             cleaned = F.when(~F.trim(c).isin(*NULL_TOKENS), F.trim(c))
             cols.append(cleaned.try_cast(field.dataType).alias(field.name))

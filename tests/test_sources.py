@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from spendlens.operators import features, identity
+from spendlens.plans.ingest_job import load_csv_exports
 from spendlens.sources.tables import read_catalog_csv, read_csv_table
 
 
@@ -22,6 +23,28 @@ def test_csv_export_binds_by_name(spark, tmp_path):
     assert df[1]["impressions"] is None and df[0]["account_id"] == 7
 
 
+def test_csv_load_reconciles_files_of_differing_columns(spark, tmp_path):
+    # Made-up exports: the second Meta file has another column order, an unknown column and no clicks.
+    files = {
+        "meta1.csv": "account_id,date,campaign_name,adset_name,product_id,spend,clicks,purchase_value,export_ts\n"
+        "7,2025-06-01,Brand,A,0012,10,3,40,2025-06-02T01:00:00.000001Z\n"
+        "7,June,Brand,A,0012,10,3,40,2025-06-02T01:00:00Z\n",
+        "meta2.csv": "purchase_value,spend,product_id,adset_name,campaign_name,date,account_id,colour,export_ts\n"
+        "44,much,0012,A,Brand,2025-06-01,7,red,2025-06-02T01:00:00.000002Z\n",
+        "google.csv": 'account_id,day,campaign,ad_group,item_id,cost,export_ts\n7,2025-06-01,"",B,NA,5,2025-06-02T01:00:00Z\n',
+        "catalog.csv": "sku,account_id,google_item_id,meta_product_id,product_name\nS-1,7,NA,0012,\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    meta, google, catalog = ([str(p) for p in sorted(tmp_path.glob(f"{k}*.csv"))] for k in ("meta", "google", "catalog"))
+    rows = {r["platform"]: r for r in load_csv_exports(spark, meta, google, catalog, str(tmp_path / "store")).collect()}
+    assert len(rows) == 2 and {r["sku"] for r in rows.values()} == {"S-1"}
+    kept = rows["Meta"]  # the later pull, whose spend is no number
+    assert (kept["spend"], kept["clicks"], kept["revenue"], kept["export_ts"].microsecond) == (0.0, 0, 44.0, 2)
+    assert (kept["platform_product_id"], kept["product_name"], rows["Google"]["campaign"]) == ("0012", "", None)
+    assert spark.read.parquet(str(tmp_path / "store/load-*/quarantine")).count() == 1
+
+
 def test_catalog_csv_keeps_text(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     path.write_text(
