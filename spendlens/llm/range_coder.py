@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 4096
+#: Shorter blocks let more of them advance with each step, at the cost of models that start anew more often.
+BLOCK_IDS = 1024
 #: Remembered followers of each order, for each block.
-SLOTS = 1024
-SLOT_SHIFT = np.uint64(64 - 10)
+SLOTS = 256
+SLOT_SHIFT = np.uint64(64 - 8)
 #: Bits of the shares of the three predictions, and of the order-0 frequencies.
 MIX_BITS, FREQUENCY_BITS = 12, 20
 ALL = np.uint64(1 << FREQUENCY_BITS)
