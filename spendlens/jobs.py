@@ -362,14 +362,14 @@ def fit_revenue_model(spark, base_dir):
     """The point boosted-tree revenue model per account and platform, with its trees and fit statistics."""
     t = Tables(spark, base_dir)
     models.ship_package(spark, store_path(spark, "pyfiles"))
-    return models.fit_models(t.features).where("model = 'point'")
+    return models.fit_models(t.features, names=("point",))
 
 
 def fit_quantile_band(spark, base_dir):
     """The P10 and P90 boosted-tree models per account and platform, with fit statistics."""
     t = Tables(spark, base_dir)
     models.ship_package(spark, store_path(spark, "pyfiles"))
-    return models.fit_models(t.features).where("model <> 'point'")
+    return models.fit_models(t.features, names=("p10", "p90"))
 
 
 def backtest_mape(spark, base_dir):

@@ -260,49 +260,69 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
-def _model_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    acct, plat = pdf["account_id"].iloc[0], pdf["platform"].iloc[0]
+#: Loss and quantile of each model.
+MODELS = {"point": ("squared_error", None), "p10": ("quantile", 0.1), "p90": ("quantile", 0.9)}
+
+
+def _model_row(pdf: pd.DataFrame) -> pd.DataFrame:
+    acct, plat, name = (pdf[c].iloc[0] for c in (*PAIR, "model"))
+    loss, alpha = MODELS[name]
     pdf = _sorted(pdf)
     X, y, w = pdf[list(FEATURES)].to_numpy(float), pdf["revenue"].to_numpy(float), pdf["w"].to_numpy(float)
-    rows = []
-    for name, loss, alpha in (("point", "squared_error", None), ("p10", "quantile", 0.1), ("p90", "quantile", 0.9)):
-        m = boosting.fit(X, y, w, loss=loss, alpha=alpha if alpha is not None else 0.5)
-        pred = m.train_pred
-        if loss == "quantile":
-            base_pred = np.full_like(y, boosting.weighted_quantile(y, w, alpha))
-            r = y - base_pred
-            baseline = float(np.average(np.where(r > 0, alpha * r, (alpha - 1.0) * r), weights=w))
-        else:
-            baseline = float(np.average((y - np.average(y, weights=w)) ** 2, weights=w))
-        rows.append(
+    m = boosting.fit(X, y, w, loss=loss, alpha=alpha if alpha is not None else 0.5)
+    if loss == "quantile":
+        r = y - boosting.weighted_quantile(y, w, alpha)
+        baseline = float(np.average(np.where(r > 0, alpha * r, (alpha - 1.0) * r), weights=w))
+    else:
+        baseline = float(np.average((y - np.average(y, weights=w)) ** 2, weights=w))
+    row = {
+        "account_id": int(acct),
+        "platform": plat,
+        "model": name,
+        "loss": loss,
+        "alpha": alpha,
+        "train_rows": int(w.sum()),
+        "n_trees": int(m.feature.shape[0]),
+        "learning_rate": float(m.learning_rate),
+        "init": float(m.init),
+        "first_loss": float(m.train_loss[0]),
+        "final_loss": float(m.train_loss[-1]),
+        "baseline_loss": baseline,
+        "share_below": float(np.average((y <= m.train_pred).astype(float), weights=w)),
+        "trees": [
             {
-                "account_id": int(acct),
-                "platform": plat,
-                "model": name,
-                "loss": loss,
-                "alpha": alpha,
-                "train_rows": int(w.sum()),
-                "n_trees": int(m.feature.shape[0]),
-                "learning_rate": float(m.learning_rate),
-                "init": float(m.init),
-                "first_loss": float(m.train_loss[0]),
-                "final_loss": float(m.train_loss[-1]),
-                "baseline_loss": baseline,
-                "share_below": float(np.average((y <= pred).astype(float), weights=w)),
-                "trees": [
-                    {
-                        "feature": [int(v) for v in m.feature[t]],
-                        "threshold": [float(v) for v in m.threshold[t]],
-                        "value": [float(v) for v in m.value[t]],
-                    }
-                    for t in range(m.feature.shape[0])
-                ],
+                "feature": [int(v) for v in m.feature[t]],
+                "threshold": [float(v) for v in m.threshold[t]],
+                "value": [float(v) for v in m.value[t]],
             }
-        )
-    return pd.DataFrame(rows)
+            for t in range(m.feature.shape[0])
+        ],
+    }
+    return pd.DataFrame([row])
+
+
+def fit_models(features: DataFrame, names: tuple[str, ...] = tuple(MODELS)) -> DataFrame:
+    """One row per (account, platform, model) with its trees and fit statistics; each model is a task of its own."""
+    rows = training_rows(features).withColumn("model", F.explode(F.array(*map(F.lit, names))))
+    keys = (*PAIR, "model")
+    return _spread_groups(rows, *keys).groupBy(*keys).applyInPandas(_model_row, schema=MODEL_SCHEMA)
 
 
-def fit_models(features: DataFrame) -> DataFrame:
-    """One row per (account, platform, model): point, p10 and p90 ensembles with fit statistics."""
-    rows = _spread_groups(training_rows(features), *PAIR)
-    return rows.groupBy(*PAIR).applyInPandas(_model_rows, schema=MODEL_SCHEMA)
+def _errors(cells: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+    cells = cells[cells["revenue"] > 0]
+    out = fitted[[*PAIR, "version"]].copy()
+    if cells.empty or fitted.empty:
+        return out.iloc[:0].assign(mape=pd.Series(dtype=float))
+    X, y, w = cells[list(FEATURES)].to_numpy(float), cells["revenue"].to_numpy(float), cells["w"].to_numpy(float)
+    out["mape"] = [float(np.average(np.abs((y - _ensemble(r).predict(X)) / y), weights=w)) for _, r in fitted.iterrows()]
+    return out
+
+
+def holdout_errors(features: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Mean absolute percentage error of each fitted model ``version`` on the rows of ``features`` with revenue."""
+    cells = _spread_groups(training_rows(features), *PAIR)
+    return (
+        cells.groupBy(*PAIR)
+        .cogroup(_spread_groups(_fresh(fitted), *PAIR).groupBy(*PAIR))
+        .applyInPandas(_errors, schema="account_id long, platform string, version long, mape double")
+    )
