@@ -5,6 +5,8 @@ units turn into typed placeholders.  Windows of template words are hash-joined b
 benchmark and documents.  Matches on the same diagonal (document position
 less item position) form an aligned passage; it counts if its slots are filled
 consistently, that is if each value of the item always became the same value.
+Windows of mostly placeholders say nothing by themselves.  Where they leave a gap, one longer
+window reaches from the last window before it to the first one after it.
 
 A bitmap of fixed size holds the benchmark's window hashes, so that documents send
 only windows that may match.
@@ -17,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from spendlens.llm.store import checkpoint
-from spendlens.llm.text import portions, room, window_hashes
+from spendlens.llm.text import portions, room, span_hashes
 
 WIDTH = 5
 #: A document is contaminated if it holds this share of an item's windows, or so many of its words in a row.
@@ -66,42 +68,47 @@ class Template(dict):
         return form
 
 
-WINDOWS = "id long, at long, key long, slots array<string>, n long"
+WINDOWS = "id long, at long, until long, key long, slots array<string>, n long"
 
 
 def template_windows(wanted: np.ndarray | None = None):
     """Map (id, text) rows to their template windows, only those whose hash is set in ``wanted`` if given.
 
-    ``slots`` are the words behind the placeholders, ``n`` is the number of windows of the text.
+    A window holds the words from ``at`` up to ``until``, ``slots`` are the words behind its
+    placeholders, ``n`` is the number of the text's windows of ``WIDTH`` words.
     A text shorter than ``WIDTH`` words has none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forms = Template()
         for batch in portions(batches):
-            out = []
             texts = [(t or "").split() for t in batch["text"].to_pylist()]
-            first = np.append(0, np.cumsum([len(w) for w in texts]))
+            first = np.append(0, np.cumsum([len(w) for w in texts], dtype=np.int64))
             words = [w for t in texts for w in t]
             token = np.fromiter((forms[w] for w in words), np.uint64, len(words))
-            keys = window_hashes(token, WIDTH)
             solid = np.append(0, np.cumsum(token > UNIT))
-            use = (room(first)[: len(keys)] >= WIDTH) & (solid[WIDTH:] - solid[:-WIDTH] >= SOLID if len(keys) else True)
-            n = np.add.reduceat(np.append(use, np.zeros(len(words) - len(use) + 1, bool)), first[:-1]) if len(texts) else []
-            n = np.where(np.diff(first) > 0, n, 0)
+            starts = np.flatnonzero(room(first) >= WIDTH)
+            starts = starts[solid[starts + WIDTH] - solid[starts] >= SOLID]
+            owner = np.searchsorted(first, starts, "right") - 1
+            n = np.bincount(owner, minlength=len(texts))
+            gap = np.flatnonzero((np.diff(starts) > WIDTH) & (np.diff(owner) == 0))
+            ends = np.append(starts + WIDTH, starts[gap + 1] + WIDTH)
+            starts, owner = np.append(starts, starts[gap]), np.append(owner, owner[gap])
+            keys = span_hashes(token, starts, ends)
             if wanted is not None:
                 low = (keys & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)
-                use &= (wanted[low >> 3] >> (low & 7)) & 1 > 0
-            ids = batch["id"].to_pylist()
-            for p in np.flatnonzero(use):
-                doc = int(np.searchsorted(first, p, "right")) - 1
-                slots = [words[k].strip(MARKS) for k in range(p, p + WIDTH) if token[k] <= UNIT]
-                out.append((ids[doc], int(p - first[doc]), int(keys[p].astype(np.int64)), slots, int(n[doc])))
-            columns = list(zip(*out, strict=True)) if out else [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "at", "key", "slots", "n"]
-            )
+                hit = (wanted[low >> 3] >> (low & 7)) & 1 > 0
+                starts, ends, owner, keys = starts[hit], ends[hit], owner[hit], keys[hit]
+            slots = [[words[k].strip(MARKS) for k in range(a, b) if token[k] <= UNIT] for a, b in zip(starts, ends, strict=True)]
+            columns = {
+                "id": batch["id"].take(pa.array(owner)),
+                "at": pa.array(starts - first[owner]),
+                "until": pa.array(ends - first[owner]),
+                "key": pa.array(keys.view(np.int64)),
+                "slots": pa.array(slots, pa.list_(pa.string())),
+                "n": pa.array(n[owner]),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -118,6 +125,18 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return out.astype("<u4").view(np.uint8)
 
 
+def longest_run(spans: str) -> Column:
+    """Most words in a row that an array of (at, until) covers without a gap."""
+
+    def extend(run: Column, span: Column) -> Column:
+        begin = F.when(span["at"] <= run["until"], run["begin"]).otherwise(span["at"])
+        until = F.greatest(run["until"], span["until"])
+        return F.struct(begin.alias("begin"), until.alias("until"), F.greatest(run["most"], until - begin).alias("most"))
+
+    none = F.struct(*(F.lit(0).cast("long").alias(k) for k in ("begin", "until", "most")))
+    return F.aggregate(F.array_sort(spans), none, extend, lambda run: run["most"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other values in its slots.
 
@@ -130,27 +149,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null")
     items = checkpoint(items.mapInArrow(template_windows(), WINDOWS))
-    known = items.select("key", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "n")
+    span = F.struct("at", "until").alias("span")
+    known = items.select("key", F.col("id").alias("item_id"), F.col("at").alias("item_at"), span, F.col("slots").alias("item_slots"), "n")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sent = texts.mapInArrow(template_windows(bitmap(items)), WINDOWS).drop("n")
+    sent = texts.mapInArrow(template_windows(bitmap(items)), WINDOWS).drop("until", "n")
     matches = sent.join(F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known, "key")
     passages = (
         matches.withColumn("fills", F.arrays_zip("item_slots", "slots"))
         .groupBy(F.col("id").alias("doc_id"), "item_id", "n", (F.col("at") - F.col("item_at")).alias("diagonal"))
         .agg(
-            F.count("*").alias("windows"),
-            F.min("item_at").alias("first"),
-            F.max("item_at").alias("last"),
+            F.count_if(F.col("span.until") - F.col("span.at") == WIDTH).alias("windows"),
+            F.collect_set("span").alias("spans"),
             F.array_distinct(F.flatten(F.collect_set("fills"))).alias("fills"),
         )
     )
     values = F.array_distinct(F.transform("fills", lambda f: f["item_slots"]))
     consistent = passages.where(F.size("fills") == F.size(values))
     share = F.least(F.lit(1.0), F.sum("windows") / F.first("n"))
-    # Windows may be missing inside a passage where a word was changed.
-    whole = F.when(F.col("last") - F.col("first") + 1 == F.col("windows"), F.col("windows") + WIDTH - 1).otherwise(0)
     return (
         consistent.groupBy("doc_id", "item_id")
-        .agg(share.alias("overlap"), F.max(whole).alias("run_words"))
+        .agg(share.alias("overlap"), F.max(longest_run("spans")).alias("run_words"))
         .where((F.col("overlap") >= OVERLAP) | (F.col("run_words") >= RUN_WORDS))
     )

@@ -82,7 +82,12 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     Windows may run over a document's end; ``room`` tells which do.
     """
     starts = np.arange(max(0, len(words) - width + 1))
-    return _spans(words, WORD_BASE, starts, starts + width)
+    return span_hashes(words, starts, starts + width)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its end; a window's is that of ``window_hashes``."""
+    return _spans(words, WORD_BASE, starts, ends)
 
 
 def room(first: np.ndarray) -> np.ndarray:

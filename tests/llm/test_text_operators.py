@@ -131,6 +131,24 @@ def test_leaks_with_other_values(spark):
     assert [(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()] == [(0, 7)]
 
 
+def leaks(spark, item, *texts):
+    """Run length found of the item in each text that holds it, by the text's position."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id: r.run_words for r in find_leaks(docs, bench).collect()}
+
+
+def test_leaks_with_changed_words(spark):
+    # Made-up passages of 30 words; two or three words of the copies are replaced.
+    item = [f"w{chr(97 + k % 26)}{k // 26 * 'x'}" for k in range(30)]
+    edited = lambda *at: " ".join("other" if k in at else w for k, w in enumerate(item))
+    assert leaks(spark, " ".join(item), edited(3, 20), edited(3, 17, 24), edited(12, 25)) == {0: 16, 1: 13}
+    # A list of values in the middle, filled anew; in the second text an ordinary word stands among them.
+    values = "we took the road past 4 5 6 7 8 9 10 11 12 and came home late again"
+    anew = values.replace("4 5 6", "31 32 33")
+    assert leaks(spark, values + " by bus or by train", anew, anew.replace("8", "eight")) == {0: 19}
+
+
 def test_personal_data():
     # All of these values are made up; the card and account numbers only have valid check digits.
     text = "mail x.y@example.com, host 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, +1 (555) 555-0100, IBAN GB82 WEST 1234 5698 7654 32"
