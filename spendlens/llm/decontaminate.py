@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, also with other numbers, names or units.
 
 Every word becomes a template word: numbers, names (capitalised words) and
-units turn into typed placeholders.  Windows of template words are hash-joined between
+units turn into typed placeholders.  A second form of each word is just lower-cased, so that a
+copy in another case is found too.  Windows of either form are hash-joined between
 benchmark and documents.  Matches on the same diagonal (document position
 less item position) form an aligned passage; it counts if its slots are filled
 consistently, that is if each value of the item always became the same value.
@@ -50,32 +51,34 @@ UNITS = frozenset(
 
 
 class Template(dict):
-    """The template form of each word, as a hash; remembers the words it has seen."""
+    """Each word's hash in lower case, its last two bits being the placeholder (0: none); remembers the words it has seen."""
 
     def __missing__(self, word: str) -> int:
         core = word.strip(MARKS)
         if NUMERIC.fullmatch(core):
-            form = int(NUMBER)
+            kind = int(NUMBER)
         elif core[:1].isupper() and core[1:].islower():
-            form = int(NAME)
+            kind = int(NAME)
         elif core.lower() in UNITS:
-            form = int(UNIT)
+            kind = int(UNIT)
         else:
-            form = xxh3_64_intdigest(core.lower()) | 4
+            kind = 0
+        form = xxh3_64_intdigest(core.lower()) & ~3 | 4 | kind
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = form
         return form
 
 
-WINDOWS = "id long, at long, until long, key long, slots array<string>, n long"
+WINDOWS = "id long, at long, until long, key long, slots array<string>, counts boolean, n long"
 
 
-def template_windows(wanted: np.ndarray | None = None):
-    """Map (id, text) rows to their template windows, only those whose hash is set in ``wanted`` if given.
+def word_windows(wanted: np.ndarray | None = None):
+    """Map (id, text) rows to their windows in both forms, only those whose hash is set in ``wanted`` if given.
 
     A window holds the words from ``at`` up to ``until``, ``slots`` are the words behind its
-    placeholders, ``n`` is the number of the text's windows of ``WIDTH`` words.
+    placeholders (none in the lower-cased form).  ``n`` positions count for the overlap: those with
+    enough ordinary words or, in a text that has none of these, all.
     A text shorter than ``WIDTH`` words has none.
     """
 
@@ -85,27 +88,43 @@ def template_windows(wanted: np.ndarray | None = None):
             texts = [(t or "").split() for t in batch["text"].to_pylist()]
             first = np.append(0, np.cumsum([len(w) for w in texts], dtype=np.int64))
             words = [w for t in texts for w in t]
-            token = np.fromiter((forms[w] for w in words), np.uint64, len(words))
-            solid = np.append(0, np.cumsum(token > UNIT))
-            starts = np.flatnonzero(room(first) >= WIDTH)
-            starts = starts[solid[starts + WIDTH] - solid[starts] >= SOLID]
-            owner = np.searchsorted(first, starts, "right") - 1
-            n = np.bincount(owner, minlength=len(texts))
-            gap = np.flatnonzero((np.diff(starts) > WIDTH) & (np.diff(owner) == 0))
-            ends = np.append(starts + WIDTH, starts[gap + 1] + WIDTH)
-            starts, owner = np.append(starts, starts[gap]), np.append(owner, owner[gap])
-            keys = span_hashes(token, starts, ends)
+            form = np.fromiter((forms[w] for w in words), np.uint64, len(words))
+            kind = form & np.uint64(3)
+            lower = form - kind
+            ordinary = np.append(0, np.cumsum(kind == 0))
+            every = np.flatnonzero(room(first) >= WIDTH)
+            owner = np.searchsorted(first, every, "right") - 1
+            known = ordinary[every + WIDTH] - ordinary[every]
+            solid, filled = known >= SOLID, known < WIDTH
+            n = np.bincount(owner[solid], minlength=len(texts))
+            bare = n == 0
+            n = np.where(bare, np.bincount(owner, minlength=len(texts)), n)
+            starts, of = every[solid], owner[solid]
+            gap = np.flatnonzero((np.diff(starts) > WIDTH) & (np.diff(of) == 0))
+            ends = np.concatenate([starts + WIDTH, starts[gap + 1] + WIDTH, every[filled] + WIDTH])
+            counts = np.concatenate([np.ones(len(starts), bool), np.zeros(len(gap), bool), (solid | bare[owner])[filled]])
+            templates = len(starts) + len(gap)
+            starts, owner = np.concatenate([starts, starts[gap], every[filled]]), np.concatenate([of, of[gap], owner[filled]])
+            keys = np.append(
+                span_hashes(np.where(kind > 0, kind, lower), starts[:templates], ends[:templates]),
+                span_hashes(lower, starts[templates:], ends[templates:]),
+            )
+            slotted = np.arange(len(starts)) < templates
             if wanted is not None:
                 low = (keys & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)
                 hit = (wanted[low >> 3] >> (low & 7)) & 1 > 0
-                starts, ends, owner, keys = starts[hit], ends[hit], owner[hit], keys[hit]
-            slots = [[words[k].strip(MARKS) for k in range(a, b) if token[k] <= UNIT] for a, b in zip(starts, ends, strict=True)]
+                starts, ends, owner, keys, counts, slotted = (x[hit] for x in (starts, ends, owner, keys, counts, slotted))
+            slots = [
+                [words[k].strip(MARKS) for k in range(a, b) if kind[k]] if has else []
+                for a, b, has in zip(starts, ends, slotted, strict=True)
+            ]
             columns = {
                 "id": batch["id"].take(pa.array(owner)),
                 "at": pa.array(starts - first[owner]),
                 "until": pa.array(ends - first[owner]),
                 "key": pa.array(keys.view(np.int64)),
                 "slots": pa.array(slots, pa.list_(pa.string())),
+                "counts": pa.array(counts),
                 "n": pa.array(n[owner]),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -138,27 +157,27 @@ def longest_run(spans: str) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold a benchmark item, verbatim or with other values in its slots.
+    """Documents that hold a benchmark item, in any case or with other values in its slots.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored.  Returns one row for each document and item found:
     ``doc_id``, ``item_id``, ``overlap`` (share of the item's windows) and ``run_words``
     (words of its longest aligned passage).  Null texts and texts shorter than a
-    window match nothing, nor do items that consist of placeholders.  Items that repeat are
-    each reported.
+    window match nothing; items of mostly placeholders match only with the same values.
+    Items that repeat are each reported.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null")
-    items = checkpoint(items.mapInArrow(template_windows(), WINDOWS))
+    items = checkpoint(items.mapInArrow(word_windows(), WINDOWS))
     span = F.struct("at", "until").alias("span")
-    known = items.select("key", F.col("id").alias("item_id"), F.col("at").alias("item_at"), span, F.col("slots").alias("item_slots"), "n")
+    known = items.select("key", F.col("id").alias("item_id"), F.col("at").alias("item_at"), span, F.col("slots").alias("item_slots"), "counts", "n")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sent = texts.mapInArrow(template_windows(bitmap(items)), WINDOWS).drop("until", "n")
+    sent = texts.mapInArrow(word_windows(bitmap(items)), WINDOWS).drop("until", "counts", "n")
     matches = sent.join(F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known, "key")
     passages = (
         matches.withColumn("fills", F.arrays_zip("item_slots", "slots"))
         .groupBy(F.col("id").alias("doc_id"), "item_id", "n", (F.col("at") - F.col("item_at")).alias("diagonal"))
         .agg(
-            F.count_if(F.col("span.until") - F.col("span.at") == WIDTH).alias("windows"),
+            F.size(F.collect_set(F.when(F.col("counts"), F.col("item_at")))).alias("windows"),
             F.collect_set("span").alias("spans"),
             F.array_distinct(F.flatten(F.collect_set("fills"))).alias("fills"),
         )

@@ -149,6 +149,13 @@ def test_leaks_with_changed_words(spark):
     assert leaks(spark, values + " by bus or by train", anew, anew.replace("8", "eight")) == {0: 19}
 
 
+def test_leaks_in_another_case(spark):
+    # A made-up question with many capitalised words, and one of values only.
+    item = "When Anna met Bert in Rome they saw Carl and Dora. Then Emil came with Fritz to Oslo"
+    assert leaks(spark, item, item.lower(), item.upper(), item.replace("Then", "then"), "when anna met") == {0: 18, 1: 18, 2: 18}
+    assert leaks(spark, "Anna 5 km Bert 7 kg", "so ANNA 5 km bert 7 kg", "Carl 6 km Dora 8 kg") == {0: 6}
+
+
 def test_personal_data():
     # All of these values are made up; the card and account numbers only have valid check digits.
     text = "mail x.y@example.com, host 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, +1 (555) 555-0100, IBAN GB82 WEST 1234 5698 7654 32"
