@@ -4,8 +4,8 @@ Every word becomes a template word: numbers, names (capitalised words) and
 units turn into typed placeholders.  A second form of each word is just lower-cased, so that a
 copy in another case is found too.  Windows of either form are hash-joined between
 benchmark and documents.  Matches on the same diagonal (document position
-less item position) form an aligned passage; it counts if its slots are filled
-consistently, that is if each value of the item always became the same value.
+less item position) form an aligned passage.  Its windows count if they are unchanged or their slots
+are filled consistently, that is if each value of the item always became the same value.
 Windows of mostly placeholders say nothing by themselves.  Where they leave a gap, one longer
 window reaches from the last window before it to the first one after it.
 
@@ -144,7 +144,7 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return out.astype("<u4").view(np.uint8)
 
 
-def longest_run(spans: str) -> Column:
+def longest_run(spans: Column) -> Column:
     """Most words in a row that an array of (at, until) covers without a gap."""
 
     def extend(run: Column, span: Column) -> Column:
@@ -156,6 +156,24 @@ def longest_run(spans: str) -> Column:
     return F.aggregate(F.array_sort(spans), none, extend, lambda run: run["most"])
 
 
+def refilled(fills: Column) -> Column:
+    """The item's values that became several values, from the different (item_slots, slots) pairs of a passage."""
+    values = F.transform(F.array_sort(fills), lambda f: f["item_slots"])
+    pairs = F.zip_with(values, F.slice(values, 2, F.greatest(F.size(values), F.lit(1))), lambda a, b: F.when(a == b, a))
+    return F.array_compact(pairs)
+
+
+def void_values(fills: Column) -> Column:
+    """The item's values whose windows don't count unless they are unchanged.
+
+    Two quantities may be equal by chance, so a value that became several ones spoils only the
+    windows that hold it.  A name stands for the same thing each time: if it became two others,
+    the passage tells of something else, and no window with other values counts.
+    """
+    renamed = F.filter(fills, lambda f: f["item_slots"].rlike(r"^\p{Lu}\P{Lu}") & (f["item_slots"] != f["slots"]))
+    return F.when(F.size(refilled(renamed)) > 0, F.transform(fills, lambda f: f["item_slots"])).otherwise(refilled(fills))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, in any case or with other values in its slots.
 
@@ -177,16 +195,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         matches.withColumn("fills", F.arrays_zip("item_slots", "slots"))
         .groupBy(F.col("id").alias("doc_id"), "item_id", "n", (F.col("at") - F.col("item_at")).alias("diagonal"))
         .agg(
-            F.size(F.collect_set(F.when(F.col("counts"), F.col("item_at")))).alias("windows"),
-            F.collect_set("span").alias("spans"),
+            F.collect_set(F.struct("span", "counts", "item_slots")).alias("windows"),
             F.array_distinct(F.flatten(F.collect_set("fills"))).alias("fills"),
         )
     )
-    values = F.array_distinct(F.transform("fills", lambda f: f["item_slots"]))
-    consistent = passages.where(F.size("fills") == F.size(values))
-    share = F.least(F.lit(1.0), F.sum("windows") / F.first("n"))
+    void = F.col("void")
+    valid = passages.withColumn("void", void_values(F.col("fills"))).withColumn(
+        "windows", F.filter("windows", lambda w: (F.size(void) == 0) | ~F.arrays_overlap(w["item_slots"], void))
+    )
+    counted = F.array_distinct(F.transform(F.filter("windows", lambda w: w["counts"]), lambda w: w["span"]["at"]))
+    share = F.least(F.lit(1.0), F.sum(F.size(counted)) / F.first("n"))
+    run = longest_run(F.transform("windows", lambda w: w["span"]))
     return (
-        consistent.groupBy("doc_id", "item_id")
-        .agg(share.alias("overlap"), F.max(longest_run("spans")).alias("run_words"))
+        valid.groupBy("doc_id", "item_id")
+        .agg(share.alias("overlap"), F.max(run).alias("run_words"))
         .where((F.col("overlap") >= OVERLAP) | (F.col("run_words") >= RUN_WORDS))
     )

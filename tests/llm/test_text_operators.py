@@ -156,6 +156,15 @@ def test_leaks_in_another_case(spark):
     assert leaks(spark, "Anna 5 km Bert 7 kg", "so ANNA 5 km bert 7 kg", "Carl 6 km Dora 8 kg") == {0: 6}
 
 
+def test_leaks_with_a_value_filled_in_two_ways(spark):
+    # Made-up questions; equal numbers become different ones, or only one of two equal words is changed.
+    item = "a boy has 3 apples in his bag and his sister who lives next door to him keeps on her old table 3 pears"
+    texts = item.replace("3 apples", "5 apples").replace("3 pears", "7 pears"), item.replace("3 pears", "7 pears")
+    assert leaks(spark, item, *texts) == {0: 18, 1: 22}
+    item = "The cat sat on that mat all day long while it was raining outside. The dog slept"
+    assert leaks(spark, item, item.replace("The dog", "Our dog")) == {0: 14}
+
+
 def test_personal_data():
     # All of these values are made up; the card and account numbers only have valid check digits.
     text = "mail x.y@example.com, host 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, +1 (555) 555-0100, IBAN GB82 WEST 1234 5698 7654 32"
