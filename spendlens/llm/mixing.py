@@ -63,10 +63,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return shared.select("source", "source_size", target.alias("target"))
 
 
-def join_source(docs: DataFrame, facts: DataFrame, few: bool) -> DataFrame:
+def join_source(docs: DataFrame, facts: DataFrame, few: bool, how: str = "inner") -> DataFrame:
     """Add the facts of each row's source, a null source being a source like any other."""
     facts = facts.withColumnRenamed("source", "of_source")
-    return docs.join(F.broadcast(facts) if few else facts, docs["source"].eqNullSafe(facts["of_source"])).drop("of_source")
+    return docs.join(F.broadcast(facts) if few else facts, docs["source"].eqNullSafe(facts["of_source"]), how).drop("of_source")
 
 
 def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3) -> DataFrame:
@@ -101,12 +101,13 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: in
             .agg(F.min_by(F.struct("start", "words", "upto"), "start").alias("edge"))
         )
         before = F.col("edge.upto") - F.col("edge.words")
-        plan = join_source(plan, edge, few)
+        # A source without words has no such bucket; its cut stays at 0.
+        plan = join_source(plan, edge, few, "left")
         if shift:
-            plan = plan.withColumns({"cut": F.col("edge.start"), "left": F.col("left") - before})
+            plan = plan.withColumns({"cut": F.coalesce("edge.start", "cut"), "left": F.col("left") - F.coalesce(before, F.lit(0))})
         else:
             nearer = (F.col("edge.upto") - F.col("left") < F.col("left") - before).cast("long")
-            plan = plan.withColumn("cut", F.col("edge.start") + nearer)
+            plan = plan.withColumn("cut", F.coalesce(F.col("edge.start") + nearer, "cut"))
         plan = checkpoint(plan.drop("edge"))
     return plan.drop("left")
 

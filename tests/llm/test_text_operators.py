@@ -102,6 +102,14 @@ def test_mix_reaches_its_targets(docs):
     assert all(again[i] * s == t for i, s, t in zip(mixed.doc_id, mixed["size"], mixed.taken, strict=True))
 
 
+def test_mix_keeps_documents_of_sources_without_words(spark):
+    texts = [(1, "a", "one two three"), (2, "a", "four five"), (3, "b", None), (4, "b", " \n"), (5, None, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, source string, text string")
+    mixed = {r.doc_id: (r["size"], r.source_size, r.target, r.taken) for r in mix_sources(docs).collect()}
+    assert mixed == {1: (3, 5, 5, 3), 2: (2, 5, 5, 2), **{i: (0, 0, 0, 0) for i in (3, 4, 5)}}
+    assert sorted(r.doc_id for r in take_mix(docs).collect()) == [1, 2]
+
+
 def test_words_are_tokenized_as_in_their_text(tokenizer):
     texts = ["", " ", "a", " a", "a ", "a  b c", "a\n b c", "a b\n\n", "x <|endoftext|> y z", "a \x1c b", "don't we'll é", "a\tc \u2003d", None]
     encoder = WordEncoder(tokenizer)
