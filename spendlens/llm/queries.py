@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from spendlens.llm.cover_tree import near_vectors
 from spendlens.llm.decontaminate import find_leaks
 from spendlens.llm.language_id import identify_languages
+from spendlens.llm.lexical_search import rank_documents
 from spendlens.llm.mixing import mix_sources
 from spendlens.llm.ngram_join import jaccard_groups
+from spendlens.llm.pair_index import decode_ids, encode_texts
 from spendlens.llm.pii import BASE_KINDS, find_personal_data
 from spendlens.llm.quality import score_quality, train
 from spendlens.llm.substring_dedup import remove_repeats
@@ -104,3 +106,16 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document tokenized, written to compressed files and read back."""
     folder, index = write_token_files(table(spark, base_dir, "documents"), tokenizer_file(), end_id=0)
     return read_token_files(folder, index)
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best, by shared terms."""
+    return rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), top=20)
+
+
+def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of each document's token ids and of the text that they decode to."""
+    coded = decode_ids(encode_texts(table(spark, base_dir, "documents"), tokenizer_file()), tokenizer_file())
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
