@@ -204,7 +204,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "windows", F.filter("windows", lambda w: (F.size(void) == 0) | ~F.arrays_overlap(w["item_slots"], void))
     )
     counted = F.array_distinct(F.transform(F.filter("windows", lambda w: w["counts"]), lambda w: w["span"]["at"]))
-    share = F.least(F.lit(1.0), F.sum(F.size(counted)) / F.first("n"))
+    # A phrase that the document repeats is found on several diagonals, but covers the same part of the item.
+    share = F.least(F.lit(1.0), F.size(F.array_distinct(F.flatten(F.collect_set(counted)))) / F.first("n"))
     run = longest_run(F.transform("windows", lambda w: w["span"]))
     return (
         valid.groupBy("doc_id", "item_id")

@@ -51,7 +51,9 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     picked = checkpoint(picked)
     counts = {r.lang: r.n for r in picked.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     texts = rows.join(F.broadcast(picked.select("lang", "hash")), ["lang", "hash"])
-    sample = texts.select("lang", "hash", F.substring("text", 1, PASSAGE_CHARS).alias("text")).distinct().collect()
+    # The passage lies anywhere in the text, again by its hash.
+    begin = 1 + F.pmod(F.shiftright("hash", 16), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int")
+    sample = texts.select("lang", "hash", F.substring("text", begin, F.lit(PASSAGE_CHARS)).alias("text")).distinct().collect()
     out: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda k: (-counts[k], k))}
     for row in sorted(sample, key=lambda r: r.hash):
         out[row.lang].append(letters(row.text))

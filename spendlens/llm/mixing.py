@@ -138,10 +138,7 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int =
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, all columns unchanged."""
     plan = mixing_plan(measured(docs), weights, most)
     few = plan.count() <= BROADCAST_SOURCES
-    facts = plan.select(F.col("source").alias("of_source"), F.struct("repeats", "cut").alias("mix_plan"))
-    times = F.col("mix_plan.repeats") + (place(docs["doc_id"]) < F.col("mix_plan.cut")).cast("long")
-    return (
-        docs.join(F.broadcast(facts) if few else facts, docs["source"].eqNullSafe(facts["of_source"]))
-        .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-        .drop("of_source", "mix_plan", "mix_copy")
-    )
+    # The document's own columns stay in one struct, where no name of the plan can clash with theirs.
+    rows = docs.select(F.struct("*").alias("row")).withColumns({"source": F.col("row.source"), "place": place(F.col("row.doc_id"))})
+    taken = join_source(rows, plan, few).select("row", F.explode(F.array_repeat(F.lit(0), copies().cast("int"))))
+    return taken.select("row.*")

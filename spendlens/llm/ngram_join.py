@@ -42,6 +42,8 @@ BLOCK, MAX_BLOCKS, FULL_BLOCK = 512, 8, 1024
 COLUMNS = 4096
 #: Spare ranges, as a share of the most n-grams in which linked sets can differ.
 SPARE = 0.1
+#: Ways to cut a set into ranges that are tried before it gets the key of its whole size band.
+CUTS = 10
 #: Two documents can share keys in several buckets; larger ones find such a link fewer times.
 CHARS_PER_BUCKET = 24_000_000
 #: Shingles in this share of all documents are common.  They are counted in ``SLOTS`` counters, sent in parts.
@@ -90,13 +92,16 @@ def range_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
 
     Leaving the same shingles out of both sets can't make them differ more, so keys are
     built without those in a ``common`` slot: a passage that many documents
-    share doesn't bring them together.  Only sets so full of common shingles
-    that linked ones might agree on empty ranges alone send keys of their whole content too.
+    share doesn't bring them together.  Only sets with so many empty ranges that linked ones
+    might agree on those alone send more keys: of their whole content, then of other
+    ways to cut it.  A set stops at the first way that leaves it few empty ranges; any set
+    that it links to has a key in common there, or had one before.
     """
     out = []
     rare = shingles[~common[slots(shingles)]]
     for band, count, agree in ranges(len(shingles), percent):
-        for turn, content in enumerate((rare, shingles)):
+        for turn in range(CUTS):
+            content = rare if turn == 0 else shingles if turn == 1 else np.sort(mix(shingles ^ np.uint64(turn)))
             part = (content >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
             if len(starts):

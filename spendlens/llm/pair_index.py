@@ -29,7 +29,7 @@ LETTER, NUMBER, BLANK, OTHER = 1, 2, 3, 4
 #: What may follow an apostrophe as a word of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters of text whose words are merged together, and different words that a task remembers.
-HELD_CHARS, REMEMBERED = 24_000_000, 2_000_000
+HELD_CHARS, REMEMBERED = 16_000_000, 1_000_000
 
 
 @lru_cache(maxsize=1)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.text import mix, plain, portions, word_hashes
 
 PASSAGE_WORDS = 64
-#: Bounds of the training sample: labelled documents, and characters of each (longer ones aren't drawn).
-SAMPLE_DOCS, SAMPLE_CHARS = 4000, 40_000
+#: Bounds of the training sample: labelled documents, and pieces of each with their characters.
+SAMPLE_DOCS, PIECES, PIECE_CHARS = 4000, 40, 1000
 #: Training takes so many steps, however small the sample.
 STEPS, BATCH_DOCS, STEP = 800, 64, 0.004
 HIDDEN = 24
@@ -128,12 +128,16 @@ class AttentionModel:
 def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """Fit the model to at most ``SAMPLE_DOCS`` labelled documents, drawn by a hash of their id.
 
+    A text of more than ``PIECES`` pieces is represented by so many, evenly spread from its start to its end.
     ``labels`` needs ``doc_id`` and ``quality`` (0 or 1; rows with null are skipped).
     Without any labelled document the model stays as it began and scores near 0.5.
     """
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    texts = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS)
+    step = (F.length("text") - PIECE_CHARS) / (PIECES - 1)
+    piece = lambda k: F.substring("text", (1 + F.floor(k * step)).cast("int"), F.lit(PIECE_CHARS))
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), piece), " ")
+    texts = docs.select("doc_id", F.when(F.length("text") > PIECES * PIECE_CHARS, spread).otherwise(F.col("text")).alias("text"))
     rows = sorted(texts.join(F.broadcast(drawn), "doc_id").collect(), key=lambda r: r.doc_id)
     model = AttentionModel()
     if rows:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from spendlens.llm.decontaminate import find_leaks
 from spendlens.llm.language_id import identify_languages
 from spendlens.llm.mixing import mix_sources, take_mix
-from spendlens.llm.ngram_join import jaccard_groups
+from spendlens.llm.ngram_join import SLOTS, jaccard_groups, range_keys
 from spendlens.llm.pii import find_personal_data, find_spans
 from spendlens.llm.quality import score_quality, train
 from spendlens.llm.substring_dedup import COVERS, remove_repeats
 from spendlens.llm.token_files import WordEncoder, read_token_files, write_token_files
 
-SPEC = "doc_id long, text string, lang string, source string, size long, place string, bucket int"
+SPEC = "doc_id long, text string, lang string, source string, size long, place string, mix_plan int"
 
 
 def rows():
@@ -69,6 +69,23 @@ def test_repeated_windows_are_removed(docs, width):
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(own), len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_unrelated_sets_share_no_key():
+    """At 80%, sets have about as many shingles as ranges, so some need several ways to cut them."""
+    draw, none = np.random.default_rng(8), np.zeros(SLOTS, bool)
+    sets = [np.unique(draw.integers(0, 1 << 64, draw.integers(26, 97), np.uint64)) for _ in range(20000)]
+    keys = np.concatenate([np.unique(range_keys(s, 80, none)) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
+def test_linked_sets_share_a_key():
+    draw, none = np.random.default_rng(9), np.zeros(SLOTS, bool)
+    none[::3] = True  # a third of all shingles count as common
+    for size in [*range(5, 120)] * 10:
+        own = draw.integers(0, 1 << 64, size, np.uint64)
+        kept = int(np.ceil(0.8 * size))  # a subset of four fifths is linked just so
+        assert np.intersect1d(range_keys(np.sort(own), 80, none), range_keys(np.sort(own[:kept]), 80, none)).size
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (2, 60)])
 def test_jaccard_groups(docs, width, percent):
     def shingles(text):
@@ -146,6 +163,13 @@ def leaks(spark, item, *texts):
     return {r.doc_id: r.run_words for r in find_leaks(docs, bench).collect()}
 
 
+def test_a_repeated_phrase_is_no_leak(spark):
+    # Made-up texts: five words of the item again and again; then all of it.
+    item = "one day an old sailor told them where his ship had gone"
+    phrase = "an old sailor told them"
+    assert leaks(spark, item, f"{phrase} this, and " * 9, f"{phrase} that; {item}") == {1: 12}
+
+
 def test_leaks_with_changed_words(spark):
     # Made-up passages of 30 words; two or three words of the copies are replaced.
     item = [f"w{chr(97 + k % 26)}{k // 26 * 'x'}" for k in range(30)]
