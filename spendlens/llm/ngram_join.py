@@ -12,7 +12,7 @@ that can link at all:
    by all pairs.  Documents without a common key cannot link.
 2. The connected parts of that graph are small sets of look-alikes.  Equal sets are
    represented by their first document.  A part with many different texts is
-   cut into blocks, and each pair of blocks is one task.
+   cut into blocks by size, and each pair of blocks whose sizes allow a link is multiplied.
 3. A task multiplies its blocks' incidence matrices, a slice of columns at a
    time, and compares the overlaps with the bound that the two sizes give.  It returns
    a spanning forest of the links, never all pairs.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -36,18 +37,18 @@ from spendlens.llm.components import connected_components
 from spendlens.llm.store import checkpoint
 from spendlens.llm.text import mix, plain, portions, window_hashes, word_hashes
 
-#: Documents in a block at first; parts with over ``MAX_BLOCKS`` such blocks get larger ones, up to ``FULL_BLOCK``.
-BLOCK, MAX_BLOCKS, FULL_BLOCK = 512, 8, 1024
+#: Documents in a block, about; parts with no more are not cut.
+BLOCK = 1024
 #: Columns of the incidence matrix that are multiplied at a time.
 COLUMNS = 4096
+#: Two documents can share keys in several buckets; larger ones find such a link fewer times.
+CHARS_PER_BUCKET = 24_000_000
+#: Shingles are counted in so many counters, sent in parts.
+SLOTS, COUNT_PARTS, SIGMAS = 1 << 20, 16, 5
 #: Spare ranges, as a share of the most n-grams in which linked sets can differ.
 SPARE = 0.1
 #: Ways to cut a set into ranges that are tried before it gets the key of its whole size band.
 CUTS = 10
-#: Two documents can share keys in several buckets; larger ones find such a link fewer times.
-CHARS_PER_BUCKET = 24_000_000
-#: Shingles in this share of all documents are common.  They are counted in ``SLOTS`` counters, sent in parts.
-COMMON, SLOTS, COUNT_PARTS = 0.002, 1 << 15, 16
 #: Keys that a task gathers before it sends them.
 HELD_KEYS = 2_000_000
 
@@ -119,18 +120,27 @@ def slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def common_slots(counts: DataFrame, documents: int) -> np.ndarray:
-    """Counters that exceed the mean by so much that they hold a common shingle."""
+def shingle_counts(parts: DataFrame) -> np.ndarray:
+    """The sum of all tasks' counters."""
 
     def add(rows: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(b, np.int64) for b in rows["digest"].to_pylist()], axis=0)
+        total = np.zeros(SLOTS // COUNT_PARTS, np.int64)
+        for part in rows["digest"]:
+            total += np.frombuffer(zlib.decompress(part.as_py()), np.uint32)
         return pa.table({"doc_id": rows["doc_id"][:1], "digest": [total.tobytes()]})
 
-    sums = counts.select("doc_id", "digest").groupBy("doc_id").applyInArrow(add, "doc_id long, digest binary")
+    sums = parts.select("doc_id", "digest").groupBy("doc_id").applyInArrow(add, "doc_id long, digest binary")
     total = np.zeros((COUNT_PARTS, SLOTS // COUNT_PARTS), np.int64)
     for row in sums.collect():
         total[row.doc_id] = np.frombuffer(row.digest, np.int64)
-    return total.reshape(-1) > total.mean() + max(20, documents * COMMON)
+    return total.reshape(-1)
+
+
+def common_slots(parts: DataFrame) -> np.ndarray:
+    """Counters that exceed the mean by more than chance: they hold a common shingle."""
+    counts = shingle_counts(parts)
+    typical = np.median(counts)
+    return counts > typical + max(20, SIGMAS * math.sqrt(typical))
 
 
 def joined(links: np.ndarray) -> np.ndarray:
@@ -161,7 +171,7 @@ LINKS = "bucket long, keys binary, ids binary, a long, b long"
 
 
 def send_keys(width: int, percent: int, buckets: int, common: np.ndarray):
-    """Map documents to range keys, one row for each bucket of keys, and links found on the way."""
+    """Map documents to the range keys, one row for each bucket of keys, and links found on the way."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -177,7 +187,9 @@ def send_keys(width: int, percent: int, buckets: int, common: np.ndarray):
             # However many documents share a key here, it is sent once.
             keys, head, links = chained(*map(np.concatenate, zip(*held, strict=True)))
             held = []
-            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            keys, head, bucket = keys[order], head[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket)) + 1
             if len(keys):
                 yield pa.RecordBatch.from_pydict(
@@ -226,7 +238,7 @@ def describe(width: int):
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                 }
             )
-        parts = [p.tobytes() for p in np.split(counts, COUNT_PARTS)]
+        parts = [zlib.compress(p.astype(np.uint32).tobytes(), 1) for p in np.split(counts, COUNT_PARTS)]
         yield pa.RecordBatch.from_pydict({"doc_id": range(COUNT_PARTS), "n_shingles": pa.nulls(COUNT_PARTS, pa.int64()), "digest": parts})
 
     return run
@@ -275,9 +287,9 @@ def multiply(percent: int):
     """Find the links in each pair of blocks of a bin."""
 
     def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("part", "ascending"), ("low", "ascending"), ("high", "ascending"), ("doc_id", "ascending")])
-        group = np.stack([rows[c].to_numpy() for c in ("part", "low", "high")], axis=1)
-        cuts = np.append(np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1, len(group))
+        rows = rows.sort_by([("pair", "ascending"), ("doc_id", "ascending")])
+        group = rows["pair"].to_numpy()
+        cuts = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
         ids, shingles, start, out = rows["doc_id"].to_numpy(), rows["shingles"], 0, []
         for end in cuts:
             sets = [np.frombuffer(s, np.uint64) for s in shingles.slice(start, end - start).to_pylist()]
@@ -292,6 +304,27 @@ def multiply(percent: int):
     return run
 
 
+def meetings(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks in which each document is compared with the others of its part.
+
+    Sizes of sets that link differ by a factor of at most ``100 / percent``.  Parts that are too large for one
+    block are cut into size bands of that width, so only neighbouring bands can link, and these into blocks.
+    """
+    wide = math.log(100 / percent) * (1 + 1e-6)
+    band = F.floor(F.ln("n_shingles") / wide) if percent < 100 else F.col("n_shingles")
+    counts = members.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    placed = checkpoint(members.join(counts, "part").select("doc_id", "part", F.when(F.col("n") > BLOCK, band).otherwise(0).cast("long").alias("band")))
+    blocks = placed.groupBy("part", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    near = blocks.select("part", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("to"), F.struct("band", "blocks").alias("near"))
+    near = near.withColumnRenamed("to", "band").groupBy("part", "band").agg(F.collect_list("near").alias("near"))
+    block = lambda band, k: F.struct(band.alias("band"), k.cast("long").alias("k"))
+    own = placed.join(blocks, ["part", "band"]).join(near, ["part", "band"]).withColumn("own", block(F.col("band"), F.pmod(F.xxhash64("doc_id"), "blocks")))
+    every = F.flatten(F.transform("near", lambda n: F.transform(F.sequence(F.lit(0).cast("long"), n["blocks"] - 1), lambda k: block(n["band"], k))))
+    others = F.filter(every, lambda b: b != F.col("own"))
+    met = F.when(F.size(others) > 0, others).otherwise(F.array("own"))
+    return checkpoint(own.select("doc_id", F.transform(met, lambda b: F.xxhash64("part", F.least("own", b), F.greatest("own", b))).alias("pairs")))
+
+
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by Jaccard similarity of at least ``percent`` / 100.
 
@@ -304,7 +337,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = checkpoint(texts.mapInArrow(describe(width), "doc_id long, n_shingles long, digest binary"))
     sizes = described.where("n_shingles is not null")
-    common = common_slots(described.where("n_shingles is null"), sizes.count())
+    common = common_slots(described.where("n_shingles is null"))
     firsts = (
         sizes.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"))
     )
@@ -314,22 +347,13 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         sent.groupBy("bucket").applyInArrow(meet, "a long, b long")
     ).withColumnsRenamed({"vertex": "doc_id", "component": "part"})
 
-    members = firsts.select(F.col("first").alias("doc_id")).join(alike, "doc_id")
-    blocks = members.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select(
-        "part",
-        F.greatest(F.least(F.ceil(F.col("n") / BLOCK), F.lit(MAX_BLOCKS)), F.ceil(F.col("n") / FULL_BLOCK)).alias("blocks"),
-    )
-    members = checkpoint(members.join(blocks, "part"))
-    bins = 1 + (members.agg(F.sum("blocks")).first()[0] or 0) // (2 * BLOCK)
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    members = meetings(firsts.select(F.col("first").alias("doc_id"), "n_shingles").join(alike, "doc_id"), percent)
+    bins = 1 + (members.agg(F.sum(F.size("pairs"))).first()[0] or 0) // BLOCK
     pairs = (
         texts.join(members, "doc_id")
-        .mapInArrow(incidence(width), "doc_id long, part long, blocks long, shingles binary")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .where("own <> other or blocks = 1")
-        .select("doc_id", "part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "shingles")
-        .withColumn("bin", F.pmod(F.xxhash64("part", "low", "high"), F.lit(bins)))
+        .mapInArrow(incidence(width), "doc_id long, pairs array<long>, shingles binary")
+        .select("doc_id", F.explode("pairs").alias("pair"), "shingles")
+        .withColumn("bin", F.pmod("pair", F.lit(bins)))
     )
     links = connected_components(pairs.groupBy("bin").applyInArrow(multiply(percent), "a long, b long"))
     groups = firsts.join(links.withColumnRenamed("vertex", "first"), "first", "left").select(

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.llm import ngram_join
 from spendlens.llm.decontaminate import find_leaks
 from spendlens.llm.language_id import identify_languages
 from spendlens.llm.mixing import mix_sources, take_mix
@@ -86,8 +87,9 @@ def test_linked_sets_share_a_key():
         assert np.intersect1d(range_keys(np.sort(own), 80, none), range_keys(np.sort(own[:kept]), 80, none)).size
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (2, 60)])
-def test_jaccard_groups(docs, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, 1024), (5, 80, 1024), (2, 60, 3), (1, 50, 2), (5, 100, 2)])
+def test_jaccard_groups(docs, monkeypatch, width, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)  # small ones cut even small groups
     def shingles(text):
         own = [w.lower() for w in words(text)]
         return {tuple(own[i : i + width]) for i in range(max(1, len(own) - width + 1))} if own else set()
