@@ -658,16 +658,14 @@ def suggest_crosswalk_matches(spark, base_dir):
 # -- stored-table jobs ------------------------------------------------------------
 
 def merge_export_increments(spark, base_dir):
-    """Apply export pull days as resumable upserts into the stored fact table."""
+    """Store the export pull days that are new, and return the facts of all of them."""
     t = Tables(spark, base_dir)
     key = t.input_key("meta_export", "google_export")
-    return increments.merge_export_increments(
-        spark, t.meta, t.google, store_path(spark, "fact_increments", key), days_per_step=7
-    )
+    return increments.merge_export_increments(spark, t.meta, t.google, store_path(spark, "fact_increments", key))
 
 
 def stream_ad_exports(spark, base_dir):
-    """Stream both exports into the stored fact table with exactly-once upserts."""
+    """Stream both exports into stored pulls, and return the facts of all of them."""
     t = Tables(spark, base_dir)
     key = t.input_key("meta_export", "google_export")
     # A glob naming the export file lets the file-stream source treat it as a

@@ -51,6 +51,21 @@ def quarantine_bad_rows(meta_raw: DataFrame, google_raw: DataFrame) -> DataFrame
     return quarantine_export(meta_raw, META).unionByName(quarantine_export(google_raw, GOOGLE))
 
 
+def tag_export(raw: DataFrame, m: PlatformMapping) -> DataFrame:
+    """Every export row in canonical form, nulls kept, with its date text and the ``reason`` it is bad (null if good)."""
+    return raw.select(
+        *canonical_columns(m, parse_iso_day(m.date)),
+        F.col(m.adset).cast("string").alias("adset"),
+        F.col("export_ts"),
+        F.col(m.date).alias("raw_date"),
+        validation_reason(m).alias("reason"),
+    )
+
+
+def tagged_exports(meta_raw: DataFrame, google_raw: DataFrame) -> DataFrame:
+    return tag_export(meta_raw, META).unionByName(tag_export(google_raw, GOOGLE))
+
+
 def keyed_facts(raw: DataFrame, m: PlatformMapping) -> DataFrame:
     """Valid rows in canonical form plus the ad set and ``export_ts`` (zero-filled)."""
     day = parse_iso_day(m.date)

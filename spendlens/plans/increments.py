@@ -1,67 +1,62 @@
-"""Apply export pulls day by day as upserts into the stored fact table.
+"""Apply export pulls day by day to a stored fact table.
 
-Each export pull day (the UTC day of ``export_ts``) is one increment.  A run
-first stages its not-yet-applied input once, partitioned by pull day, so
-every merge step reads only its own days.
-Increments are validated and normalized like a full ingest, then merged in
-day order into a :class:`~spendlens.sources.fact_store.FactStore`; the
-store's ledger records which days are applied, so a run that stops part-way
-resumes at the first unapplied day and a rerun over the same input changes
-nothing.  A day that has gained rows since is merged again.  Upserts are associative (latest pull per key wins), so several
-consecutive days may be merged in one step; the ledger still lists each day.
+Each pull day (the UTC day of ``export_ts``) is one increment.  A run stores the days
+that are new, or whose rows differ from those stored, in one write partitioned by pull
+day, each with a fingerprint of its rows.  So a run that stops half-way, or that is
+told to take a few days only, is continued by the next one, and a rerun over the same
+exports writes nothing.  Of a day that was delivered again, only the last delivery counts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlens.functions import utc_date
-from spendlens.operators.ingest import FACT_COLUMNS, keyed_exports, quarantine_bad_rows
-from spendlens.sources.fact_store import FactStore
+from spendlens.operators.ingest import tagged_exports
+from spendlens.sources.pulls import committed_folders, current_facts, new_folder
+
+
+def stored_increments(spark: SparkSession, store_dir: str, rows: T.StructType) -> DataFrame:
+    """All stored rows of the last delivery of each pull day; ``reason`` tells why a row is quarantined."""
+    schema = T.StructType([*rows.fields, T.StructField("delivery", T.StringType()), T.StructField("pull_day", T.DateType())])
+    runs = sorted(committed_folders(spark, store_dir).items())
+    if not runs:
+        return spark.createDataFrame([], schema)
+    scans = [spark.read.schema(schema).parquet(path).withColumn("run", F.lit(int(name))) for name, path in runs]
+    stored = scans[0]
+    for scan in scans[1:]:
+        stored = stored.unionByName(scan)
+    last = stored.groupBy("pull_day").agg(F.max("run").alias("last_run")).withColumnRenamed("pull_day", "last_day")
+    current = F.col("pull_day").eqNullSafe(F.col("last_day")) & (F.col("run") == F.col("last_run"))
+    # One row for each day: a small table whatever the size of the exports.
+    return stored.join(F.broadcast(last), current, "left_semi").drop("run")
+
+
+def apply_increments(
+    spark: SparkSession, meta_raw: DataFrame, google_raw: DataFrame, store_dir: str, max_days: int | None = None
+) -> DataFrame:
+    """Store every pull day that isn't stored yet, at most ``max_days`` of them in order; return all stored rows."""
+    rows = tagged_exports(meta_raw, google_raw)
+    schema = rows.schema
+    rows = rows.withColumn("pull_day", utc_date("export_ts"))
+    # The same for the same rows in any order, repeats included.
+    delivery = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*schema.names).cast("decimal(38,0)")))
+    days = {r.pull_day: r.delivery for r in rows.groupBy("pull_day").agg(delivery.alias("delivery")).collect()}
+    stored = stored_increments(spark, store_dir, schema)
+    known = {r.pull_day: r.delivery for r in stored.select("pull_day", "delivery").distinct().collect()}
+    todo = sorted(((day, d) for day, d in days.items() if known.get(day) != d), key=lambda r: (r[0] is None, r[0]))[:max_days]
+    if todo:
+        new = F.broadcast(spark.createDataFrame(todo, "new_day date, delivery string"))
+        run = f"{len(committed_folders(spark, store_dir)):06d}"
+        rows = rows.join(new, F.col("pull_day").eqNullSafe(F.col("new_day"))).select(*schema.names, "delivery", "pull_day")
+        rows.hint("rebalance", "pull_day").write.partitionBy("pull_day").parquet(new_folder(store_dir, run))
+    return stored_increments(spark, store_dir, schema)
 
 
 def merge_export_increments(
-    spark: SparkSession,
-    meta_raw: DataFrame,
-    google_raw: DataFrame,
-    store_dir: str,
-    days_per_step: int = 1,
-    max_steps: int | None = None,
+    spark: SparkSession, meta_raw: DataFrame, google_raw: DataFrame, store_dir: str, max_days: int | None = None
 ) -> DataFrame:
-    """Merge every unapplied pull day into the store; return the current fact table.
-
-    ``max_steps`` bounds the work of one run (the next run resumes);
-    ``days_per_step`` merges that many consecutive pull days per write.
-    Bad rows of each merged day are kept beside it in the store and commit
-    with it (``FactStore.read_side``).
-    """
-    store = FactStore(spark, store_dir)
-    done = store.applied()
-    keyed = keyed_exports(meta_raw, google_raw).withColumn("pull_day", utc_date("export_ts"))
-    bad = quarantine_bad_rows(meta_raw, google_raw).withColumn("pull_day", utc_date("export_ts"))
-    # Exports only grow, so a day's number of rows tells whether it has rows that
-    # weren't merged yet.  The list of pull days is calendar-sized metadata, not data.
-    pulls = keyed.select("pull_day").union(bad.select("pull_day")).where("pull_day is not null")
-    versions = {r["pull_day"]: f"{r['pull_day'].isoformat()}:{r['count']}" for r in pulls.groupBy("pull_day").count().collect()}
-    todo = sorted(d for d, version in versions.items() if version not in done)
-    steps = [todo[i : i + days_per_step] for i in range(0, len(todo), days_per_step)]
-    if max_steps is not None:
-        steps = steps[:max_steps]
-    if not steps:
-        return store.read().select(*FACT_COLUMNS)
-    # Stage this run's input once, partitioned by pull day, so each merge step
-    # reads only its own days instead of rescanning the exports.
-    staging = f"{store.root}/staging/{uuid.uuid4().hex[:12]}"
-    days = [d for step in steps for d in step]
-    for name, rows in (("good", keyed), ("bad", bad)):
-        rows.where(F.col("pull_day").isin(days)).repartition("pull_day").write.partitionBy("pull_day").parquet(f"{staging}/{name}")
-    keyed = spark.read.schema(keyed.schema).parquet(f"{staging}/good")
-    bad = spark.read.schema(bad.schema).parquet(f"{staging}/bad")
-    for step in steps:
-        changes = keyed.where(F.col("pull_day").isin(step)).drop("pull_day")
-        quarantined = bad.where(F.col("pull_day").isin(step)).drop("pull_day")
-        store.upsert(changes, label=step[-1].isoformat(), members=[versions[d] for d in step], side=quarantined)
-    return store.read().select(*FACT_COLUMNS)
+    """Apply the pull days that are missing from the store; return the current fact table."""
+    return current_facts(apply_increments(spark, meta_raw, google_raw, store_dir, max_days))

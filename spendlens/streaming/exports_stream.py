@@ -1,54 +1,27 @@
-"""Stream both exports into the stored fact table, keeping the latest pull per key.
-
-Each export is read with ``readStream`` under its declared schema.  Every
-micro-batch is validated and normalized like a batch ingest and upserted into
-a :class:`~spendlens.sources.fact_store.FactStore` from ``foreachBatch``;
-quarantined rows commit with it.  No watermark drops anything: a pull that
-arrives weeks after its report date still replaces the stored row, because
-the upsert compares ``export_ts`` per key, not arrival time.
-
-Exactly-once: Spark's checkpoint records which input files each batch read,
-and the store's ledger records each committed batch id.  A batch that is
-replayed after a failure finds its id committed and is skipped, so stopping
-and restarting the query from its checkpoint neither loses nor repeats rows.
+"""Stream both exports into stored pulls, from which the facts are read.
+
+Each micro-batch is validated like a batch ingest and written once, as a plain Parquet
+folder named by its number.  No watermark drops anything: a pull that arrives weeks after
+its report date still replaces the stored row, because ``export_ts`` decides, not arrival.
+A batch that is replayed after a failure is written to another folder, and only one of
+them is read, so stopping and restarting from the checkpoint neither loses nor repeats rows.
+If the checkpoint is lost, all files are read again; facts stay right, since repeats count once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spendlens.functions import parse_iso_day
-from spendlens.operators.ingest import FACT_COLUMNS, validation_reason
-from spendlens.operators.normalize import GOOGLE, META, PlatformMapping, canonical_columns
-from spendlens.sources.fact_store import STORED_COLUMNS, FactStore
-from spendlens.sources.schemas import GOOGLE_EXPORT, MEASURES, META_EXPORT
-
 
-def _tagged(raw: DataFrame, m: PlatformMapping) -> DataFrame:
-    """Every export row in canonical form, with its validation failure (NULL if good)."""
-    day = parse_iso_day(m.date)
-    return raw.select(
-        *canonical_columns(m, day),
-        F.col(m.adset).cast("string").alias("adset"),
-        F.col("export_ts"),
-        validation_reason(m).alias("reason"),
-        F.col(m.date).alias("raw_date"),
-        F.col(m.product_id).alias("raw_product_id"),
-        F.col(m.spend).cast("double").alias("raw_spend"),
-    )
+from spendlens.operators.ingest import tag_export
+from spendlens.operators.normalize import GOOGLE, META
+from spendlens.sources.pulls import committed_folders, current_facts, new_folder
+from spendlens.sources.schemas import GOOGLE_EXPORT, META_EXPORT
 
 
-def _sink(store: FactStore):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(F.col("reason").isNull()).fillna(0, subset=list(MEASURES))
-        bad = batch.where(F.col("reason").isNotNull()).select(
-            "account_id", "platform", "reason", "raw_date",
-            F.col("raw_product_id").alias("product_id"), F.col("raw_spend").alias("spend"), "export_ts",
-        )
-        store.upsert(good.select(*STORED_COLUMNS), label=f"batch-{batch_id:012d}", side=bad)
-
-    return apply
+def stored_batches(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The rows of all batches; ``reason`` tells why a row is quarantined.  None before the first batch."""
+    folders = committed_folders(spark, store_dir)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def stream_ad_exports(
@@ -62,19 +35,22 @@ def stream_ad_exports(
 ):
     """Run the union of both export streams into one store.
 
-    Both exports feed one query, so micro-batches are applied one at a time
-    and never race on a date partition.  With ``available_now`` the query
-    consumes everything present, stops, and the stored fact table is
-    returned; otherwise the running query handle is returned.
+    With ``available_now`` the query consumes everything present, stops, and the current fact
+    table is returned; otherwise the running query handle is returned.
     """
-    store = FactStore(spark, store_dir)
-    meta = spark.readStream.schema(META_EXPORT).option("maxFilesPerTrigger", max_files_per_trigger).parquet(meta_path)
-    google = (
-        spark.readStream.schema(GOOGLE_EXPORT).option("maxFilesPerTrigger", max_files_per_trigger).parquet(google_path)
-    )
-    rows = _tagged(meta, META).unionByName(_tagged(google, GOOGLE))
-    writer = rows.writeStream.foreachBatch(_sink(store)).option("checkpointLocation", checkpoint_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(new_folder(store_dir, f"batch-{batch_id:012d}"))
+
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    meta, google = reader.schema(META_EXPORT).parquet(meta_path), reader.schema(GOOGLE_EXPORT).parquet(google_path)
+    rows = tag_export(meta, META).unionByName(tag_export(google, GOOGLE))
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     if not available_now:
         return writer.trigger(processingTime="1 minute").start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return store.read().select(*FACT_COLUMNS)
+    stored = stored_batches(spark, store_dir)
+    if stored is None:  # nothing has arrived yet
+        nothing = [spark.createDataFrame([], s) for s in (META_EXPORT, GOOGLE_EXPORT)]
+        stored = tag_export(nothing[0], META).unionByName(tag_export(nothing[1], GOOGLE))
+    return current_facts(stored)

@@ -28,8 +28,8 @@ def test_late_pulls_are_merged(spark, tmp_path):
     half = F.pmod(F.xxhash64("account_id", "export_ts", F.monotonically_increasing_id() * 0), F.lit(2)) == 0
     early = lambda x: x.where((utc_date("export_ts") != days[1]) & ((utc_date("export_ts") != days[-1]) | half))
     store = str(tmp_path / "facts")
-    increments.merge_export_increments(spark, early(meta), early(google), store, days_per_step=2)
-    done = increments.merge_export_increments(spark, meta, google, store, days_per_step=2)
+    increments.merge_export_increments(spark, early(meta), early(google), store)
+    done = increments.merge_export_increments(spark, meta, google, store)
     assert _rows(done) == _rows(ingest.ingest_exports(meta, google))
 
 

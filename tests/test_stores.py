@@ -11,7 +11,8 @@ from spendlens.functions import utc_date
 from spendlens.operators import ingest
 from spendlens.plans import increments, review_job
 from spendlens.sources import decision_log as dlog
-from spendlens.sources.schemas import DECISION_LOG
+from spendlens.sources.pulls import committed_folders, quarantined
+from spendlens.sources.schemas import DECISION_LOG, GOOGLE_EXPORT, META_EXPORT
 from spendlens.streaming import exports_stream
 from tests.conftest import data_dir
 
@@ -26,14 +27,30 @@ def test_daily_merge_resumes_and_matches_ingest(spark, tmp_path):
     t = jobs.Tables(spark, data_dir("odd"))
     expected = _rows(ingest.ingest_exports(t.meta, t.google))
     store = str(tmp_path / "facts")
-    # First run stops after three steps, as if the job were interrupted.
-    increments.merge_export_increments(spark, t.meta, t.google, store, days_per_step=10, max_steps=3)
-    partial = increments.merge_export_increments(spark, t.meta, t.google, store, days_per_step=10, max_steps=0)
-    assert len(_rows(partial)) < len(expected)
-    done = increments.merge_export_increments(spark, t.meta, t.google, store, days_per_step=10)
-    assert _rows(done) == expected
-    again = increments.merge_export_increments(spark, t.meta, t.google, store, days_per_step=10)
-    assert _rows(again) == expected
+    # The first run takes 30 pull days only, as if the job were interrupted.
+    partial = increments.merge_export_increments(spark, t.meta, t.google, store, max_days=30)
+    assert 0 < partial.count() < len(expected)
+    for _ in range(2):
+        assert _rows(increments.merge_export_increments(spark, t.meta, t.google, store)) == expected
+    assert len(committed_folders(spark, store)) == 2  # the last run had nothing to write
+    stored = increments.apply_increments(spark, t.meta, t.google, store)
+    bad = ingest.quarantine_bad_rows(t.meta, t.google)
+    assert quarantined(stored).exceptAll(bad).count() == bad.exceptAll(quarantined(stored)).count() == 0
+
+
+def test_days_that_are_delivered_again(spark, tmp_path):
+    """Made-up exports: a day changes without growing, loses its bad row, and one row has no pull time."""
+    row = lambda day, spend, ts: (1, day, "c", "a", "FB-1", spend, 1, 1, 1.0, 2.0, 0, ts and datetime.datetime(2025, 7, ts, 5))
+    google = spark.createDataFrame([], GOOGLE_EXPORT)
+    first = [row("2025-07-01", 1.0, 2), row("2025-07-01", 4.0, None), row("n/a", 7.0, 2), row("junk", 8.0, 3), row("2025-07-02", 3.0, 3)]
+    second = [row("2025-07-01", 1.5, 2), *first[1:2], row("2025-07-03", 2.0, 2), *first[3:]]
+    store = str(tmp_path / "facts")
+    for rows in (first, second):
+        meta = spark.createDataFrame(rows, META_EXPORT)
+        facts = increments.merge_export_increments(spark, meta, google, store)
+        assert _rows(facts) == _rows(ingest.ingest_exports(meta, google))
+    left = quarantined(increments.apply_increments(spark, meta, google, store))
+    assert [r.raw_date for r in left.collect()] == ["junk"]
 
 
 def test_stream_restart_from_checkpoint(spark, tmp_path):
