@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import (
     curves,
     decisions,
+    delivery,
     drift,
+    intervals,
     narrative,
     outcomes,
+    snapshots,
     suggest,
     water_filling,
 )
@@ -40,7 +43,7 @@ from spendlens.operators import (
     timelines,
 )
 from spendlens.session import storage_dir, store_path
-from spendlens.plans import budget_job, increments, ingest_job, review_job
+from spendlens.plans import budget_job, increments, ingest_job, period_reports, review_job
 from spendlens.sources import decision_log as dlog
 from spendlens.sources import fs
 from spendlens.sources.tables import read_table, table_path
@@ -87,6 +90,10 @@ class Tables:
     def facts(self) -> DataFrame:
         return normalize.impute_missing(self.unfilled)
 
+    @cached_property
+    def latest_facts(self) -> DataFrame:
+        return ingest.ingest_exports(self.meta, self.google)
+
     @cached_property
     def crosswalk(self) -> DataFrame:
         return identity.build_crosswalk(self.catalog)
@@ -642,6 +649,50 @@ def plan_campaign_budgets(spark, base_dir):
     return spark.read.schema(plan.schema).parquet(path)
 
 
+def decision_in_force(spark, base_dir):
+    """Spend and revenue of each channel and day, next to the approved decision that applied."""
+    t = Tables(spark, base_dir)
+    return outcomes.decision_in_force(t.decision_log, t.latest_facts)
+
+
+# -- campaign delivery, audiences and deliveries of the catalog ------------------
+
+def campaign_overlap(spark, base_dir):
+    """Products that several campaigns advertise on the same days, and the spend with which they compete."""
+    t = Tables(spark, base_dir)
+    return delivery.campaign_overlap(t.latest_facts, t.crosswalk)
+
+
+def delivery_gaps(spark, base_dir):
+    """Pauses in each campaign's delivery, to find ads that stopped unnoticed."""
+    return delivery.delivery_gaps(Tables(spark, base_dir).latest_facts)
+
+
+def roas_intervals(spark, base_dir):
+    """Each account's ROAS with a 90% interval, to tell a real difference from chance."""
+    return intervals.roas_intervals(Tables(spark, base_dir).latest_facts)
+
+
+def export_snapshot_changes(spark, base_dir):
+    """Catalog lines that were added, changed or withdrawn since the delivery before."""
+    t = Tables(spark, base_dir)
+    return snapshots.snapshot_changes(t.catalog, t.read("sku_catalog_next"), ["account_id", "sku"])
+
+
+def audience_overlap(spark, base_dir):
+    """Shop visitors that each platform and both platforms reach, per month and in all, from stored daily sketches."""
+    visits = Tables(spark, base_dir).read("ad_visits")
+    stored = period_reports.write_summaries(period_reports.visitor_summaries(visits), store_path(spark, "daily_visitors"))
+    return period_reports.audience_overlap(stored)
+
+
+def top_products_any_period(spark, base_dir):
+    """Products that take most of an account's ad clicks, per month and in all, from stored daily summaries."""
+    facts = Tables(spark, base_dir).latest_facts
+    stored = period_reports.write_summaries(period_reports.click_summaries(facts), store_path(spark, "daily_clicks"))
+    return period_reports.top_products(stored)
+
+
 # -- monitoring and identity suggestions ---------------------------------------
 
 def forecast_drift_monitor(spark, base_dir):

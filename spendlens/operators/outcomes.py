@@ -7,7 +7,7 @@ costs no more than its number of days and campaigns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import exact_sum, parse_iso_day, safe_div
@@ -106,3 +106,31 @@ def campaign_budgets(log: DataFrame, facts: DataFrame, guardrails: DataFrame, da
             (F.col("old_budget") + F.col("change")).alias("new_budget"),
         )
     )
+
+
+def decision_in_force(log: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each channel's days with facts, and the approved decision that applied then.
+
+    A decision applies to its donor and its recipient from the day after it was made until the next one; of
+    several on one day, the last in the log applies.  Days before the first decision have none.
+    """
+    channel = ("account_id", "channel")
+    daily = facts.groupBy("account_id", channel_name("platform", "funnel_stage").alias("channel"), "date").agg(
+        exact_sum("spend").alias("spend"), exact_sum("revenue").alias("revenue")
+    )
+    side = lambda name: F.struct(F.col(name).alias("channel"), F.lit(name).alias("role"))
+    sides = F.when(F.col("donor") == F.col("recipient"), F.array(side("donor"))).otherwise(F.array(side("donor"), side("recipient")))
+    made = (
+        log.where(F.col("action").isin(*APPROVED))
+        .select("account_id", "log_seq", "budget_shift", parse_iso_day(F.substring("timestamp", 1, 10)).alias("date"), F.explode(sides).alias("side"))
+        .where("date is not null and side.channel is not null")
+        .select("account_id", "side.channel", "date", F.struct("log_seq", "side.role", "budget_shift", F.col("date").alias("decided")).alias("decision"))
+    )
+    # Decisions take their place among the days, behind the day on which they were made; the last one before a day applies.
+    timeline = daily.unionByName(made, allowMissingColumns=True)
+    order = Window.partitionBy(*channel).orderBy("date", F.asc_nulls_first("decision.log_seq"))
+    applied = timeline.withColumn("applied", F.last("decision", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    return applied.where("decision is null").select(
+        *channel, "date", "spend", "revenue", "applied.log_seq", "applied.role", "applied.budget_shift",
+        F.datediff("date", "applied.decided").alias("days_in_force"),
+    )

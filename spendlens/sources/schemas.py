@@ -122,10 +122,35 @@ CANONICAL = T.StructType(
 
 CANONICAL_COLUMNS = tuple(f.name for f in CANONICAL.fields)
 
+AD_VISITS = T.StructType(
+    [
+        T.StructField("visit_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("visitor_id", T.LongType()),
+        T.StructField("visited_at", T.TimestampType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+    ]
+)
+
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "meta_export": META_EXPORT,
     "google_export": GOOGLE_EXPORT,
     "sku_catalog": SKU_CATALOG,
+    "sku_catalog_next": SKU_CATALOG,
+    "ad_visits": AD_VISITS,
+    "events": EVENTS,
     "account_settings": ACCOUNT_SETTINGS,
     "scenario_grid": SCENARIO_GRID,
     "decision_log": DECISION_LOG,
