@@ -25,6 +25,7 @@ from spendlens.operators import (
     intervals,
     narrative,
     outcomes,
+    risk,
     snapshots,
     suggest,
     water_filling,
@@ -43,11 +44,11 @@ from spendlens.operators import (
     timelines,
 )
 from spendlens.session import storage_dir, store_path
-from spendlens.plans import budget_job, increments, ingest_job, period_reports, review_job
+from spendlens.plans import attribution_job, budget_job, increments, ingest_job, period_reports, review_job
 from spendlens.sources import decision_log as dlog
 from spendlens.sources import fs
 from spendlens.sources.tables import read_table, table_path
-from spendlens.streaming import exports_stream
+from spendlens.streaming import conversions, exports_stream, sessions
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -209,6 +210,11 @@ class Tables:
         return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def as_landing(base_dir: str, name: str) -> str:
+    """A pattern that matches a table's file, which the file-stream source takes as a place where files arrive."""
+    return table_path(base_dir, name)[:-1] + "[t]"
+
+
 # -- ingest and canonical facts ---------------------------------------------
 
 def normalize_meta_export(spark, base_dir):
@@ -545,6 +551,12 @@ def portfolio_kpis(spark, base_dir):
 
 
 
+def risk_adjusted_reallocation(spark, base_dir):
+    """A budget move per account only where the recipient's cautious return beats the donor's hopeful one."""
+    t = Tables(spark, base_dir)
+    return risk.risk_adjusted_reallocation(t.channels, t.forecast, t.guardrails)
+
+
 def response_curves(spark, base_dir):
     """100 points of each channel's saturating spend-to-revenue curve around current spend."""
     return curves.response_curves(Tables(spark, base_dir).channels)
@@ -693,6 +705,26 @@ def top_products_any_period(spark, base_dir):
     return period_reports.top_products(stored)
 
 
+# -- visits, orders and events ---------------------------------------------------
+
+def event_sessions(spark, base_dir):
+    """Each user's sessions, grouped from the stream of events."""
+    store = store_path(spark, "event_sessions", Tables(spark, base_dir).input_key("events"))
+    return sessions.stream_event_sessions(spark, as_landing(base_dir, "events"), store)
+
+
+def stream_conversion_match(spark, base_dir):
+    """Each shop order with the ad visit that led to it, from streams of both."""
+    store = store_path(spark, "conversions", Tables(spark, base_dir).input_key("ad_visits", "shop_orders"))
+    return conversions.stream_conversion_match(spark, as_landing(base_dir, "ad_visits"), as_landing(base_dir, "shop_orders"), store)
+
+
+def reconcile_shop_revenue(spark, base_dir):
+    """Revenue that the platforms claim next to what the shop sold, per account, channel and week."""
+    t = Tables(spark, base_dir)
+    return attribution_job.reconcile_shop_revenue(t.latest_facts, t.read("ad_visits"), t.read("shop_orders"), store_path(spark, "attribution"))
+
+
 # -- monitoring and identity suggestions ---------------------------------------
 
 def forecast_drift_monitor(spark, base_dir):
@@ -719,12 +751,10 @@ def stream_ad_exports(spark, base_dir):
     """Stream both exports into stored pulls, and return the facts of all of them."""
     t = Tables(spark, base_dir)
     key = t.input_key("meta_export", "google_export")
-    # A glob naming the export file lets the file-stream source treat it as a
-    # landing location; new files matching it would be picked up incrementally.
     return exports_stream.stream_ad_exports(
         spark,
-        table_path(base_dir, "meta_export")[:-1] + "[t]",
-        table_path(base_dir, "google_export")[:-1] + "[t]",
+        as_landing(base_dir, "meta_export"),
+        as_landing(base_dir, "google_export"),
         store_dir=store_path(spark, "fact_stream", key),
         checkpoint_dir=store_path(spark, "fact_stream_checkpoint", key),
     )

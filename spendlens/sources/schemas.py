@@ -133,6 +133,19 @@ AD_VISITS = T.StructType(
     ]
 )
 
+SHOP_ORDERS = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("visitor_id", T.LongType()),
+        T.StructField("ordered_at", T.TimestampType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("new_customer", T.BooleanType()),
+    ]
+)
+
 EVENTS = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -150,6 +163,7 @@ TABLE_SCHEMAS = {
     "sku_catalog": SKU_CATALOG,
     "sku_catalog_next": SKU_CATALOG,
     "ad_visits": AD_VISITS,
+    "shop_orders": SHOP_ORDERS,
     "events": EVENTS,
     "account_settings": ACCOUNT_SETTINGS,
     "scenario_grid": SCENARIO_GRID,
