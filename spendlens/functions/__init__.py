@@ -5,6 +5,7 @@ from spendlens.functions.exprs import (
     confidence_label,
     funnel_stage,
     parse_iso_day,
+    row_hash,
     safe_div,
     strip_ws,
     utc_date,
@@ -19,6 +20,7 @@ __all__ = [
     "parse_iso_day",
     "r2",
     "round_half_even",
+    "row_hash",
     "safe_div",
     "strip_ws",
     "utc_date",

@@ -47,6 +47,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
 
 
+def row_hash(columns: list[str], seed: int = 0) -> Column:
+    """A hash of whole rows.  Spark's hash skips nulls, so where they are is hashed too."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.isnull(c) for c in columns])
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar day of an instant in UTC, independent of the session time zone."""
     secs = F.unix_seconds(_col(ts))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import parse_iso_day, utc_date
+from spendlens.functions import parse_iso_day, row_hash, utc_date
 from spendlens.operators.normalize import GOOGLE, META, PlatformMapping, canonical_columns
 from spendlens.sources.schemas import CANONICAL_COLUMNS, MEASURES
 
@@ -105,7 +105,7 @@ def _duplicate_keys(raw: DataFrame, m: PlatformMapping) -> DataFrame:
         F.col(m.campaign).alias("campaign"),
         F.col(m.adset).alias("adset"),
         F.col(m.product_id).alias("platform_product_id"),
-        F.struct(*[F.col(c) for c in raw.columns]).alias("whole_row"),
+        F.struct(row_hash(raw.columns), row_hash(raw.columns, 1)).alias("whole_row"),  # 128 bits instead of the row itself
         F.col("export_ts"),
     )
     key = ["account_id", "date", "campaign", "adset", "platform_product_id"]

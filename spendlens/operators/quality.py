@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,30 +33,18 @@ def data_quality_issues(
     facts: DataFrame, unmatched: DataFrame, missing: DataFrame, coverage: DataFrame
 ) -> DataFrame:
     """Per account: unknown product IDs, imputed cells and unequal platform day counts."""
-    accounts = facts.select("account_id").distinct()
-    has_unmatched = unmatched.select("account_id").distinct().select(
-        "account_id", F.lit(True).alias("has_unmatched")
-    )
-    imputed = missing.groupBy("account_id").agg(
-        (F.max("total_imputed_cells") > 0).alias("has_imputed")
-    )
-    days = coverage.where(F.col("platform").isNotNull()).groupBy("account_id").agg(
-        F.coalesce(F.max(F.when(F.col("platform") == "Meta", F.col("days"))), F.lit(0)).alias("meta_days"),
-        F.coalesce(F.max(F.when(F.col("platform") == "Google", F.col("days"))), F.lit(0)).alias(
-            "google_days"
-        ),
-    )
-    out = (
-        accounts.join(has_unmatched, "account_id", "left")
-        .join(imputed, "account_id", "left")
-        .join(days, "account_id", "left")
-        .select(
-            "account_id",
-            F.coalesce("has_unmatched", F.lit(False)).alias("has_unmatched"),
-            F.coalesce("has_imputed", F.lit(False)).alias("has_imputed"),
-            F.coalesce("meta_days", F.lit(0)).cast("bigint").alias("meta_days"),
-            F.coalesce("google_days", F.lit(0)).cast("bigint").alias("google_days"),
-        )
+    days = lambda platform: F.when(F.col("platform") == platform, F.col("days")).alias(f"{platform.lower()}_days")
+    parts = [
+        facts.select("account_id").distinct(),
+        unmatched.select("account_id", F.lit(True).alias("has_unmatched")),
+        missing.select("account_id", (F.col("total_imputed_cells") > 0).alias("has_imputed")),
+        coverage.where(F.col("platform").isNotNull()).select("account_id", days("Meta"), days("Google")),
+    ]
+    # Grouping, unlike a join, finds the rows without an account too.
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    out = rows.groupBy("account_id").agg(
+        *(F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in ("has_unmatched", "has_imputed")),
+        *(F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("meta_days", "google_days")),
     )
     mismatch = F.col("meta_days") != F.col("google_days")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.functions import utc_date
+from spendlens.functions import row_hash, utc_date
 from spendlens.operators.ingest import tagged_exports
 from spendlens.sources.pulls import committed_folders, current_facts, new_folder
 
@@ -42,7 +42,7 @@ def apply_increments(
     schema = rows.schema
     rows = rows.withColumn("pull_day", utc_date("export_ts"))
     # The same for the same rows in any order, repeats included.
-    delivery = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*schema.names).cast("decimal(38,0)")))
+    delivery = F.concat_ws("-", F.count("*"), F.sum(row_hash(schema.names).cast("decimal(38,0)")))
     days = {r.pull_day: r.delivery for r in rows.groupBy("pull_day").agg(delivery.alias("delivery")).collect()}
     stored = stored_increments(spark, store_dir, schema)
     known = {r.pull_day: r.delivery for r in stored.select("pull_day", "delivery").distinct().collect()}
