@@ -29,7 +29,7 @@ LETTER, NUMBER, BLANK, OTHER = 1, 2, 3, 4
 #: What may follow an apostrophe as a word of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters of text whose words are merged together, and different words that a task remembers.
-HELD_CHARS, REMEMBERED = 16_000_000, 1_000_000
+HELD_CHARS, REMEMBERED = 4_000_000, 300_000
 
 
 @lru_cache(maxsize=1)
@@ -124,12 +124,14 @@ class PairIndexEncoder:
         """Tokens of the words that begin at ``first`` in these bytes, and how many each has."""
         end, nothing = len(data), self.size - 1
         token = np.append(self.single[data], nothing)
-        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        after, before = np.arange(1, end + 2, dtype=np.int32), np.arange(-1, end, dtype=np.int32)
         after[first[1:] - 1] = after[end] = end
         before[first] = end
         rank = self.ranks(token[:-1], token[after[:-1]])
-        order = np.argsort(rank, kind="stable")
+        occurs = np.flatnonzero(rank >= 0).astype(np.int32)
+        order = occurs[np.argsort(rank[occurs], kind="stable")]
         cuts = np.searchsorted(rank[order], np.arange(len(self.merges) + 1)).tolist()
+        del rank, occurs
         arisen: dict[int, list[int]] = defaultdict(list)
         for r, (left, right, made) in enumerate(self.merges):
             at = order[cuts[r] : cuts[r + 1]]
@@ -253,7 +255,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             if len(known.known) > REMEMBERED:
                 known.forget()
 
-        for batch in portions(batches, 4_000_000):
+        for batch in portions(batches):
             texts = batch["text"].to_pylist()
             held.append((batch["doc_id"], *known.words(texts)))
             chars += sum(len(t or "") for t in texts)
