@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from spendlens.operators import (
+    connectors,
     curves,
     decisions,
     delivery,
@@ -250,6 +251,18 @@ def ingest_ad_exports(spark, base_dir):
     return ingest_job.load_exports(spark, t.meta, t.google, store)[0]
 
 
+def load_connector_pages(spark, base_dir):
+    """Write the facts in report pages fetched from further platforms, and the pages that can't be loaded; return the facts."""
+    t = Tables(spark, base_dir)
+    store = store_path(spark, "connector_loads", t.input_key("connector_pages"))
+    return ingest_job.load_connector_pages(t.read("connector_pages"), store)[0]
+
+
+def connector_field_profile(spark, base_dir):
+    """Which fields each platform's interface sends, of which kind and since when, to notice a changed format."""
+    return connectors.field_profile(Tables(spark, base_dir).read("connector_pages"))
+
+
 def quarantine_bad_export_rows(spark, base_dir):
     """Export rows that fail validation, with the reason, to fix at the source."""
     t = Tables(spark, base_dir)
@@ -645,6 +658,21 @@ def record_review_decisions(spark, base_dir):
     return log
 
 
+def apply_standing_approvals(spark, base_dir):
+    """Approve the moves that each account's standing rule allows, log the approvals, and hold the rest for a person."""
+    t = Tables(spark, base_dir)
+    moves = materialize(risk.risk_adjusted_reallocation(t.channels, t.forecast, t.guardrails))
+    judged = decisions.standing_approvals(moves, t.read("standing_approvals"), t.channels)
+    days = feat.account_span(t.features)
+    key = t.input_key("decision_log", "standing_approvals", "meta_export", "google_export", "sku_catalog")
+    review_job.record_standing_approvals(
+        spark, decisions.standing_records(judged, moves, t.channels, t.guardrails, days),
+        log_dir=store_path(spark, "standing_log", key),
+        existing_log=t.read("decision_log"),
+    )
+    return judged
+
+
 def measure_decision_outcomes(spark, base_dir):
     """What each approved move was expected to earn, next to spend and revenue before and after it."""
     t = Tables(spark, base_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.functions import r2, strip_ws
+from spendlens.functions import confidence_label, r2, strip_ws
 from spendlens.sources.schemas import GUARDRAIL_COLUMNS
 
 DEFAULT_APPROVER = "demo_user"
@@ -98,6 +98,56 @@ def decision_records(applied: DataFrame, reviews: DataFrame, rec: DataFrame, gua
     )
 
 
+def standing_approvals(moves: DataFrame, rules: DataFrame, channels: DataFrame) -> DataFrame:
+    """What each account's standing rule says about its recommended move: approved, cut to the rule's limit, or held.
+
+    ``moves`` are risk-adjusted recommendations.  The rule with the greatest ``rule_id`` counts.  A move is held
+    without a rule, if the recipient's forecast is less certain than the rule asks, or if the rule allows no shift.
+    """
+    rule = rules.groupBy("account_id").agg(F.max(F.struct("rule_id", "approver", "min_confidence", "max_daily_shift")).alias("rule"))
+    sure = channels.select("account_id", F.col("channel").alias("recipient"), "confidence")
+    judged = moves.where("status = 'reallocate'").join(rule, "account_id", "left").join(sure, ["account_id", "recipient"], "left")
+    limit, least, shift = F.col("rule.max_daily_shift"), F.col("rule.min_confidence"), F.col("budget_shift")
+    unsure = least.isNotNull() & (F.col("confidence").isNull() | (F.col("confidence") < least))
+    action = (
+        F.when(F.col("rule").isNull() | unsure | (limit <= 0), "held")
+        .when(limit < shift, "modified_approved")
+        .otherwise("approved")
+    )
+    approved = F.when(F.col("action") == "held", 0.0).when(F.col("action") == "approved", shift).otherwise(limit)
+    return judged.withColumn("action", action).withColumn("approved_shift", approved).select(
+        "account_id", "rule.rule_id", "rule.approver", "action", "donor", "recipient", "approved_shift",
+        ((F.col("recipient_marginal_roas") - F.col("donor_marginal_roas")) * F.col("approved_shift")).alias("expected_revenue_gain"),
+    )
+
+
+def standing_records(judged: DataFrame, moves: DataFrame, channels: DataFrame, guardrails: DataFrame, days: DataFrame) -> DataFrame:
+    """Approvals under standing rules as audit log rows, without ``log_seq`` and the time of the decision.
+
+    ``note`` names the rule and the last report day (``days``: account_id, last_date) behind the move,
+    so each account has one such decision for each state of its data.
+    """
+    sure = channels.select("account_id", F.col("channel").alias("recipient"), confidence_label("confidence").alias("confidence"))
+    rows = (
+        judged.where("action <> 'held'")
+        .join(moves.select("account_id", "budget_shift"), "account_id")
+        .join(sure, ["account_id", "recipient"], "left")
+        .join(guardrails, "account_id", "left")
+        .join(days, "account_id", "left")
+    )
+    return rows.select(
+        "account_id", "action", F.coalesce("approver", F.lit(DEFAULT_APPROVER)).alias("approver"), "donor", "recipient",
+        r2("budget_shift").alias("optimizer_shift"),
+        r2("approved_shift").alias("budget_shift"),
+        (F.col("action") == "modified_approved").alias("modified"),
+        r2("expected_revenue_gain").alias("expected_revenue_gain"),
+        "confidence",
+        F.concat(F.lit("standing rule "), "rule_id", F.lit(", data up to "), F.coalesce(F.col("last_date").cast("string"), F.lit("unknown"))).alias("note"),
+        F.to_json(F.struct(*GUARDRAIL_COLUMNS)).alias("constraints"),
+        F.lit("rule-based").alias("explanation_source"),
+    )
+
+
 def decision_history(log: DataFrame) -> DataFrame:
     """Reviewer-facing history with readable labels and the amount actually moved."""
     counts = log.groupBy("account_id").agg(F.count(F.lit(1)).alias("decisions"))

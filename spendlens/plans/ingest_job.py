@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.operators.connectors import connector_facts, rejected_pages
 from spendlens.operators.identity import build_crosswalk, reconcile_skus
-from spendlens.operators.ingest import FACT_COLUMNS, ingest_exports, quarantine_bad_rows
+from spendlens.operators.ingest import ingest_exports, quarantine_bad_rows
 from spendlens.sources.tables import read_catalog_csv, read_csv_table
 
 
@@ -17,12 +18,24 @@ def load_exports(spark: SparkSession, meta_raw: DataFrame, google_raw: DataFrame
     Every run writes a folder of its own, so a load that stops half-way leaves
     earlier ones whole and can simply be run again.
     """
-    run = f"{store_dir.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
-    facts, bad = ingest_exports(meta_raw, google_raw), quarantine_bad_rows(meta_raw, google_raw)
+    return _store_load(ingest_exports(meta_raw, google_raw), quarantine_bad_rows(meta_raw, google_raw), store_dir)
+
+
+def load_connector_pages(pages: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the facts that report pages hold and the pages that can't be loaded; return scans of both.
+
+    The facts follow from the pages alone, so loading the same pages again, or a report
+    that was fetched again unchanged, gives the same table.
+    """
+    return _store_load(connector_facts(pages), rejected_pages(pages), store_dir)
+
+
+def _store_load(facts: DataFrame, bad: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    spark, run = facts.sparkSession, f"{store_dir.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
     # One writer for each day, or several for a large one, instead of a file per day from every task.
     facts.hint("rebalance", "date").write.partitionBy("date").parquet(f"{run}/facts")
     bad.write.parquet(f"{run}/quarantine")
-    stored = spark.read.schema(facts.schema).parquet(f"{run}/facts").select(*FACT_COLUMNS)
+    stored = spark.read.schema(facts.schema).parquet(f"{run}/facts").select(*facts.columns)
     return stored, spark.read.schema(bad.schema).parquet(f"{run}/quarantine")
 
 

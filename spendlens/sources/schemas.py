@@ -157,6 +157,30 @@ EVENTS = T.StructType(
     ]
 )
 
+CONNECTOR_PAGES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("report_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("report_day", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("page", T.LongType()),
+        T.StructField("pages", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+STANDING_APPROVALS = T.StructType(
+    [
+        T.StructField("rule_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("approver", T.StringType()),
+        T.StructField("min_confidence", T.DoubleType()),
+        T.StructField("max_daily_shift", T.DoubleType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "meta_export": META_EXPORT,
     "google_export": GOOGLE_EXPORT,
@@ -169,4 +193,6 @@ TABLE_SCHEMAS = {
     "scenario_grid": SCENARIO_GRID,
     "decision_log": DECISION_LOG,
     "review_requests": REVIEW_REQUESTS,
+    "connector_pages": CONNECTOR_PAGES,
+    "standing_approvals": STANDING_APPROVALS,
 }
