@@ -80,15 +80,17 @@ def _mean(amount: str):
     return F.avg(F.col(amount).cast("decimal(28,6)")).cast("double").alias(amount)
 
 
-def training_rows(features: DataFrame, test_flag=None) -> DataFrame:
+def _measured(features: DataFrame) -> DataFrame:
+    """What the models read of each feature row: their four inputs and the revenue."""
+    return features.select(*PAIR, *[F.col(c).cast("double").alias(c) for c in (*FEATURES, "revenue")])
+
+
+def training_rows(features: DataFrame) -> DataFrame:
     """Weighted cells to train on: rows that differ by about a percent in spend and revenue are one."""
-    test = test_flag if test_flag is not None else F.lit(False)
-    base = features.select(*PAIR, *[F.col(c).cast("double").alias(c) for c in (*FEATURES, "revenue")], test.alias("test"))
-    exact = ("dow", "t_index", "funnel", "test")
-    cells = base.groupBy(*PAIR, *exact, _bucket("spend").alias("b"), _bucket("revenue").alias("r")).agg(
+    cells = _measured(features).groupBy(*PAIR, "dow", "t_index", "funnel", _bucket("spend").alias("b"), _bucket("revenue").alias("r")).agg(
         _mean("spend"), _mean("revenue"), F.count(F.lit(1)).cast("double").alias("w")
     )
-    return cells.select(*PAIR, *FEATURES, "revenue", "test", "w")
+    return cells.select(*PAIR, *FEATURES, "revenue", "w")
 
 
 def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -150,26 +152,21 @@ def score_grid(grid: DataFrame, fitted: DataFrame, max_chunk_rows: int = MAX_SCO
     fitted models (a few kilobytes) are copied to each chunk, so scoring
     never puts an unbounded group into one task.
     """
-    sizes = grid.groupBy(*PAIR).agg(
+    rows = grid.select(*SEGMENT, "date", *FEATURES)
+    return _with_models(rows, SEGMENT, fitted, max_chunk_rows).applyInPandas(_score_chunk, schema=RAW_FORECAST_SCHEMA)
+
+
+def _with_models(rows: DataFrame, spread_by: tuple[str, ...], fitted: DataFrame, max_chunk_rows: int = MAX_SCORE_ROWS):
+    """Group rows with the models of their account and platform, a large group in several chunks."""
+    sizes = rows.groupBy(*PAIR).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_chunk_rows))).cast("int").alias("chunks")
     )
-    g = _fresh(
-        grid.select(*SEGMENT, "date", *FEATURES)
-        .join(sizes, list(PAIR))
-        .withColumn("chunk", F.pmod(F.xxhash64(*SEGMENT), F.col("chunks")).cast("int"))
-        .drop("chunks")
-    )
-    m = _fresh(
-        fitted.join(sizes, list(PAIR)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop(
-            "chunks"
-        )
-    )
+    chunk = F.pmod(F.xxhash64(*spread_by), F.col("chunks")).cast("int")
+    r = _fresh(rows.join(sizes, list(PAIR)).withColumn("chunk", chunk).drop("chunks"))
+    copies = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    m = _fresh(fitted.join(sizes, list(PAIR)).withColumn("chunk", copies).drop("chunks"))
     keys = (*PAIR, "chunk")
-    return (
-        _spread_groups(g, *keys).groupBy(*keys)
-        .cogroup(_spread_groups(m, *keys).groupBy(*keys))
-        .applyInPandas(_score_chunk, schema=RAW_FORECAST_SCHEMA)
-    )
+    return _spread_groups(r, *keys).groupBy(*keys).cogroup(_spread_groups(m, *keys).groupBy(*keys))
 
 
 def raw_forecast(features: DataFrame, grid: DataFrame) -> DataFrame:
@@ -196,40 +193,12 @@ def _fresh(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
-BACKTEST_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("platform", T.StringType()),
-        T.StructField("mape", T.DoubleType()),
-    ]
-)
-
-
-def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = pdf[list(PAIR)].iloc[:1].reset_index(drop=True)
-    pdf = _sorted(pdf)
-    train = pdf[~pdf["test"].astype(bool)]
-    test = pdf[pdf["test"].astype(bool) & (pdf["revenue"] > 0)]
-    mape = None
-    if not train.empty and not test.empty:
-        model = boosting.fit(
-            train[list(FEATURES)].to_numpy(float), train["revenue"].to_numpy(float), train["w"].to_numpy(float)
-        )
-        y = test["revenue"].to_numpy(float)
-        p = model.predict(test[list(FEATURES)].to_numpy(float))
-        mape = float(np.average(np.abs((y - p) / y), weights=test["w"].to_numpy(float)))
-    key["mape"] = mape
-    return key.astype({"mape": "float64"})
-
-
 def backtest_mape(features: DataFrame, split: DataFrame) -> DataFrame:
-    """Refit the point model on train days and score the held-out days (MAPE)."""
-    with_cut = features.join(
-        split.where(F.col("cutoff_date").isNotNull()).select(*PAIR, "cutoff_date"), list(PAIR)
-    )
-    rows = training_rows(with_cut, test_flag=F.col("date") >= F.col("cutoff_date"))
-    mape = _spread_groups(rows, *PAIR).groupBy(*PAIR).applyInPandas(_backtest_group, schema=BACKTEST_SCHEMA)
-    return split.select(*PAIR, "n_train").join(mape, list(PAIR), "left").select(*PAIR, "mape", "n_train")
+    """Refit the point model on the days before each cutoff and score every held-out row (MAPE)."""
+    dated = features.join(split.where(F.col("cutoff_date").isNotNull()).select(*PAIR, "cutoff_date"), list(PAIR))
+    fitted = fit_models(dated.where("date < cutoff_date"), names=("point",)).withColumn("version", F.lit(0).cast("long"))
+    errors = holdout_errors(dated.where("date >= cutoff_date"), fitted)
+    return split.select(*PAIR, "n_train").join(errors, list(PAIR), "left").select(*PAIR, "mape", "n_train")
 
 
 TREE = T.StructType(
@@ -308,21 +277,22 @@ def fit_models(features: DataFrame, names: tuple[str, ...] = tuple(MODELS)) -> D
     return _spread_groups(rows, *keys).groupBy(*keys).applyInPandas(_model_row, schema=MODEL_SCHEMA)
 
 
-def _errors(cells: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
-    cells = cells[cells["revenue"] > 0]
+def _errors(rows: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+    """Each model's summed absolute percentage error over the rows, and how many they are."""
     out = fitted[[*PAIR, "version"]].copy()
-    if cells.empty or fitted.empty:
-        return out.iloc[:0].assign(mape=pd.Series(dtype=float))
-    X, y, w = cells[list(FEATURES)].to_numpy(float), cells["revenue"].to_numpy(float), cells["w"].to_numpy(float)
-    out["mape"] = [float(np.average(np.abs((y - _ensemble(r).predict(X)) / y), weights=w)) for _, r in fitted.iterrows()]
+    if rows.empty or fitted.empty:
+        return out.iloc[:0].assign(total=pd.Series(dtype=float), n=pd.Series(dtype=float))
+    X, y, w = rows[list(FEATURES)].to_numpy(float), rows["revenue"].to_numpy(float), rows["w"].to_numpy(float)
+    out["total"] = [float(np.sum(w * np.abs((y - _ensemble(r).predict(X)) / y))) for _, r in fitted.iterrows()]
+    out["n"] = w.sum()
     return out
 
 
 def holdout_errors(features: DataFrame, fitted: DataFrame) -> DataFrame:
     """Mean absolute percentage error of each fitted model ``version`` on the rows of ``features`` with revenue."""
-    cells = _spread_groups(training_rows(features), *PAIR)
-    return (
-        cells.groupBy(*PAIR)
-        .cogroup(_spread_groups(_fresh(fitted), *PAIR).groupBy(*PAIR))
-        .applyInPandas(_errors, schema="account_id long, platform string, version long, mape double")
+    inputs = (*PAIR, *FEATURES, "revenue")
+    rows = _measured(features).where("revenue > 0").groupBy(*inputs).agg(F.count("*").cast("double").alias("w"))
+    sums = _with_models(rows, inputs, fitted).applyInPandas(
+        _errors, schema="account_id long, platform string, version long, total double, n double"
     )
+    return sums.groupBy(*PAIR, "version").agg((F.sum("total") / F.sum("n")).alias("mape"))

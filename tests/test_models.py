@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pytest
 
@@ -57,6 +59,23 @@ def test_forecast_band_laws_and_quality(spark):
             assert r["mape"] is None
 
 
+def test_backtest_scores_every_held_out_row(spark):
+    from spendlens.operators import models
+
+    days = [datetime.date(2025, 3, d) for d in range(1, 11)]
+    rows = [(1, "Meta", d, 10.0 + i, d.weekday(), i, 0, 50.0 + 3 * i) for i, d in enumerate(days)]
+    # Held-out rows that are nearly alike, repeated, or without revenue.
+    rows += [(1, "Meta", days[-1], 19.01, days[-1].weekday(), 9, 0, r) for r in (80.0, 80.4, 80.4, 0.0)]
+    frame = spark.createDataFrame(rows, "account_id long, platform string, date date, spend double, dow int, t_index int, funnel int, revenue double")
+    split = spark.createDataFrame([(1, "Meta", days[7], 14), (1, "Google", None, 2)], "account_id long, platform string, cutoff_date date, n_train long")
+    got = {r.platform: r.mape for r in models.backtest_mape(frame, split).collect()}
+    train, test = [r for r in rows if r[2] < days[7]], [r for r in rows if r[2] >= days[7] and r[7] > 0]
+    x = lambda part: np.array([r[3:7] for r in part], float)
+    y = lambda part: np.array([r[7] for r in part])
+    p = boosting.fit(x(train), y(train)).predict(x(test))
+    assert got["Google"] is None and got["Meta"] == pytest.approx(np.mean(np.abs((y(test) - p) / y(test))), rel=1e-9)
+
+
 def test_model_fit_beats_the_mean(spark):
     models = jobs.fit_revenue_model(spark, data_dir("sf0.001")).collect()
     assert models
