@@ -108,14 +108,15 @@ class Tables:
     def features(self) -> DataFrame:
         return feat.prepare_features(self.reconciled)
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        # Spans, splits, spends, elasticity, segment ROAS and the backtest all read these few columns.
+        # Storing them once keeps the raw exports from being parsed and joined again for each.
+        return materialize(feat.matched_rows(self.reconciled).select(*feat.SEGMENT, "date", "spend", "revenue"))
+
     @cached_property
     def stored_features(self) -> DataFrame:
-        # The forecast family reads the feature table in five or more
-        # branches (spans, grid, split, backtest, elasticity, segment ROAS).
-        # Materializing it once costs one write; re-deriving it would
-        # re-parse and re-join the raw exports in every branch.
-        # Jobs that need a single branch use ``features`` and scan only its columns.
-        return materialize(self.features)
+        return feat.with_calendar(self.matched)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -123,19 +124,19 @@ class Tables:
 
     @cached_property
     def split(self) -> DataFrame:
-        return feat.holdout_split(self.stored_features)
+        return feat.holdout_split(self.matched)
 
     @cached_property
     def spend(self) -> DataFrame:
-        return feat.assumed_spend(self.stored_features)
+        return feat.assumed_spend(self.matched)
 
     @cached_property
     def grid(self) -> DataFrame:
-        return feat.future_grid(self.stored_features, self.spend)
+        return feat.future_grid(self.matched, self.spend)
 
     @cached_property
     def elasticity(self) -> DataFrame:
-        return elasticity.spend_elasticity(self.stored_features)
+        return elasticity.spend_elasticity(self.matched)
 
     # The fitted models.
     @cached_property
@@ -153,7 +154,7 @@ class Tables:
     # The stand-in forecast family.
     @cached_property
     def raw_standin(self) -> DataFrame:
-        return fc.standin_forecast(self.stored_features, self.grid)
+        return fc.standin_forecast(self.matched, self.grid)
 
     @cached_property
     def forecast(self) -> DataFrame:
@@ -161,7 +162,7 @@ class Tables:
 
     @cached_property
     def quality(self) -> DataFrame:
-        return fc.standin_model_quality(self.stored_features, self.split)
+        return fc.standin_model_quality(self.matched, self.split)
 
     @cached_property
     def confidence(self) -> DataFrame:
@@ -466,7 +467,7 @@ def forecast_kpis(spark, base_dir):
 def forecast_filter_kpis(spark, base_dir):
     """The headline forecast figures for every setting of the platform and SKU filters."""
     t = Tables(spark, base_dir)
-    return timelines.forecast_filter_kpis(t.forecast, t.stored_features, summaries.forecast_accuracy(t.quality))
+    return timelines.forecast_filter_kpis(t.forecast, t.matched, summaries.forecast_accuracy(t.quality))
 
 
 def forecast_detail(spark, base_dir):
@@ -663,7 +664,7 @@ def apply_standing_approvals(spark, base_dir):
     t = Tables(spark, base_dir)
     moves = materialize(risk.risk_adjusted_reallocation(t.channels, t.forecast, t.guardrails))
     judged = decisions.standing_approvals(moves, t.read("standing_approvals"), t.channels)
-    days = feat.account_span(t.features)
+    days = feat.account_span(t.matched)
     key = t.input_key("decision_log", "standing_approvals", "meta_export", "google_export", "sku_catalog")
     review_job.record_standing_approvals(
         spark, decisions.standing_records(judged, moves, t.channels, t.guardrails, days),

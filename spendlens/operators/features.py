@@ -34,14 +34,23 @@ def account_span(kept: DataFrame) -> DataFrame:
     )
 
 
-def prepare_features(reconciled: DataFrame) -> DataFrame:
-    """Matched rows with spend and revenue, plus dow, t_index and funnel."""
-    kept = reconciled.where(
+def matched_rows(reconciled: DataFrame) -> DataFrame:
+    """The rows that forecasts build on: their product is in the catalog, spend and revenue are known."""
+    return reconciled.where(
         (F.col("match_status") == MATCHED) & F.col("spend").isNotNull() & F.col("revenue").isNotNull()
     )
+
+
+def prepare_features(reconciled: DataFrame) -> DataFrame:
+    """Matched rows with spend and revenue, plus dow, t_index and funnel."""
+    return with_calendar(matched_rows(reconciled))
+
+
+def with_calendar(kept: DataFrame) -> DataFrame:
+    """Add day of week, days since the account's first date, and the funnel flag."""
     span = account_span(kept).select("account_id", "first_date")
     return kept.join(span, "account_id").select(
-        *reconciled.columns,
+        *kept.columns,
         weekday0("date").alias("dow"),
         F.datediff("date", "first_date").alias("t_index"),
         (F.col("funnel_stage") == "retargeting").cast("int").alias("funnel"),
