@@ -87,6 +87,28 @@ def test_linked_sets_share_a_key():
         assert np.intersect1d(range_keys(np.sort(own), 80, none), range_keys(np.sort(own[:kept]), 80, none)).size
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(10)
+    for size in (0, 1, 7, 60, 400, 3000):
+        own = draw.integers(0, 1 << 64, size, np.uint64)
+        near, far = np.append(own[size // 9 :], draw.integers(0, 1 << 64, size // 9, np.uint64)), draw.integers(0, 1 << 64, size + 1, np.uint64)
+        sets = [own, near, far]
+        differ = ngram_join.differing_bits([np.frombuffer(ngram_join.sketch(s), np.uint8) for s in sets])
+        assert all(differ[i, k] <= len(np.setxor1d(a, b)) for i, a in enumerate(sets) for k, b in enumerate(sets))
+
+
+def test_texts_chained_by_passages_are_not_all_compared(spark, monkeypatch):
+    """A part of 40 different texts and two near copies: only the near copies need a whole comparison."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 8)
+    draw = np.random.default_rng(11)
+    sets = [draw.integers(0, 1 << 64, 200, np.uint64) for _ in range(41)]
+    sets.append(np.append(sets[40][10:], draw.integers(0, 1 << 64, 10, np.uint64)))
+    rows = [(i, len(s), bytearray(ngram_join.sketch(s)), 0) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "doc_id long, n_shingles long, sketch binary, part long")
+    left = ngram_join.narrowed(members.drop("sketch"), members.drop("part"), 80)
+    assert sorted(r.doc_id for r in left.collect()) == [40, 41]
+
+
 @pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, 1024), (5, 80, 1024), (2, 60, 3), (1, 50, 2), (5, 100, 2)])
 def test_jaccard_groups(docs, monkeypatch, width, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)  # small ones cut even small groups
