@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import funnel_stage
 from spendlens.sources.schemas import AD_VISITS, SHOP_ORDERS
-from spendlens.streaming.closing import closable, close, run_to_end
+from spendlens.streaming.closing import BATCH, closable, close, run_to_end
 
 #: A visit earns the orders of so many hours after it; rows may arrive so late.
 CREDIT_HOURS, LATE = 168, datetime.timedelta(days=30)
@@ -40,7 +40,7 @@ def credited(orders: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def stream_conversion_match(
-    spark: SparkSession, visits_path: str, orders_path: str, store_dir: str, complete: bool = True, files: int = 1
+    spark: SparkSession, visits_path: str, orders_path: str, store_dir: str, complete: bool = True, batch: int = BATCH
 ) -> DataFrame:
     """Read the files that are new since the last run; return all order versions whose visit is settled.
 
@@ -48,8 +48,8 @@ def stream_conversion_match(
     """
     store_dir = store_dir.rstrip("/")
     late = f"{LATE.total_seconds():.0f} seconds"
-    visits = closable(spark, visits_path, AD_VISITS, f"{store_dir}/closing-visits", files).withWatermark("visited_at", late)
-    orders = closable(spark, orders_path, SHOP_ORDERS, f"{store_dir}/closing-orders", files).withWatermark("ordered_at", late)
+    visits = closable(spark, visits_path, AD_VISITS, f"{store_dir}/closing-visits", batch).withWatermark("visited_at", late)
+    orders = closable(spark, orders_path, SHOP_ORDERS, f"{store_dir}/closing-orders", batch).withWatermark("ordered_at", late)
     run_to_end(credited(orders, visits), store_dir)
     if complete:
         given = [spark.read.schema(s).parquet(p) for s, p in ((AD_VISITS, visits_path), (SHOP_ORDERS, orders_path))]

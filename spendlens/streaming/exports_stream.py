@@ -16,6 +16,7 @@ from spendlens.operators.ingest import tag_export
 from spendlens.operators.normalize import GOOGLE, META
 from spendlens.sources.pulls import committed_folders, current_facts, new_folder
 from spendlens.sources.schemas import GOOGLE_EXPORT, META_EXPORT
+from spendlens.streaming.closing import BATCH
 
 
 def stored_batches(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -30,19 +31,19 @@ def stream_ad_exports(
     google_path: str,
     store_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    batch: int = BATCH,
     available_now: bool = True,
 ):
-    """Run the union of both export streams into one store.
+    """Run the union of both export streams into one store, about ``batch`` bytes of each at a time.
 
     With ``available_now`` the query consumes everything present, stops, and the current fact
     table is returned; otherwise the running query handle is returned.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(new_folder(store_dir, f"batch-{batch_id:012d}"))
+    def store(rows: DataFrame, batch_id: int) -> None:
+        rows.write.parquet(new_folder(store_dir, f"batch-{batch_id:012d}"))
 
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch)
     meta, google = reader.schema(META_EXPORT).parquet(meta_path), reader.schema(GOOGLE_EXPORT).parquet(google_path)
     rows = tag_export(meta, META).unionByName(tag_export(google, GOOGLE))
     writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)

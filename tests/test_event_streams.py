@@ -63,3 +63,12 @@ def test_conversion_match(spark, tmp_path):
     rows = found.collect()
     assert len(rows) == len(expected) and any(e[2] for e in expected.values())
     assert {r.version_id: tuple(r)[1:] for r in rows} == expected
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    for name in ("ad_visits", "shop_orders"):
+        read_table(spark, data_dir("sf0.001"), name).repartition(6).write.parquet(f"{tmp_path}/{name}")
+    found = stream_conversion_match(spark, f"{tmp_path}/ad_visits", f"{tmp_path}/shop_orders", f"{tmp_path}/store")
+    assert found.count() == read_table(spark, data_dir("sf0.001"), "shop_orders").count()
+    batches = [p for p in (tmp_path / "store/checkpoint/commits").iterdir() if p.name.isdigit()]
+    assert len(batches) <= 4  # the input, the closing rows, and what the watermark lets go after each
