@@ -13,6 +13,7 @@ from spendlens.plans import increments, review_job
 from spendlens.sources import decision_log as dlog
 from spendlens.sources.pulls import committed_folders, quarantined
 from spendlens.sources.schemas import DECISION_LOG, GOOGLE_EXPORT, META_EXPORT
+from spendlens.sources.tables import read_table
 from spendlens.streaming import exports_stream
 from tests.conftest import data_dir
 
@@ -123,3 +124,13 @@ def test_review_job_appends_once(spark, tmp_path):
     row = log2.where(F.col("log_seq") == 99_000_000_001).first()
     assert row["approver"] == "demo_user" and row["explanation_source"] == "rule-based"
     assert row["budget_shift"] == 800.0 and row["action"] == "approved"
+
+
+def test_small_exports_share_a_batch(spark, tmp_path):
+    base = data_dir("sf0.001")
+    for name in ("meta_export", "google_export"):
+        read_table(spark, base, name).repartition(5).write.parquet(f"{tmp_path}/{name}")
+    paths = [f"{tmp_path}/{name}" for name in ("meta_export", "google_export", "store", "checkpoint")]
+    facts = exports_stream.stream_ad_exports(spark, *paths)
+    assert len(committed_folders(spark, paths[2])) == 1
+    assert facts.count() == jobs.ingest_ad_exports(spark, base).count()
