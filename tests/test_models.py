@@ -107,3 +107,19 @@ def test_scoring_in_small_chunks_changes_nothing(spark):
     whole = [tuple(r) for r in models.score_grid(t.grid, fitted).orderBy(*key).collect()]
     chunked = [tuple(r) for r in models.score_grid(t.grid, fitted, max_chunk_rows=50).orderBy(*key).collect()]
     assert whole == chunked and len(whole) == t.grid.count()
+
+
+def test_large_accounts_get_wider_cells(spark, monkeypatch):
+    from spendlens.operators import models
+
+    monkeypatch.setattr(models, "MAX_CELLS", 300)
+    draw = np.random.default_rng(3)
+    rows = [(1 if i < 4000 else 2, "Meta", float(s), i % 7, i % 7, 0, float(4 * s + e)) for i, (s, e) in
+            enumerate(zip(draw.uniform(1, 50, 4100), draw.uniform(0, 6, 4100)))]
+    frame = spark.createDataFrame(rows, "account_id long, platform string, spend double, dow int, t_index int, funnel int, revenue double")
+    cells = models.training_rows(frame).toPandas()
+    large, small = cells[cells.account_id == 1], cells[cells.account_id == 2]
+    assert 50 < len(large) <= 330 and len(small) > 90
+    assert large.w.sum() == 4000 and small.w.sum() == 100
+    for c, at in (("spend", 2), ("revenue", 6)):
+        assert (large[c] * large.w).sum() == pytest.approx(sum(r[at] for r in rows[:4000]), rel=1e-6)
