@@ -1,8 +1,8 @@
 """Apply export pulls day by day to a stored fact table.
 
 Each pull day (the UTC day of ``export_ts``) is one increment.  A run stores the days
-that are new, or whose rows differ from those stored, in one write partitioned by pull
-day, each with a fingerprint of its rows.  So a run that stops half-way, or that is
+that are new, or whose rows differ from those stored, in one write, each row with its pull
+day and a fingerprint of that day's rows.  So a run that stops half-way, or that is
 told to take a few days only, is continued by the next one, and a rerun over the same
 exports writes nothing.  Of a day that was delivered again, only the last delivery counts.
 """
@@ -51,7 +51,9 @@ def apply_increments(
         new = F.broadcast(spark.createDataFrame(todo, "new_day date, delivery string"))
         run = f"{len(committed_folders(spark, store_dir)):06d}"
         rows = rows.join(new, F.col("pull_day").eqNullSafe(F.col("new_day"))).select(*schema.names, "delivery", "pull_day")
-        rows.hint("rebalance", "pull_day").write.partitionBy("pull_day").parquet(new_folder(store_dir, run))
+        if len(todo) < len(days):  # each task has few new rows then: gather them, for few files
+            rows = rows.hint("rebalance", "pull_day")
+        rows.write.parquet(new_folder(store_dir, run))
     return stored_increments(spark, store_dir, schema)
 
 

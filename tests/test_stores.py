@@ -39,6 +39,17 @@ def test_daily_merge_resumes_and_matches_ingest(spark, tmp_path):
     assert quarantined(stored).exceptAll(bad).count() == bad.exceptAll(quarantined(stored)).count() == 0
 
 
+def test_first_load_is_stored_as_it_is_read(spark, tmp_path):
+    t = jobs.Tables(spark, data_dir("sf0.001"))
+    store = str(tmp_path / "facts")
+    stored = increments.apply_increments(spark, t.meta, t.google, store)
+    assert stored.select("pull_day").distinct().count() > 10
+    [folder] = committed_folders(spark, store).values()
+    # No shuffle deals the rows out by day: each task that reads exports writes one file.
+    tasks = t.meta.rdd.getNumPartitions() + t.google.rdd.getNumPartitions()
+    assert len(spark.read.parquet(folder).inputFiles()) <= tasks
+
+
 def test_days_that_are_delivered_again(spark, tmp_path):
     """Made-up exports: a day changes without growing, loses its bad row, and one row has no pull time."""
     row = lambda day, spend, ts: (1, day, "c", "a", "FB-1", spend, 1, 1, 1.0, 2.0, 0, ts and datetime.datetime(2025, 7, ts, 5))
