@@ -123,3 +123,13 @@ def test_large_accounts_get_wider_cells(spark, monkeypatch):
     assert large.w.sum() == 4000 and small.w.sum() == 100
     for c, at in (("spend", 2), ("revenue", 6)):
         assert (large[c] * large.w).sum() == pytest.approx(sum(r[at] for r in rows[:4000]), rel=1e-6)
+
+
+def test_groups_with_few_rows_keep_narrow_cells(spark, monkeypatch):
+    from spendlens.operators import models
+
+    monkeypatch.setattr(models, "MAX_CELLS", 200)
+    rows = [(account, "Meta", account * 1.0105**i, 0, 0, 0, 5.0) for account in range(1, 21) for i in range(200)]
+    frame = spark.createDataFrame(rows, "account_id long, platform string, spend double, dow int, t_index int, funnel int, revenue double")
+    cells = models.training_rows(frame).groupBy("account_id").count().collect()
+    assert [r["count"] for r in cells] == [200] * 20
