@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm import ngram_join
+from spendlens.llm.components import connected_components
 from spendlens.llm.decontaminate import find_leaks
 from spendlens.llm.language_id import identify_languages
 from spendlens.llm.mixing import mix_sources, take_mix
@@ -249,3 +250,11 @@ def test_empty_tables(empty, tokenizer):
     results += [find_personal_data(empty), identify_languages(empty, empty), score_quality(empty, train(empty, labels))]
     results.append(read_token_files(*write_token_files(empty, tokenizer)))
     assert [r.count() for r in results] == [0] * 9
+
+
+def test_size_estimates_stay_small_over_many_rounds(spark, capsys):
+    path = spark.range(60).selectExpr("id * 7 % 61 as a", "(id + 1) * 7 % 61 as b")
+    groups = connected_components(path)
+    assert {tuple(r) for r in groups.collect()} == {(i, 0) for i in range(61)}
+    groups.explain("cost")
+    assert "E+" not in capsys.readouterr().out  # how Spark writes estimates beyond any unit
