@@ -133,3 +133,17 @@ def test_groups_with_few_rows_keep_narrow_cells(spark, monkeypatch):
     frame = spark.createDataFrame(rows, "account_id long, platform string, spend double, dow int, t_index int, funnel int, revenue double")
     cells = models.training_rows(frame).groupBy("account_id").count().collect()
     assert [r["count"] for r in cells] == [200] * 20
+
+
+def test_tasks_merge_a_bounded_number_of_rows(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from spendlens.operators import models
+
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    rows = spark.range(3000).selectExpr(
+        "id % 3 as account_id", "'Meta' as platform", "exp(id / 50) as spend", "0 as dow", "0 as t_index", "0 as funnel", "5D as revenue"
+    )
+    cells = models.training_rows(rows)
+    per_task = [r["count"] for r in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 200
