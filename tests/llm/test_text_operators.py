@@ -160,6 +160,15 @@ def test_words_are_tokenized_as_in_their_text(tokenizer):
     assert encoder.encode(pa.array([], pa.string())) == []
 
 
+def test_simple_words_need_only_the_merges(tokenizer):
+    encoder = WordEncoder(tokenizer)
+    simple = ["word", "Größe,", "end.\nNext", "(a1b2)", "x=3;", "50%", "--", "Ærø!!", "e.g.,\n7th"]
+    assert all(map(encoder.mergeable.fullmatch, simple))
+    text = " " + " ".join(simple)
+    assert np.frombuffer(encoder.merged(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert not any(map(encoder.mergeable.fullmatch, ["don't", "a<|endoftext|>", "a\n\nb", "a\n", "\u4e16", "a\tb", ""]))
+
+
 def test_token_files_round_trip(docs, tokenizer):
     folder, index = write_token_files(docs, tokenizer)
     got = sorted(read_token_files(folder, index).collect())
