@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlens import jobs
 from spendlens.functions import utc_date
 from spendlens.operators import ingest
-from spendlens.plans import increments, review_job
+from spendlens.plans import increments, ingest_job, review_job
 from spendlens.sources import decision_log as dlog
 from spendlens.sources.pulls import committed_folders, quarantined
 from spendlens.sources.schemas import DECISION_LOG, GOOGLE_EXPORT, META_EXPORT
@@ -145,3 +145,21 @@ def test_small_exports_share_a_batch(spark, tmp_path):
     facts = exports_stream.stream_ad_exports(spark, *paths)
     assert len(committed_folders(spark, paths[2])) == 1
     assert facts.count() == jobs.ingest_ad_exports(spark, base).count()
+
+
+def test_latest_rows_of_a_day_stay_in_few_tasks(spark):
+    keyed = spark.range(4000).selectExpr(
+        "id % 5 AS account_id", "date_add(DATE'2025-06-01', cast(id % 10 AS int)) AS date", "'Meta' AS platform",
+        "'c' || id % 30 AS campaign", "'prospecting' AS funnel_stage", "nullif('p' || id % 7, 'p0') AS platform_product_id",
+        *[f"cast(id AS double) AS {m}" for m in ingest.MEASURES], "cast(null AS string) AS adset", "timestamp_seconds(id) AS export_ts",
+    )
+    found = ingest.latest_by_day(keyed, tasks=6, shares=2)
+    assert _rows(found) == _rows(ingest.latest_per_key(keyed))
+    tasks = found.select("date", F.spark_partition_id().alias("task")).distinct().groupBy("date").count()
+    assert {r["count"] for r in tasks.collect()} <= {1, 2}
+
+
+def test_empty_exports_can_be_loaded(spark, tmp_path):
+    empty = [spark.createDataFrame([], s) for s in (META_EXPORT, GOOGLE_EXPORT)]
+    facts, bad = ingest_job.load_exports(spark, *empty, str(tmp_path))
+    assert facts.count() == bad.count() == 0
